@@ -34,3 +34,19 @@ enriched AS (
   SELECT r.user_id, r.product_id, r.rating, r.helpful_votes, p.brand, p.main_cat, p.price, r.review_epoch, r.review_date
   FROM reviews r JOIN products p ON r.product_id = p.product_id
 )
+-- fragment: graph_cte
+cat AS (SELECT * FROM products WHERE product_id IS NOT NULL),
+listed AS (
+  SELECT product_id AS id, true AS in_catalog, coalesce(min(title), 'No Title') AS title, min(main_cat) AS main_cat
+  FROM cat GROUP BY product_id
+),
+named AS (SELECT DISTINCT unnest(also_buy) AS id FROM cat),
+vertices AS (
+  SELECT id, in_catalog, title, main_cat FROM listed
+  UNION ALL
+  SELECT id, false, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM named
+  WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM listed)
+),
+edges AS (
+  SELECT src, dst FROM (SELECT product_id AS src, unnest(also_buy) AS dst FROM cat) WHERE dst IS NOT NULL
+)
