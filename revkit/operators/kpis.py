@@ -18,10 +18,6 @@ def _non_blank_brand(df: DataFrame) -> DataFrame:
     return df.filter(F.col("brand").isNotNull() & (F.col("brand") != ""))
 
 
-def _mean(c: str):
-    return F.avg(F.col(c))
-
-
 def top_brands(enriched: DataFrame, k: int = 50) -> DataFrame:
     """Brands by estimated revenue: each review is one sale at the listed price."""
     agg = (_non_blank_brand(enriched).groupBy("brand").agg(
@@ -72,9 +68,9 @@ def complete_reviews(reviews: DataFrame) -> DataFrame:
                           & F.col("rating").isNotNull() & ~F.isnan("rating"))
 
 
-def most_reviewed_products(reviews: DataFrame, k: int = 3) -> DataFrame:
-    """Products with the most complete reviews (repeats count)."""
-    agg = complete_reviews(reviews).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+def most_reviewed_products(complete: DataFrame, k: int = 3) -> DataFrame:
+    """Products with the most reviews among complete reviews (see ``complete_reviews``)."""
+    agg = complete.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     return top_k(agg, [F.desc("n_reviews"), F.asc("product_id")], k).select("position", "product_id", "n_reviews")
 
 
@@ -96,10 +92,6 @@ def product_rating_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _negative_share() -> F.Column:
-    return F.count_if(F.col("rating") < 3) / F.count("rating")
-
-
 def review_volume_by_month(reviews: DataFrame) -> DataFrame:
     """Per calendar month: volume, mean rating and share of ratings below 3."""
     return (reviews.filter(F.col("review_date").isNotNull())

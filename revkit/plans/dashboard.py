@@ -45,7 +45,7 @@ def top_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def most_reviewed_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.most_reviewed_products(inputs.reviews(spark, base_dir))
+    return kpis.most_reviewed_products(inputs.complete_reviews(spark, base_dir))
 
 
 def product_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,3 +50,40 @@ vertices AS (
 edges AS (
   SELECT src, dst FROM (SELECT product_id AS src, unnest(also_buy) AS dst FROM cat) WHERE dst IS NOT NULL
 )
+-- fragment: complete_cte
+complete AS (
+  SELECT * FROM reviews WHERE product_id IS NOT NULL AND review_text IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+)
+-- fragment: keyphrase_terms_cte
+kp_words AS (
+  SELECT product_id, CASE WHEN rating > 3 THEN 'pos' ELSE 'neg' END AS side,
+         unnest(string_split(lower(regexp_replace(review_text, '[^a-zA-Z ]', '', 'g')), ' ')) AS word
+  FROM complete
+),
+kp_counts AS (
+  SELECT product_id, side, word, count(*) AS freq FROM kp_words
+  WHERE length(word) >= 4 AND word NOT IN ({english_stop_words}, {keyphrase_extra_words})
+  GROUP BY product_id, side, word
+),
+kp_terms AS (
+  SELECT product_id, side, position, word, freq FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY product_id, side ORDER BY freq DESC, word) AS INTEGER) AS position FROM kp_counts
+  ) WHERE position <= 50
+),
+kp_common AS (
+  SELECT p.product_id, p.word, p.position AS pos_position, n.position AS neg_position
+  FROM kp_terms p JOIN kp_terms n ON p.product_id = n.product_id AND p.word = n.word AND p.side = 'pos' AND n.side = 'neg'
+),
+kp_distinct AS (
+  SELECT product_id, CASE WHEN side = 'pos' THEN 'pro' ELSE 'con' END AS side, position, word, freq FROM (
+    SELECT t.product_id, t.side, t.word, t.freq,
+           CAST(row_number() OVER (PARTITION BY t.product_id, t.side ORDER BY t.position) AS INTEGER) AS position
+    FROM kp_terms t WHERE NOT EXISTS (SELECT 1 FROM kp_common c WHERE c.product_id = t.product_id AND c.word = t.word)
+  ) WHERE position <= 10
+)
+-- fragment: titles_cte
+titles AS (
+  SELECT asin AS product_id,
+         min(trim(regexp_replace(replace(replace(replace(regexp_replace(title, '<[^>]+>', ' ', 'g'), '&nbsp;', ' '), '&amp;', '&'), '&quot;', '"'), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')) AS title
+  FROM product_records GROUP BY asin
+)
