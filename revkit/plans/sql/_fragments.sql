@@ -87,3 +87,24 @@ titles AS (
          min(trim(regexp_replace(replace(replace(replace(regexp_replace(title, '<[^>]+>', ' ', 'g'), '&nbsp;', ' '), '&amp;', '&'), '&quot;', '"'), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')) AS title
   FROM product_records GROUP BY asin
 )
+-- fragment: training_cte
+training AS (
+  SELECT user_id, product_id, review_epoch, rating,
+         trim(regexp_replace(lower(review_text), '[^a-z ]', ' ', 'g'), ' ') AS text_cleaned,
+         CASE WHEN rating > 3 THEN 1.0 ELSE 0.0 END AS label,
+         CASE WHEN CAST(('0x' || substr(md5('1234:' || concat_ws('|', coalesce(user_id, ''), coalesce(product_id, ''), coalesce(CAST(review_epoch AS VARCHAR), ''))), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.8
+              THEN 'train' ELSE 'test' END AS split
+  FROM complete WHERE length(review_text) > 5
+),
+token_rows AS (
+  SELECT row_number() OVER () AS rid, user_id, product_id, review_epoch, rating, label, split,
+         list_filter(string_split(text_cleaned, ' '), lambda x: x <> '' AND x NOT IN ({english_stop_words}, {classifier_extra_words})) AS tokens
+  FROM training
+),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY term_freq DESC, term) - 1 AS INTEGER) AS "index", term, term_freq, doc_freq FROM (
+    SELECT term, count(*) AS term_freq, count(DISTINCT rid) AS doc_freq
+    FROM (SELECT rid, unnest(tokens) AS term FROM token_rows WHERE split = 'train')
+    GROUP BY term HAVING count(DISTINCT rid) >= 10
+  ) ORDER BY term_freq DESC, term LIMIT 10000
+)
