@@ -108,3 +108,21 @@ vocab AS (
     GROUP BY term HAVING count(DISTINCT rid) >= 10
   ) ORDER BY term_freq DESC, term LIMIT 10000
 )
+-- fragment: ratings_cte
+ratings AS (
+  SELECT user_id, product_id, rating, review_epoch FROM reviews
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+),
+idx AS (
+  SELECT 'user' AS kind, id, CAST(row_number() OVER (ORDER BY freq DESC, id) - 1 AS INTEGER) AS "index", freq
+  FROM (SELECT user_id AS id, count(*) AS freq FROM ratings GROUP BY user_id)
+  UNION ALL
+  SELECT 'product' AS kind, id, CAST(row_number() OVER (ORDER BY freq DESC, id) - 1 AS INTEGER) AS "index", freq
+  FROM (SELECT product_id AS id, count(*) AS freq FROM ratings GROUP BY product_id)
+),
+split AS (
+  SELECT r.user_id, r.product_id, u."index" AS user_index, p."index" AS product_index, r.rating,
+         CASE WHEN CAST(('0x' || substr(md5('1234:' || concat_ws('|', r.user_id, r.product_id, coalesce(CAST(r.review_epoch AS VARCHAR), ''))), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.8
+              THEN 'train' ELSE 'test' END AS split
+  FROM ratings r JOIN idx u ON u.kind = 'user' AND u.id = r.user_id JOIN idx p ON p.kind = 'product' AND p.id = r.product_id
+)
