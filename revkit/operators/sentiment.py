@@ -42,12 +42,18 @@ def training_set(complete: DataFrame, min_length: int = 5) -> DataFrame:
     )
 
 
-def tokens(training: DataFrame) -> DataFrame:
-    """Split at white space, drop empty tokens, remove the classifier's stop words."""
-    split = training.withColumn("raw_tokens", F.array_remove(F.split("text_cleaned", "[ \\t\\n\\x0B\\f\\r]"), ""))
+def tokens_of(df: DataFrame) -> DataFrame:
+    """Adds ``tokens``: ``text_cleaned`` split at white space, empty tokens and the classifier's
+    stop words removed (order and repeats kept)."""
+    split = df.withColumn("raw_tokens", F.array_remove(F.split("text_cleaned", "[ \\t\\n\\x0B\\f\\r]"), ""))
     remover = StopWordsRemover(inputCol="raw_tokens", outputCol="tokens", caseSensitive=False,
                                stopWords=T.ENGLISH_STOP_WORDS + T.CLASSIFIER_EXTRA_STOP_WORDS)
-    return remover.transform(split).select("user_id", "product_id", "review_epoch", "rating", "label", "split", "tokens")
+    return remover.transform(split).drop("raw_tokens")
+
+
+def tokens(training: DataFrame) -> DataFrame:
+    """Token rows of the training set (both splits)."""
+    return tokens_of(training).select("user_id", "product_id", "review_epoch", "rating", "label", "split", "tokens")
 
 
 def vocabulary(token_rows: DataFrame, size: int = 10000, min_df: int = 10) -> DataFrame:

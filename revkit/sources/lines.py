@@ -154,11 +154,11 @@ def rank_field(v: Column, key: str = "rank") -> Column:
             .when(t.startswith("ARRAY"), F.array_join(F.try_variant_get(f, "$", "array<string>"), ", ")))
 
 
-def parse_reviews(recs: DataFrame) -> DataFrame:
-    """Typed review fields from review records (``line_id``, ``arrived_at`` carried)."""
+def parse_reviews(recs: DataFrame, carry: tuple[str, ...] = ("line_id", "arrived_at")) -> DataFrame:
+    """Typed review fields from review records; the ``carry`` columns come first."""
     v = F.try_parse_json("record")
     return recs.select(
-        "line_id", "arrived_at",
+        *carry,
         text_field(v, "reviewerID").alias("reviewerID"), text_field(v, "asin").alias("asin"),
         text_field(v, "reviewerName").alias("reviewerName"), text_field(v, "reviewText").alias("reviewText"),
         text_field(v, "summary").alias("summary"), double_field(v, "overall").alias("overall"),
