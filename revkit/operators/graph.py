@@ -13,6 +13,8 @@ adaptive execution to split the hub partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,13 +101,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
+    vertices = vertices.select("id").checkpoint(eager=True)
     w = weighted_edges(edges).select("src", "dst", "share").checkpoint(eager=True)
     w = sized_broadcast(w, broadcast_max_edges)
     delta = vertices.select("id", F.lit(reset).alias("delta"))
-    contributions = []
+    ranks = delta.select("id", F.col("delta").alias("rank"))
+    pending = []
     rounds = 0
     while True:
         if rounds % checkpoint_every == 0:
+            # Fold the finished rounds into the running ranks so plans never grow.
+            if pending:
+                folded = ranks.unionByName(reduce(DataFrame.unionByName, [p.withColumnRenamed("delta", "rank")
+                                                                          for p in pending]))
+                ranks = folded.groupBy("id").agg(F.sum("rank").alias("rank")).checkpoint(eager=True)
+                for p in pending:
+                    p.unpersist()
+                pending = []
             if delta.filter(F.col("delta") > tol).limit(1).count() == 0:
                 break
             if rounds >= max_rounds:
@@ -116,14 +128,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
                     .groupBy(F.col("dst").alias("id"))
                     .agg(((1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta")))
         delta = _keep(received, rounds, checkpoint_every)
-        contributions.append(delta)
-    ranks = vertices.select("id", F.lit(reset).alias("delta"))
-    for c in contributions:
-        ranks = ranks.unionByName(c)
-    ranks = ranks.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint(eager=True)
+        pending.append(delta)
     total, n = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
-    for c in contributions:
-        c.unpersist()
     if not n:
         return ranks
     return ranks.select("id", (F.col("rank") * F.lit(float(n) / float(total))).alias("rank"))
@@ -146,6 +152,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
+    vertices = vertices.select("id").checkpoint(eager=True)
     e = _canonical(edges, "src", "dst").checkpoint(eager=True)
     rounds = 0
     while True:
@@ -187,7 +194,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int = 5,
     spark = vertices.sparkSession
     checkpoint_dir(spark)
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label"))
+    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     for step in range(1, steps + 1):
         to_src = (w.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("lab")), "dst")
                   .select(F.col("src").alias("id"), "lab", "mult"))
