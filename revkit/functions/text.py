@@ -133,8 +133,13 @@ def parse_price(c: Column) -> Column:
 
 
 def epoch_to_date(c: Column) -> Column:
-    """Epoch seconds to the calendar date in the session time zone (UTC for these jobs)."""
-    return F.to_date(F.timestamp_seconds(c))
+    """Epoch seconds to their UTC calendar date, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(c.cast("double") / 86400).cast("int"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return epoch_to_date(F.unix_timestamp(ts))
 
 
 def letters_only(c: Column, mode: str) -> Column:
@@ -155,17 +160,6 @@ def letters_only(c: Column, mode: str) -> Column:
     raise ValueError(f"unknown mode {mode!r}")
 
 
-def split_words(c: Column, pattern: str = " ") -> Column:
-    """Split at a pattern and drop empty tokens, keeping order and repeats."""
-    return F.filter(F.split(c, pattern), lambda t: t != "")
-
-
-def remove_words(tokens: Column, words: list[str]) -> Column:
-    """Drop tokens found in ``words``; order and repeats of the rest are kept."""
-    banned = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(banned, t))
-
-
 def clamp_rating(c: Column, lo: float = 1.0, hi: float = 5.0) -> Column:
     """Bound a predicted rating to ``[lo, hi]``; null stays null."""
     x = c.cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revkit.functions.text import PRODUCT_ID
+from revkit.functions.text import PRODUCT_ID, epoch_to_date
 
 WS = "[ \\t\\n\\x0B\\f\\r]"
 GROUPED_VOTES = "^[0-9]{1,3}(,[0-9]{3})+$"
@@ -40,7 +40,7 @@ def review_quality_report(raw_reviews: DataFrame) -> DataFrame:
     text = F.col("reviewText")
     vote = F.col("vote")
     written = F.to_date(F.try_to_timestamp(F.col("reviewTime"), F.lit("MM d, yyyy")))
-    stamped = F.to_date(F.timestamp_seconds(epoch))
+    stamped = epoch_to_date(epoch)
     checks = raw_reviews.agg(
         F.count_if(overall.isNull() | F.isnan(overall)).alias("null_rating"),
         F.count_if(overall.isNotNull() & ~F.isnan(overall) & ~overall.between(1.0, 5.0)).alias("rating_out_of_range"),

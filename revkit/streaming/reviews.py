@@ -158,7 +158,7 @@ def late_arrivals(parsed: DataFrame) -> DataFrame:
     """Per UTC arrival day: lines, lines later than three days after their review, worst lateness."""
     timed = parsed.filter(F.col("unixReviewTime").isNotNull()).withColumn(
         "lateness", F.unix_timestamp("arrived_at") - F.col("unixReviewTime"))
-    return timed.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+    return timed.groupBy(TX.utc_date(F.col("arrived_at")).alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("lateness") > LATE_AFTER_SECONDS).alias("n_late"),
         (F.max("lateness") / 86400.0).alias("max_lateness_days"))
 
