@@ -68,11 +68,12 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
 def curate_products(raw_products: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """Cleaned listings of products that have at least one review.
 
-    A left semi join against the reviewed keys: Spark aggregates the keys map-side, and the
+    A left semi join against the distinct reviewed keys: the keys are de-duplicated with a
+    map-side partial aggregate first (the hot product becomes one row per task), and the
     planner broadcasts them only when their measured size is under the broadcast threshold,
     so a key list that grows with the data falls back to a shuffled join.
     """
-    reviewed = raw_reviews.select(F.col("asin").alias("product_id"))
+    reviewed = raw_reviews.select(F.col("asin").alias("product_id")).distinct()
     return clean_products(raw_products).join(reviewed, "product_id", "left_semi")
 
 

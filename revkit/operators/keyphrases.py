@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revkit.functions import text as T
@@ -60,19 +60,36 @@ def side_of(rating_col):
 
 
 def top_terms(reviews: DataFrame, preset: Preset) -> DataFrame:
-    """(product_id, side, position, word, freq): each side's ``pool`` most frequent words."""
+    """(product_id, side, position, word, freq): each side's ``pool`` most frequent words.
+
+    Word counts are aggregated partially per task, then hash-partitioned once by product;
+    that layout satisfies every later per-product window and join (top lists, common
+    words, survivors), so none of them shuffles again.  A product's partition holds one
+    row per distinct word and side, not one per review.
+    """
     words = words_of(reviews.withColumn("side", side_of(F.col("rating"))), "review_text", preset,
                      "product_id", "side")
-    counts = words.groupBy("product_id", "side", "word").agg(F.count(F.lit(1)).alias("freq"))
+    counts = (words.groupBy("product_id", "side", "word").agg(F.count(F.lit(1)).alias("freq"))
+              .repartition("product_id"))
     return (top_k_per_group(counts, ["product_id", "side"], [F.desc("freq"), F.asc("word")], preset.pool)
             .select("product_id", "side", "position", "word", "freq"))
 
 
+def _with_side_count(terms: DataFrame) -> DataFrame:
+    """Adds ``n_sides``: in how many of the product's two lists the word appears.
+
+    The window is partitioned by (product, word), which the product-partitioned lists
+    already satisfy, so no shuffle and no self-join is needed.
+    """
+    return terms.withColumn("n_sides", F.count(F.lit(1)).over(Window.partitionBy("product_id", "word")))
+
+
 def common_terms(terms: DataFrame) -> DataFrame:
     """Words in both the positive and the negative list of the same product."""
-    pos = terms.filter(F.col("side") == "pos").select("product_id", "word", F.col("position").alias("pos_position"))
-    neg = terms.filter(F.col("side") == "neg").select("product_id", "word", F.col("position").alias("neg_position"))
-    return pos.join(neg, ["product_id", "word"]).select("product_id", "word", "pos_position", "neg_position")
+    both = _with_side_count(terms).filter(F.col("n_sides") == 2)
+    return both.groupBy("product_id", "word").agg(
+        F.max(F.when(F.col("side") == "pos", F.col("position"))).alias("pos_position"),
+        F.max(F.when(F.col("side") == "neg", F.col("position"))).alias("neg_position"))
 
 
 def distinctive_terms(terms: DataFrame, per_side: int) -> DataFrame:
@@ -81,8 +98,7 @@ def distinctive_terms(terms: DataFrame, per_side: int) -> DataFrame:
     (product_id, side 'pro'/'con', position, word, freq).  A side whose opposite list is
     empty loses nothing.
     """
-    common = common_terms(terms).select("product_id", "word")
-    survivors = terms.join(common, ["product_id", "word"], "left_anti")
+    survivors = _with_side_count(terms).filter(F.col("n_sides") == 1)
     ranked = top_k_per_group(survivors.withColumnRenamed("position", "list_position"),
                              ["product_id", "side"], [F.asc("list_position")], per_side)
     return ranked.select("product_id", F.when(F.col("side") == "pos", "pro").otherwise("con").alias("side"),

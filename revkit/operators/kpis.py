@@ -141,7 +141,7 @@ def top_reviewers_by_brand(enriched: DataFrame, k: int = 3) -> DataFrame:
 
 def orphan_reviews(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Reviewed products with no catalogue listing, with review and reviewer counts."""
-    listed = raw_products.select("asin")
+    listed = raw_products.select("asin").distinct()
     return (raw_reviews.select("asin", "reviewerID")
             .join(listed, "asin", "left_anti")
             .groupBy("asin").agg(F.count(F.lit(1)).alias("n_reviews"),

@@ -56,42 +56,55 @@ def tokens(training: DataFrame) -> DataFrame:
     return tokens_of(training).select("user_id", "product_id", "review_epoch", "rating", "label", "split", "tokens")
 
 
+def _distinct_rows(token_rows: DataFrame) -> DataFrame:
+    """Identical rows collapsed to one with their multiplicity ``copies``.
+
+    Rows are identified by their key plus a hash of their tokens; equal rows have equal
+    tokens, so counting each distinct row once and weighting by ``copies`` gives the same
+    totals as counting every row, with one tokenisation pass and no row ids.
+    """
+    keyed = token_rows.select(row_key(token_rows).alias("row_key"),
+                              F.xxhash64(F.concat_ws(" ", "tokens")).alias("h"), "split", "tokens")
+    return keyed.groupBy("row_key", "h", "split").agg(F.count(F.lit(1)).alias("copies"),
+                                                      F.min("tokens").alias("tokens"))
+
+
+def _term_counts(distinct_rows: DataFrame) -> DataFrame:
+    """(row_key, h, split, copies, term, n): occurrences of each term in each distinct row."""
+    return (distinct_rows.select("row_key", "h", "split", "copies", F.explode("tokens").alias("term"))
+            .groupBy("row_key", "h", "split", "copies", "term").agg(F.count(F.lit(1)).alias("n")))
+
+
 def vocabulary(token_rows: DataFrame, size: int = 10000, min_df: int = 10) -> DataFrame:
     """(index, term, term_freq, doc_freq): most frequent terms in at least ``min_df`` training rows.
 
-    Term and document frequencies are two partial aggregates over exploded tokens; the cut
-    to ``size`` terms is a bounded top-k.
+    Both frequencies come from one pass: occurrences per (distinct row, term), then per term
+    the sum weighted by the row's copies (term_freq) and the number of rows (doc_freq).  The
+    cut to ``size`` terms is a bounded top-k.
     """
-    train = token_rows.filter(F.col("split") == "train")
-    tf = train.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_freq"))
-    dfreq = (train.select(F.explode(F.array_distinct("tokens")).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
-    cand = tf.join(dfreq, "term").filter(F.col("doc_freq") >= min_df)
+    counts = _term_counts(_distinct_rows(token_rows.filter(F.col("split") == "train")))
+    cand = (counts.groupBy("term").agg(F.sum(F.col("n") * F.col("copies")).alias("term_freq"),
+                                       F.sum("copies").alias("doc_freq"))
+            .filter(F.col("doc_freq") >= min_df))
     ranked = top_k(cand, [F.desc("term_freq"), F.asc("term")], size, position="index")
     return ranked.select((F.col("index") - 1).cast("int").alias("index"), "term", "term_freq", "doc_freq")
 
 
-def tf_idf(token_rows: DataFrame, vocab: DataFrame) -> DataFrame:
+def tf_idf(token_rows: DataFrame, vocab: DataFrame, n_train: int | None = None) -> DataFrame:
     """(row_key, term, count, tfidf) for every row and vocabulary term it contains.
 
-    idf = ln((N + 1) / (doc_freq + 1)) with N the number of training rows.  Rows are
-    identified by their key plus a hash of their tokens; identical rows are counted once
-    and then repeated as often as they occur, so repeats give repeated output rows.  The
-    vocabulary is bounded by its size parameter and is broadcast.
+    idf = ln((N + 1) / (doc_freq + 1)) with N the number of training rows.  Identical rows
+    are counted once and their output repeated as often as they occur.  The vocabulary is
+    bounded by its size parameter and is broadcast.
     """
-    n_train = token_rows.filter(F.col("split") == "train").count()
-    base = token_rows.select(row_key(token_rows).alias("row_key"),
-                             F.xxhash64(F.concat_ws(" ", "tokens")).alias("h"), "tokens")
-    copies = base.groupBy("row_key", "h").agg(F.count(F.lit(1)).alias("copies"))
+    if n_train is None:
+        n_train = token_rows.filter(F.col("split") == "train").count()
     idf = vocab.select("term", F.log((F.lit(n_train + 1.0)) / (F.col("doc_freq") + 1.0)).alias("idf"))
-    counts = (base.select("row_key", "h", F.explode("tokens").alias("term"))
-              .join(F.broadcast(idf), "term")
-              .groupBy("row_key", "h", "term", "idf").agg(F.count(F.lit(1)).alias("n")))
-    return (counts.join(copies, ["row_key", "h"])
-            .select("row_key", "term", (F.col("n") / F.col("copies")).cast("int").alias("count"), "idf", "copies")
-            .withColumn("tfidf", F.col("count") * F.col("idf"))
-            .select("row_key", "term", "count", "tfidf", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-            .drop("col"))
+    counts = _term_counts(_distinct_rows(token_rows)).join(F.broadcast(idf), "term")
+    return (counts.select("row_key", "term", F.col("n").cast("int").alias("count"),
+                          (F.col("n") * F.col("idf")).alias("tfidf"),
+                          F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+            .drop("_copy"))
 
 
 def train_model(token_rows: DataFrame, vocab: DataFrame, max_iter: int = 10, reg: float = 0.01) -> PipelineModel:
