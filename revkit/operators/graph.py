@@ -169,11 +169,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         linked = (large.join(smaller, large["v"] == smaller["x"]).select(F.col("u").alias("x"), "m")
                   .unionByName(smaller.select("x", "m")))
         e = _keep(_canonical(linked, "x", "m"), rounds, checkpoint_every)
+        # Stars are reached when no vertex has two smaller neighbours and no centre has one.
         parents = e.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        multi_parent = parents.filter(F.col("n") > 1).limit(1).count()
-        centre_is_child = (e.select(F.col("u").alias("v")).distinct()
-                           .join(e.select("v"), "v", "left_semi").limit(1).count())
-        if multi_parent == 0 and centre_is_child == 0:
+        multi_parent = parents.filter(F.col("n") > 1).select(F.lit(1).alias("bad"))
+        centre_is_child = (e.select(F.col("u").alias("v"))
+                           .join(parents.select("v"), "v", "left_semi").select(F.lit(1).alias("bad")))
+        if multi_parent.unionByName(centre_is_child).limit(1).count() == 0:
             break
     parent = e.select(F.col("v").alias("id"), F.col("u").alias("component"))
     return (vertices.select("id").join(parent, "id", "left")
