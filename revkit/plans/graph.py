@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from revkit.operators import graph as G
 from revkit.operators.relational import top_k, top_k_per_group
 from revkit.plans import inputs
-from revkit.session import fresh_path
+from revkit.session import checkpoint_dir, fresh_path
 
 
-def _graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    products = inputs.products(spark, base_dir)
+def _graph(spark: SparkSession, base_dir: str, materialise: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Vertices and edges of the co-purchase graph.
+
+    Iterative jobs pass ``materialise=True``: the catalogue columns the graph needs are then
+    checkpointed once, so building vertices and edges does not clean the catalogue and
+    scan the reviews twice.
+    """
+    products = inputs.products(spark, base_dir).select("product_id", "title", "main_cat", "also_buy")
+    if materialise:
+        checkpoint_dir(spark)
+        products = products.checkpoint(eager=True)
     return G.product_vertices(products), G.product_edges(products)
 
 
@@ -39,7 +48,7 @@ def category_co_purchase_flows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.pagerank(*_graph(spark, base_dir))
+    return G.pagerank(*_graph(spark, base_dir, materialise=True))
 
 
 def _catalogue_ranks(vertices: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -54,28 +63,28 @@ def top_influential(vertices: DataFrame, ranks: DataFrame, k: int = 10) -> DataF
 
 
 def top_influential_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    vertices, edges = _graph(spark, base_dir)
+    vertices, edges = _graph(spark, base_dir, materialise=True)
     return top_influential(vertices, G.pagerank(vertices, edges))
 
 
 def pagerank_leaders_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    vertices, edges = _graph(spark, base_dir)
+    vertices, edges = _graph(spark, base_dir, materialise=True)
     ranked = _catalogue_ranks(vertices, G.pagerank(vertices, edges))
     return (top_k_per_group(ranked, ["main_cat"], [F.desc("rank6"), F.asc("product_id")], 5)
             .select("main_cat", "position", "product_id", "title", "rank"))
 
 
 def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.connected_components(*_graph(spark, base_dir))
+    return G.connected_components(*_graph(spark, base_dir, materialise=True))
 
 
 def largest_component(spark: SparkSession, base_dir: str) -> DataFrame:
-    vertices, edges = _graph(spark, base_dir)
+    vertices, edges = _graph(spark, base_dir, materialise=True)
     return G.largest_component(G.connected_components(vertices, edges), vertices)
 
 
 def label_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.label_propagation(*_graph(spark, base_dir))
+    return G.label_propagation(*_graph(spark, base_dir, materialise=True))
 
 
 def top_communities_of(vertices: DataFrame, labels: DataFrame, k: int = 3) -> DataFrame:
@@ -93,20 +102,18 @@ def community_members_of(vertices: DataFrame, labels: DataFrame, k: int = 3, n:
 
 
 def top_communities(spark: SparkSession, base_dir: str) -> DataFrame:
-    vertices, edges = _graph(spark, base_dir)
+    vertices, edges = _graph(spark, base_dir, materialise=True)
     return top_communities_of(vertices, G.label_propagation(vertices, edges))
 
 
 def community_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    vertices, edges = _graph(spark, base_dir)
+    vertices, edges = _graph(spark, base_dir, materialise=True)
     return community_members_of(vertices, G.label_propagation(vertices, edges))
 
 
 def graph_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """All graph reports from one build of the graph and one run of each algorithm."""
-    vertices, edges = _graph(spark, base_dir)
-    vertices = vertices.cache()
-    edges = edges.cache()
+    vertices, edges = _graph(spark, base_dir, materialise=True)
     ranks = G.pagerank(vertices, edges)
     components = G.connected_components(vertices, edges)
     labels = G.label_propagation(vertices, edges)
