@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revkit.operators import curate, kpis, quality
 from revkit.plans import inputs
 from revkit.session import fresh_path
-from revkit.sources.tables import export_csv
+from revkit.sources.tables import export_csv, read_csv_report
 
 
 def sample_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,8 +117,7 @@ def write_dashboard(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     rows = []
     for name, df in dashboard_reports(spark, base_dir).items():
         export_csv(df, f"{out_dir.rstrip('/')}/{name}")
-        n = spark.read.option("header", True).option("multiLine", True).option("escape", '"') \
-            .csv(f"{out_dir.rstrip('/')}/{name}").count()
+        n = read_csv_report(spark, f"{out_dir.rstrip('/')}/{name}", df.schema).count()
         rows.append((name, n))
     return spark.createDataFrame(rows, "report string, n_rows bigint")
 

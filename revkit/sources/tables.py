@@ -102,15 +102,23 @@ def export_csv(df: DataFrame, path: str) -> None:
 
     Only for small, bounded reports (top-k lists): the rows pass through one task.  Text is
     quoted with ``"`` and quotes are doubled, so commas, quotes and newlines read back
-    unchanged; null is written as an empty field and the empty string as ``""``.
+    unchanged; leading and trailing spaces are kept; null is written as an empty field and
+    the empty string as ``""``.
     """
     (df.coalesce(1).write.mode("overwrite")
        .option("header", True).option("quote", '"').option("escape", '"')
-       .option("nullValue", None).option("emptyValue", '""')
+       .option("emptyValue", '""').option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a report written by ``export_csv`` back with its schema."""
+    """Read a report written by ``export_csv`` back with its schema.
+
+    An unquoted empty field reads as null and a quoted one as the empty string: the null
+    marker is set to a character the reports never contain, so ``""`` is not mistaken for it.
+    """
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", True).option("nullValue", "\u0001")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
