@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revkit.functions import keys
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based position column.
@@ -50,6 +52,24 @@ def with_global_position(df: DataFrame, order: list[Column], position: str = "po
             .drop("_part", "_mono", "_mono0", "_offset"))
 
 
+def keyed_split(df: DataFrame, key: list[str], seed: int, weights: tuple[float, ...] = (0.8, 0.2),
+                names: tuple[str, ...] = ("train", "test"), column: str = "split") -> DataFrame:
+    """Label every row with a split chosen by a hash of its key, not by its partition.
+
+    u = first 8 hex digits of md5('<seed>:' + key parts joined by '|') over 2**32; the
+    weights cut [0, 1) into consecutive ranges.  Rows with equal keys share a side, and the
+    result is the same under any partitioning or row order.
+    """
+    total = float(sum(weights))
+    u = keys.unit_hash(seed, keys.key_text(*[F.col(c) for c in key]))
+    label = F.lit(names[-1])
+    edge = sum(weights[:-1]) / total
+    for name, w in reversed(list(zip(names[:-1], weights[:-1]))):
+        label = F.when(u < F.lit(edge), F.lit(name)).otherwise(label)
+        edge -= w / total
+    return df.withColumn(column, label)
+
+
 def round_half_up(c: Column, digits: int) -> Column:
     """Exact half-up rounding of a decimal expression, returned as double."""
     return F.round(c, digits).cast("double")

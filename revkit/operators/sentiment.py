@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from revkit.functions import keys
 from revkit.functions import text as T
-from revkit.operators.relational import exact, round_half_up, top_k
+from revkit.operators.relational import exact, keyed_split, round_half_up, top_k
 
 SPLIT_SEED = 1234
 TRAIN_SHARE = 0.8
@@ -32,13 +32,13 @@ def row_key(df: DataFrame):
 
 def training_set(complete: DataFrame, min_length: int = 5) -> DataFrame:
     """Labelled, cleaned texts with a reproducible 80/20 split (repeats fall on one side)."""
-    df = complete.filter(F.length("review_text") > min_length)
-    u = keys.unit_hash(SPLIT_SEED, row_key(df))
+    df = keyed_split(complete.filter(F.length("review_text") > min_length),
+                     ["user_id", "product_id", "review_epoch"], SPLIT_SEED, (TRAIN_SHARE, 1 - TRAIN_SHARE))
     return df.select(
         "user_id", "product_id", "review_epoch", "rating",
         T.letters_only(F.col("review_text"), "space").alias("text_cleaned"),
         F.when(F.col("rating") > 3, 1.0).otherwise(0.0).alias("label"),
-        F.when(u < TRAIN_SHARE, "train").otherwise("test").alias("split"),
+        "split",
     )
 
 

@@ -122,3 +122,10 @@ def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("escape", '"').option("multiLine", True).option("nullValue", "\u0001")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name and run ``query``."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

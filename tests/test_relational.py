@@ -43,3 +43,33 @@ def test_top_k_and_per_group(spark):
     expected = {(g, i + 1, r[2]) for g, rs in groups.items()
                 for i, r in enumerate(sorted(rs, key=lambda r: (-r[1], r[2]))[:3])}
     assert {(r["grp"], r["position"], r["key"]) for r in per} == expected
+
+
+def test_keyed_split_matches_job_split(spark, sf001):
+    from revkit.operators.relational import keyed_split
+    from revkit.plans import recommend
+    split = recommend.split_ratings(spark, sf001)
+    from revkit.operators import recommend as R
+    from revkit.plans import inputs
+    rated = R.rated(inputs.reviews(spark, sf001))
+    mine = keyed_split(rated, ["user_id", "product_id", "review_epoch"], 1234)
+    a = sorted((r["user_id"], r["product_id"], r["rating"], r["split"]) for r in mine.collect())
+    b = sorted((r["user_id"], r["product_id"], r["rating"], r["split"]) for r in split.collect())
+    assert a == b
+
+
+def test_keyed_split_three_ways_is_layout_free(spark):
+    from revkit.operators.relational import keyed_split
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    one = keyed_split(df.repartition(1), ["k"], 7, (0.5, 0.3, 0.2), ("a", "b", "c"))
+    many = keyed_split(df.repartition(13), ["k"], 7, (0.5, 0.3, 0.2), ("a", "b", "c"))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    shares = {r["split"]: r["count"] / 2000 for r in one.groupBy("split").count().collect()}
+    assert abs(shares["a"] - 0.5) < 0.06 and abs(shares["b"] - 0.3) < 0.06 and abs(shares["c"] - 0.2) < 0.06
+
+
+def test_sql_over_views(spark):
+    from revkit.sources.tables import sql_over_views
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 5)], "k string, v int")
+    got = sorted(tuple(r) for r in sql_over_views(spark, "SELECT k, sum(v) s FROM t GROUP BY k", t=df).collect())
+    assert got == [("x", 3), ("y", 5)]
