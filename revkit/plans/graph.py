@@ -9,6 +9,7 @@ from revkit.operators import graph as G
 from revkit.operators.relational import top_k, top_k_per_group
 from revkit.plans import inputs
 from revkit.session import checkpoint_dir, fresh_path
+from revkit.sources.tables import write_table
 
 
 def _graph(spark: SparkSession, base_dir: str, materialise: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -133,5 +134,5 @@ def run_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     out = out_dir or fresh_path(spark, "graph")
     reports = graph_reports(spark, base_dir)
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+        write_table(df, out, name)
     return spark.read.parquet(f"{out.rstrip('/')}/top_influential_products")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revkit.session import fresh_path
 from revkit.sources import lines as L
-from revkit.sources.tables import read_table, spread
+from revkit.sources.tables import read_table, spread, write_table
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,13 +26,15 @@ def convert_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_converted(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write records as JSON-lines folders per kind and rejected lines to ``quarantine``.
 
+    Each output replaces an earlier one atomically (see ``write_table``).
+
     Returns (output, n_rows) for kept review records, kept catalogue records and rejected
     lines, counted from what was written.
     """
     out = (out_dir or fresh_path(spark, "converted")).rstrip("/")
     classified = classified_lines(spark, base_dir).cache()
-    L.records(classified).select("record", "kind").write.mode("overwrite").partitionBy("kind").text(f"{out}/records")
-    L.rejected(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_table(L.records(classified).select("record", "kind"), out, "records", fmt="text", partition_by=["kind"])
+    write_table(L.rejected(classified), out, "quarantine")
     counts = [(f"records/{k}", spark.read.text(f"{out}/records/kind={k}").count()) for k in ("review", "catalogue")]
     counts.append(("quarantine", spark.read.parquet(f"{out}/quarantine").count()))
     classified.unpersist()

@@ -11,6 +11,7 @@ from revkit.operators import keyphrases as K
 from revkit.operators import sentiment as S
 from revkit.plans import inputs
 from revkit.session import fresh_path, path_exists, work_path
+from revkit.sources.tables import save_model, write_table
 
 
 def model_path(spark: SparkSession, base_dir: str) -> str:
@@ -44,7 +45,7 @@ def train_and_save(spark: SparkSession, base_dir: str) -> PipelineModel:
     """Train the classifier on ``base_dir`` and save it, replacing an earlier one."""
     rows = _token_rows(spark, base_dir).cache()
     model = S.train_model(rows, S.vocabulary(rows))
-    model.write().overwrite().save(model_path(spark, base_dir))
+    save_model(spark, model, model_path(spark, base_dir))
     rows.unpersist()
     return model
 
@@ -99,7 +100,7 @@ def run_sentiment(spark: SparkSession, base_dir: str, out_dir: str | None = None
     }
     rows = []
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        write_table(df, out, name)
         rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
     scores.unpersist()
     return spark.createDataFrame(rows, "report string, n_rows bigint")

@@ -97,5 +97,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder through Hadoop's file system (atomic on HDFS and local disks)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.hadoop.fs.Path(src)
+    target = jvm.org.apache.hadoop.fs.Path(dst)
+    fs = source.getFileSystem(conf)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not rename {src} to {dst}")
+
+
 def local_exists(path: str) -> bool:
     return os.path.exists(local_fs_path(path))

@@ -67,6 +67,33 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Move a completely written ``staging`` folder to ``final``.
+
+    An existing ``final`` is first moved aside to ``<parent>/_replaced/<name>-<id>``; nothing
+    is deleted.  Both steps are renames, atomic on HDFS and local disks.
+    """
+    fs, final_path = _hadoop_fs(spark, final)
+    jvm = spark.sparkContext._jvm
+    parent, _, name = final.rstrip("/").rpartition("/")
+    if fs.exists(final_path):
+        aside = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(final_path, aside):
+            raise RuntimeError(f"could not move {final} aside")
+    fs.mkdirs(final_path.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path):
+        raise RuntimeError(f"could not publish {final}")
+
+
+def save_model(spark: SparkSession, model, path: str) -> None:
+    """Save an MLlib model to ``path``, replacing an earlier one without deleting it."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    model.write().save(staging)
+    publish(spark, staging, path)
+
+
 def write_table(df: DataFrame, store: str, name: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, options: dict | None = None) -> str:
     """Replace the table ``<store>/<name>`` with the rows of ``df``.
@@ -85,31 +112,26 @@ def write_table(df: DataFrame, store: str, name: str, fmt: str = "parquet",
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
     final = f"{base}/{name}"
-    fs, final_path = _hadoop_fs(df.sparkSession, final)
-    jvm = df.sparkSession.sparkContext._jvm
-    if fs.exists(final_path):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{base}/_replaced/{name}-{run}")
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(final_path, aside):
-            raise RuntimeError(f"could not move {final} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path):
-        raise RuntimeError(f"could not publish {final}")
+    publish(df.sparkSession, staging, final)
     return final
 
 
+CSV_REPORT_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a report folder with one CSV file and a header row.
+    """Replace a report folder with one CSV file and a header row.
 
     Only for small, bounded reports (top-k lists): the rows pass through one task.  Text is
     quoted with ``"`` and quotes are doubled, so commas, quotes and newlines read back
     unchanged; leading and trailing spaces are kept; null is written as an empty field and
-    the empty string as ``""``.
+    the empty string as ``""``.  The folder is replaced like a table (see ``write_table``).
     """
-    (df.coalesce(1).write.mode("overwrite")
-       .option("header", True).option("quote", '"').option("escape", '"')
-       .option("emptyValue", '""').option("quoteAll", False)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+    parent, _, name = path.rstrip("/").rpartition("/")
+    write_table(df.coalesce(1), parent, name, fmt="csv", options=CSV_REPORT_OPTIONS)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -21,6 +21,7 @@ as a stream, which Spark does through the sink's own commit log.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revkit.functions import text as TX
 from revkit.operators import sentiment as S
-from revkit.session import path_exists
+from revkit.session import path_exists, rename_path
 from revkit.sources import lines as L
 
 # Functions of this module run inside Python workers; ship them by value.
@@ -118,11 +119,22 @@ def ingested_stream(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_changelog(agg: DataFrame, out_dir: str, name: str, available_now: bool = True):
-    """Run an update-mode aggregate, writing each micro-batch's changed rows to its own folder."""
+    """Run an update-mode aggregate, writing each micro-batch's changed rows to its own folder.
+
+    A batch is written completely to a staging folder of its attempt and then renamed to
+    ``batch=<id>``; a replayed batch whose folder already exists was committed before and
+    is skipped, so every batch lands exactly once and nothing is deleted.
+    """
     target = f"{out_dir.rstrip('/')}/{name}/changes"
+    staging = f"{out_dir.rstrip('/')}/{name}/_staging"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        final = f"{target}/batch={batch_id}"
+        if path_exists(batch.sparkSession, final):
+            return
+        attempt = f"{staging}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(attempt)
+        rename_path(batch.sparkSession, attempt, final)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", _checkpoint(out_dir, name)))
