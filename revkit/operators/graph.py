@@ -163,7 +163,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         adj = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
             e.select(F.col("v").alias("a"), F.col("u").alias("b")))
         least_seen = adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = _canonical(adj.filter(F.col("b") > F.col("a")).join(least_seen, "a").select("b", "m"), "b", "m")
+        # Duplicate edges here are harmless: the small-star step aggregates and de-duplicates.
+        large = (adj.filter(F.col("b") > F.col("a")).join(least_seen, "a")
+                 .filter(F.col("b") != F.col("m")).select(F.least("b", "m").alias("u"), F.greatest("b", "m").alias("v")))
         # Small star: every vertex links itself and its smaller neighbours to the least of them.
         smaller = large.groupBy(F.col("v").alias("x")).agg(F.min("u").alias("m"))
         linked = (large.join(smaller, large["v"] == smaller["x"]).select(F.col("u").alias("x"), "m")
