@@ -94,6 +94,8 @@ def test_upsert_is_idempotent(spark, sf001):
 
 
 def test_merge_reviews_rules(spark):
+    # made-up stored reviews and delivered lines: a repeated identity, an untouched one,
+    # one without a time, and a new identity
     target = spark.createDataFrame(
         [("U1", "P1", 10, 4.0, "old", 0), ("U1", "P1", 10, 4.0, "old", 0), ("U2", "P2", 20, 3.0, "keep", 1),
          ("U3", "P3", None, 2.0, "no time", 0)],
