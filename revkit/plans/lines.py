@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revkit.session import fresh_path
+from revkit.session import fresh_path, path_exists
 from revkit.sources import lines as L
 from revkit.sources.tables import read_table, spread, write_table
 
@@ -53,3 +53,27 @@ def parse_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_catalog_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = L.records(classified_lines(spark, base_dir))
     return L.parse_catalogue(recs.filter(F.col("source_file").startswith("meta_")))
+
+
+def convert_text_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Convert raw record files (plain or gzip text, one record per line) to strict JSON lines.
+
+    Every line of every file under ``source`` is classified; records are written as
+    JSON-lines folders per kind (``reviews_*`` files are reviews, others catalogue) and the
+    rest to ``quarantine`` with the reason.  Gzip files do not split, so parallelism comes
+    from the number of files.  Returns (output, n_rows) counted from what was written.
+    """
+    raw = spark.read.text(source).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_extract(F.input_file_name(), "([^/]+)$", 1).alias("source_file"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
+        F.col("value").alias("line"))
+    out = out_dir.rstrip("/")
+    classified = L.classify_lines(raw).cache()
+    write_table(L.records(classified).select("record", "kind"), out, "records", fmt="text", partition_by=["kind"])
+    write_table(L.rejected(classified), out, "quarantine")
+    counts = [(f"records/{k}", spark.read.text(f"{out}/records/kind={k}").count()
+               if path_exists(spark, f"{out}/records/kind={k}") else 0) for k in ("review", "catalogue")]
+    counts.append(("quarantine", spark.read.parquet(f"{out}/quarantine").count()))
+    classified.unpersist()
+    return spark.createDataFrame(counts, "output string, n_rows bigint")

@@ -123,3 +123,24 @@ def test_run_etl_twice_same_tables(spark, sf001, tmp_path):
     second = sorted(etl.run_etl(spark, sf001, store).collect())
     assert first == second
     assert spark.read.parquet(f"{store}/reviews").count() == dict(first)["reviews"]
+
+
+def test_convert_gzip_files(spark, tmp_path):
+    import gzip
+    src = tmp_path / "raw"
+    src.mkdir()
+    # made-up raw delivery files: two review lines (one Python-literal), a truncated line,
+    # a blank line and one catalogue line
+    with gzip.open(src / "reviews_2014_01.json.gz", "wt", encoding="utf-8") as f:
+        f.write('{"asin": "B0AAAAAAAA", "overall": 5.0}\n')
+        f.write("{'asin': 'B0AAAAAAAB', 'overall': nan, 'verified': True}\n")
+        f.write('{"asin": "B0AAAAAAAC", "over\n')
+        f.write("\n")
+    with gzip.open(src / "meta_2014_01.json.gz", "wt", encoding="utf-8") as f:
+        f.write('{"asin": "B0AAAAAAAA", "title": "Caf\\u00e9 cable"}\n')
+    out = str(tmp_path / "out")
+    counts = {r["output"]: r["n_rows"] for r in lines.convert_text_files(spark, str(src), out).collect()}
+    assert counts == {"records/review": 2, "records/catalogue": 1, "quarantine": 2}
+    recs = [json.loads(r["value"]) for r in spark.read.text(f"{out}/records/kind=review").collect()]
+    assert sorted(r["asin"] for r in recs) == ["B0AAAAAAAA", "B0AAAAAAAB"]
+    assert [r for r in recs if r["asin"] == "B0AAAAAAAB"][0] == {"asin": "B0AAAAAAAB", "overall": None, "verified": True}
