@@ -26,3 +26,21 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     export_csv(df, path)
     back = sorted(read_csv_report(spark, path, df.schema).collect())
     assert [tuple(r) for r in back] == rows
+
+
+def test_write_table_replaces_without_deleting(spark, tmp_path):
+    import os
+
+    from revkit.sources.tables import write_table
+    store = str(tmp_path / "store")
+    first = spark.createDataFrame([(1,), (2,)], "v int")
+    second = spark.createDataFrame([(3,)], "v int")
+    path = write_table(first, store, "t")
+    assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == [1, 2]
+    write_table(second, store, "t")
+    assert [r["v"] for r in spark.read.parquet(path).collect()] == [3]
+    aside = os.listdir(os.path.join(store, "_replaced"))
+    assert len(aside) == 1
+    old = spark.read.parquet(os.path.join(store, "_replaced", aside[0]))
+    assert sorted(r["v"] for r in old.collect()) == [1, 2]
+    assert os.listdir(os.path.join(store, "_staging")) == []
