@@ -171,3 +171,26 @@ def dedupe_reviews(raw_reviews: DataFrame) -> DataFrame:
     return (raw_reviews.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1)
             .select("reviewerID", "asin", "unixReviewTime", "overall", "reviewText", "copies"))
+
+
+def verified_rating_gap(enriched_with_flag: DataFrame) -> DataFrame:
+    """Per category: reviews and mean rating of verified and unverified purchases, and the gap.
+
+    ``gap`` = verified mean minus unverified mean (null when either side has no rating).
+    Conditional aggregates in one pass; null categories form their own group.
+    """
+    r = F.col("rating")
+    v = F.col("verified")
+    return (enriched_with_flag.groupBy("main_cat").agg(
+        F.count_if(v).alias("n_verified"), F.count_if(~v).alias("n_unverified"),
+        F.avg(F.when(v, r)).alias("avg_rating_verified"), F.avg(F.when(~v, r)).alias("avg_rating_unverified"))
+        .withColumn("gap", F.col("avg_rating_verified") - F.col("avg_rating_unverified")))
+
+
+def helpful_share_by_brand_year(enriched: DataFrame) -> DataFrame:
+    """Per brand and UTC year: reviews, reviews with at least one helpful vote, and their share."""
+    return (_non_blank_brand(enriched).filter(F.col("review_date").isNotNull())
+            .groupBy("brand", F.year("review_date").alias("year")).agg(
+                F.count(F.lit(1)).alias("n_reviews"),
+                F.count_if(F.col("helpful_votes") > 0).alias("n_helpful"))
+            .withColumn("helpful_share", F.col("n_helpful") / F.col("n_reviews")))

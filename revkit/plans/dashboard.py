@@ -85,6 +85,18 @@ def dedupe_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.dedupe_reviews(inputs.raw_reviews(spark, base_dir))
 
 
+def verified_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do verified purchases rate differently?  Per category, verified vs unverified ratings."""
+    reviews = inputs.reviews(spark, base_dir).select("product_id", "rating", "verified")
+    listings = curate.catalogue_view(inputs.products(spark, base_dir)).select("product_id", "main_cat")
+    return kpis.verified_rating_gap(reviews.join(listings, "product_id"))
+
+
+def helpful_share_by_brand_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which brands' reviews readers find helpful, year by year."""
+    return kpis.helpful_share_by_brand_year(inputs.enriched(spark, base_dir))
+
+
 def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.review_quality_report(inputs.raw_reviews(spark, base_dir))
 
