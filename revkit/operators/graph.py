@@ -66,6 +66,15 @@ def _keep(df: DataFrame, step: int, every: int) -> DataFrame:
     return df.cache()
 
 
+def _release_before_checkpoint(held: list, current: DataFrame, step: int, every: int) -> list:
+    """Track cached round states; once a round is checkpointed, earlier caches are released."""
+    if every and step % every == 0:
+        for df in held:
+            df.unpersist()
+        return []
+    return held + [current]
+
+
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs with their multiplicity and share of the source's out-edges."""
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
@@ -155,6 +164,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     vertices = vertices.select("id").checkpoint(eager=True)
     e = _canonical(edges, "src", "dst").checkpoint(eager=True)
     rounds = 0
+    held = []
     while True:
         rounds += 1
         if rounds > max_rounds:
@@ -171,6 +181,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         linked = (large.join(smaller, large["v"] == smaller["x"]).select(F.col("u").alias("x"), "m")
                   .unionByName(smaller.select("x", "m")))
         e = _keep(_canonical(linked, "x", "m"), rounds, checkpoint_every)
+        held = _release_before_checkpoint(held, e, rounds, checkpoint_every)
         # Stars are reached when no vertex has two smaller neighbours and no centre has one.
         parents = e.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
         multi_parent = parents.filter(F.col("n") > 1).select(F.lit(1).alias("bad"))
@@ -198,6 +209,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int = 5,
     checkpoint_dir(spark)
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    held = []
     for step in range(1, steps + 1):
         to_src = (w.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("lab")), "dst")
                   .select(F.col("src").alias("id"), "lab", "mult"))
@@ -208,6 +220,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int = 5,
             .select("id", F.col("b.lab").alias("new_label"))
         nxt = labels.join(best, "id", "left").select("id", F.coalesce("new_label", "label").alias("label"))
         labels = _keep(nxt, step, checkpoint_every)
+        held = _release_before_checkpoint(held, labels, step, checkpoint_every)
     return labels.select("id", F.col("label").alias("community"))
 
 
