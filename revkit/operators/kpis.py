@@ -8,7 +8,7 @@ rounded half up, as the reports require exact figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revkit.operators.relational import exact, round_half_up, top_k, top_k_per_group, with_global_position
@@ -194,3 +194,24 @@ def helpful_share_by_brand_year(enriched: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("n_reviews"),
                 F.count_if(F.col("helpful_votes") > 0).alias("n_helpful"))
             .withColumn("helpful_share", F.col("n_helpful") / F.col("n_reviews")))
+
+
+def review_bursts(reviews: DataFrame, gap_days: int = 3, min_reviews: int = 5) -> DataFrame:
+    """Bursts of reviews by one reviewer: runs of review days at most ``gap_days`` apart
+    holding at least ``min_reviews`` reviews (user_id, burst_start, burst_end, n_reviews, n_days).
+
+    Reviews are first counted per (reviewer, day) with partial aggregation, so the
+    per-reviewer window that finds the runs holds one row per review day, bounded by the
+    calendar, even for an account with a very large share of all reviews.
+    """
+    daily = (reviews.filter(F.col("user_id").isNotNull() & F.col("review_date").isNotNull())
+             .groupBy("user_id", "review_date").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("user_id").orderBy("review_date")
+    gap = F.datediff("review_date", F.lag("review_date").over(w))
+    runs = (daily.withColumn("starts", F.when(gap.isNull() | (gap > gap_days), 1).otherwise(0))
+            .withColumn("run", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return (runs.groupBy("user_id", "run").agg(
+        F.min("review_date").alias("burst_start"), F.max("review_date").alias("burst_end"),
+        F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_days"))
+        .filter(F.col("n_reviews") >= min_reviews)
+        .select("user_id", "burst_start", "burst_end", "n_reviews", "n_days"))

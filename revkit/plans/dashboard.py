@@ -97,6 +97,11 @@ def helpful_share_by_brand_year(spark: SparkSession, base_dir: str) -> DataFrame
     return kpis.helpful_share_by_brand_year(inputs.enriched(spark, base_dir))
 
 
+def review_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewers' bursts of activity (possible review campaigns)."""
+    return kpis.review_bursts(inputs.reviews(spark, base_dir).select("user_id", "review_date"))
+
+
 def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.review_quality_report(inputs.raw_reviews(spark, base_dir))
 

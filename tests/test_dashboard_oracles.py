@@ -14,7 +14,7 @@ NAMES = [
     "product_rating_summary", "review_volume_by_month", "brand_category_ratings",
     "rating_distribution_by_category", "brand_yearly_ratings", "top_reviewers_by_brand",
     "orphan_reviews", "reviewer_name_conflicts", "dedupe_reviews", "review_quality_report",
-    "catalog_quality_report", "similar_item_links", "verified_rating_gap", "helpful_share_by_brand_year",
+    "catalog_quality_report", "similar_item_links", "verified_rating_gap", "helpful_share_by_brand_year", "review_bursts",
 ]
 
 
