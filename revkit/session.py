@@ -57,17 +57,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-        configured = tempfile.mkdtemp(prefix="revkit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = _local_fallback()
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+_FALLBACK: list[str] = []
+
+
+def _local_fallback() -> str:
+    """One private temporary folder per process, for local sessions without a shared folder."""
+    if not _FALLBACK:
+        _FALLBACK.append(tempfile.mkdtemp(prefix="revkit-ckpt-"))
+    return _FALLBACK[0]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder (``spark.checkpoint.dir``), stable across sessions."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    return _local_fallback()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder (next to the checkpoints) for job outputs."""
     base = spark.conf.get("spark.revkit.work.dir", None)
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/revkit-work"
+        base = shared_root(spark).rstrip("/") + "/revkit-work"
     return "/".join([base.rstrip("/"), *parts])
 
 
