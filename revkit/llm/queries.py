@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revkit.llm import exact_dedup, mixing, simhash
+from revkit.llm import exact_dedup, mixing, packing, simhash, token_counts
 from revkit.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def new_index(spark: SparkSession) -> tuple[str, int]:
     return exact_dedup.open_index(spark, f"text_digests_{uuid.uuid4().hex[:12]}", buckets), buckets
 
 
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 4096 tokens."""
+    return packing.pack(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix weighing the sources 5, 2, 1 in turn takes of every document."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "source"])
@@ -40,3 +45,8 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     index, buckets = new_index(spark)
     return exact_dedup.deduplicate(docs, index, buckets).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document under the 50k byte-level BPE vocabulary."""
+    return token_counts.count_tokens(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
