@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revkit.functions import keys
+from revkit.session import checkpoint_dir
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str = "position") -> DataFrame:
@@ -30,14 +31,17 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def with_global_position(df: DataFrame, order: list[Column], position: str = "position",
-                         start: int = 1) -> DataFrame:
+                         start: int = 1, kind: str = "int") -> DataFrame:
     """Number all rows by ``order`` without a single-partition window.
 
+    ``kind`` is the position's type; tables beyond two billion rows need ``bigint``.
+
     The rows are range-partitioned and sorted by Spark; each partition's rows are numbered
     locally with ``monotonically_increasing_id`` and shifted by the row count of the earlier
     partitions.  The offset table has one row per partition, a proven small size, so it is
     broadcast.  The tagged rows are checkpointed so both uses see the same layout.
     """
+    checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())
@@ -48,7 +52,7 @@ def with_global_position(df: DataFrame, order: list[Column], position: str = "po
                    F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0))))
     return (tagged.join(F.broadcast(offsets.select("_part", "_mono0", "_offset")), "_part")
-            .withColumn(position, (F.col("_offset") + F.col("_mono") - F.col("_mono0") + start).cast("int"))
+            .withColumn(position, (F.col("_offset") + F.col("_mono") - F.col("_mono0") + start).cast(kind))
             .drop("_part", "_mono", "_mono0", "_offset"))
 
 
