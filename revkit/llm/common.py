@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import string
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +38,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = fresh_path(spark, "corpus", label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def share(df: DataFrame, value: Any) -> Callable[[], Any]:
+    """Broadcast an object of bounded size; the returned function gives tasks a copy.
+
+    Its classes travel with it, so executors need not be able to import them.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(shared.value)

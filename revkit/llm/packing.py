@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revkit.llm.common import materialize
-from revkit.llm.tokenizing import PieceCache, encoder, tokenizer_text
+from revkit.llm.tokenizing import PieceCache, batch_encoder, tokenizer_text
 from revkit.operators.relational import with_global_position
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -117,13 +117,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value)
+        encode = batch_encoder(shared.value)
+
+        def encode_all(words: list[str]) -> Iterator[bytes]:
+            return (np.array(ids, dtype="<u4").tobytes() for ids in encode(words))
+
         # White space separates tokens and is dropped, so words can be encoded one by one.
-        words = PieceCache(lambda word: np.array(encode(word), dtype="<u4").tobytes())
+        words = PieceCache(lambda word: next(encode_all([word])))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 pieces = (text.as_py() or "").replace("\n", " ").split(" ")
+                words.fill(pieces, encode_all)
                 ids = b"".join(map(words.__getitem__, pieces)) + end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]

@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revkit.llm import exact_dedup, mixing, packing, simhash, token_counts
+from revkit.llm import (byte_model, exact_dedup, language_id, license_scan, mixing, packing, page_text, simhash,
+                        token_counts, vector_search)
+from revkit.llm.common import bucket_of
 from revkit.sources.tables import read_table
 
 
@@ -26,6 +28,15 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them are held out from training."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "lang"])
+    found = language_id.train(docs.filter(bucket_of(F.col("doc_id"), 4) != 2))
+    return (language_id.identify(docs, found)
+            .withColumn("held_out", bucket_of(F.col("doc_id"), 4) == 2)
+            .select("doc_id", "held_out", "lang_pred", "score", "rejected"))
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix weighing the sources 5, 2, 1 in turn takes of every document."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "source"])
@@ -50,3 +61,30 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document under the 50k byte-level BPE vocabulary."""
     return token_counts.count_tokens(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a byte model and under word frequencies.
+
+    A fifth of the documents is held out from training.
+    """
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    held_out = bucket_of(F.col("doc_id"), 5) == 1
+    return (byte_model.score(docs, ~held_out).withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"])
+    return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract(read_table(spark, base_dir, "pages", ["page_id", "url", "html"]))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return license_scan.scan(read_table(spark, base_dir, "documents", ["doc_id", "text"]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from tokenizers import Tokenizer
@@ -36,8 +36,23 @@ class PieceCache(dict):
         value = self[piece] = self.encode(piece)
         return value
 
+    def fill(self, pieces: Iterable[str], encode_all: Callable[[list[str]], Iterable[Any]]) -> None:
+        """Encode those of ``pieces`` that are missing, all in one call."""
+        missing = list(set(pieces).difference(self))
+        if len(self) + len(missing) > self.limit:
+            self.clear()
+            self.update(self.frequent)
+            missing = list(set(pieces).difference(self))
+        self.update(zip(missing, encode_all(missing)))
+
 
 def encoder(text: str) -> Callable[[str], list[int]]:
     """A function from a text to its token ids, without added begin and end tokens."""
     tokenizer = Tokenizer.from_str(text)
     return lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
+
+
+def batch_encoder(text: str) -> Callable[[list[str]], list[list[int]]]:
+    """The same for many short texts at once, without the work of locating the tokens."""
+    tokenizer = Tokenizer.from_str(text)
+    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
