@@ -65,7 +65,7 @@ def fit_router(sample: np.ndarray, levels: int, neighbours: int = 20, steps: int
     return weights
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, levels: int = 4, probes: int = 10, sample: int = 4096,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, levels: int = 4, probes: int = 13, sample: int = 4096,
             block: int = 4096, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest stored vectors of each query by inner product.
 
