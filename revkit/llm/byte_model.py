@@ -189,17 +189,15 @@ def fit_tree(counts: DataFrame, depth: int, nodes: int) -> ContextTree:
     """Collect the contexts that hold their share of all bytes, and weigh them."""
     total = counts.agg(F.sum("n")).first()[0] or 0
     levels: list[dict[int, np.ndarray]] = [{} for _ in range(depth + 1)]
-    deep = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("depth")
-    context = F.expr(f"shiftright(key, 8 * ({depth} - depth + 1))")
-    per_byte = (counts.select("key", "n", deep)
-                .groupBy("depth", context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n")))
-    common = (per_byte.groupBy("depth", "context")  # up to 256 entries each
-              .agg(F.sum("n").alias("all"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("ns"))
-              .filter(F.col("all") * nodes >= total))
-    for row in common.sort("depth", "context").toLocalIterator():
-        seen = np.zeros(256)
-        seen[row.bytes] = row.ns
-        levels[row.depth][row.context] = seen
+    level = counts.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")
+    for d in range(depth, -1, -1):
+        common = level.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") * nodes >= total)
+        # At most ``nodes`` contexts can hold that share, each with up to 256 rows.
+        rows = level.join(common.select("context"), "context").toPandas().sort_values("context")
+        for context, part in rows.groupby("context"):
+            levels[d][int(context)] = np.bincount(part["byte"], part["n"], 256)
+        if d:
+            level = materialize(level.groupBy(F.shiftright("context", 8).alias("context"), "byte").agg(F.sum("n").alias("n")), "contexts")
     if not levels[0]:
         levels = [{0: np.zeros(256)}] + [{} for _ in range(depth)]
     return ContextTree.fit(levels)
