@@ -82,18 +82,8 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
     return pairs.join(out_deg, "src").select("src", "dst", "mult", (F.col("mult") / F.col("out_degree")).alias("share"))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int, n_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the frame's row count is known to be at most ``max_rows``.
-
-    Pass ``n_rows`` when the count is already known (for example of a checkpointed frame);
-    above the bound the frame is returned unchanged and the planner shuffles it instead.
-    """
-    n = df.count() if n_rows is None else n_rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
-             max_rounds: int = 500, checkpoint_every: int = 4, broadcast_max_edges: int = 1_000_000) -> DataFrame:
+             max_rounds: int = 500, checkpoint_every: int = 4) -> DataFrame:
     """PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``.  Each round, vertices whose delta
@@ -105,14 +95,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     Rounds are planned lazily and run ``checkpoint_every`` at a time: the last of them is
     checkpointed (one job computes all of them), then convergence is checked on that
     checkpoint.  Rounds after convergence receive nothing and add nothing, so checking only
-    at checkpoints never changes the result.  The weighted edges are broadcast when their
-    counted size is under ``broadcast_max_edges`` and shuffled otherwise.
+    at checkpoints never changes the result.  The weighted edges are partitioned by source
+    once and kept, so rounds shuffle only ranks.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
     vertices = vertices.select("id").checkpoint(eager=True)
-    w = weighted_edges(edges).select("src", "dst", "share").checkpoint(eager=True)
-    w = sized_broadcast(w, broadcast_max_edges)
+    w = weighted_edges(edges).select("src", "dst", "share").checkpoint(eager=True).repartition("src").persist()
     delta = vertices.select("id", F.lit(reset).alias("delta"))
     ranks = delta.select("id", F.col("delta").alias("rank"))
     pending = []

@@ -62,15 +62,12 @@ def side_of(rating_col):
 def top_terms(reviews: DataFrame, preset: Preset) -> DataFrame:
     """(product_id, side, position, word, freq): each side's ``pool`` most frequent words.
 
-    Word counts are aggregated partially per task, then hash-partitioned once by product;
-    that layout satisfies every later per-product window and join (top lists, common
-    words, survivors), so none of them shuffles again.  A product's partition holds one
-    row per distinct word and side, not one per review.
+    Word counts are aggregated per word, and each task cuts its lists to ``pool`` words before
+    they meet by product, so a product with very many reviews ships no more than others.
     """
     words = words_of(reviews.withColumn("side", side_of(F.col("rating"))), "review_text", preset,
                      "product_id", "side")
-    counts = (words.groupBy("product_id", "side", "word").agg(F.count(F.lit(1)).alias("freq"))
-              .repartition("product_id"))
+    counts = (words.groupBy("product_id", "side", "word").agg(F.count(F.lit(1)).alias("freq")))
     return (top_k_per_group(counts, ["product_id", "side"], [F.desc("freq"), F.asc("word")], preset.pool)
             .select("product_id", "side", "position", "word", "freq"))
 

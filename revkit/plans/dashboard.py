@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revkit.operators import curate, kpis, quality
 from revkit.plans import inputs
-from revkit.session import fresh_path
+from revkit.session import work_path
 from revkit.sources.tables import export_csv, read_csv_report
 
 
@@ -88,7 +90,7 @@ def dedupe_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 def verified_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Do verified purchases rate differently?  Per category, verified vs unverified ratings."""
     reviews = inputs.reviews(spark, base_dir).select("product_id", "rating", "verified")
-    listings = curate.catalogue_view(inputs.products(spark, base_dir)).select("product_id", "main_cat")
+    listings = curate.catalogue_view(inputs.catalogue(spark, base_dir)).select("product_id", "main_cat")
     return kpis.verified_rating_gap(reviews.join(listings, "product_id"))
 
 
@@ -140,6 +142,6 @@ def write_dashboard(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
 
 
 def run_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dashboard entry point writing to a fresh folder under the session's working folder."""
-    return write_dashboard(spark, base_dir, fresh_path(spark, "dashboard"))
+    """Dashboard entry point: replaces the reports of ``base_dir`` in the working folder."""
+    return write_dashboard(spark, base_dir, work_path(spark, "dashboard-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12]))
 

@@ -41,26 +41,20 @@ def run_etl(spark: SparkSession, base_dir: str, store: str | None = None) -> Dat
     return spark.createDataFrame(counts, "table string, n_rows bigint")
 
 
-def upsert_catalog_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_catalog_updates(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the change feed to the catalogue and store the result as ``products_merged``."""
     products = inputs.raw_products(spark, base_dir, ["asin", "title", "brand", "main_cat", "price", "also_buy"])
     updates = read_table(spark, base_dir, "catalog_updates")
-    return M.upsert_catalogue(products, updates)
+    merged = M.upsert_catalogue(products, updates)
+    return spark.read.schema(merged.schema).parquet(write_table(merged, store or store_path(spark, base_dir), "products_merged"))
 
 
-def store_upserted_catalogue(spark: SparkSession, base_dir: str, store: str | None = None) -> str:
-    """Write the merged catalogue as the store's new ``products_merged`` table."""
-    return write_table(upsert_catalog_updates(spark, base_dir), store or store_path(spark, base_dir), "products_merged")
-
-
-def merge_new_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+def merge_new_reviews(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Merge delivered reviews into the curated ones and store the result as ``reviews_merged``."""
     target = inputs.reviews(spark, base_dir).select("user_id", "product_id", "review_epoch", "rating",
                                                      "review_text", "helpful_votes")
-    return M.merge_reviews(target, parse_review_lines(spark, base_dir))
-
-
-def store_merged_reviews(spark: SparkSession, base_dir: str, store: str | None = None) -> str:
-    """Write the merged reviews as the store's ``reviews_merged`` table."""
-    return write_table(merge_new_reviews(spark, base_dir), store or store_path(spark, base_dir), "reviews_merged")
+    merged = M.merge_reviews(target, parse_review_lines(spark, base_dir))
+    return spark.read.schema(merged.schema).parquet(write_table(merged, store or store_path(spark, base_dir), "reviews_merged"))
 
 
 REVIEWS_BY_MONTH_SCHEMA = ("user_id string, product_id string, rating double, review_text string, "

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revkit.operators import curate
-from revkit.sources.tables import RAW_PRODUCT_COLUMNS, RAW_REVIEW_COLUMNS, read_table, spread
+from revkit.sources.tables import RAW_PRODUCT_COLUMNS, RAW_REVIEW_COLUMNS, read_table
 
 
 def raw_reviews(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Raw reviews, spread over the cluster when the scan alone would run on too few tasks."""
-    return spread(read_table(spark, base_dir, "review_records", columns or RAW_REVIEW_COLUMNS))
+    return read_table(spark, base_dir, "review_records", columns or RAW_REVIEW_COLUMNS)
 
 
 def raw_products(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -46,5 +45,14 @@ def products(spark: SparkSession, base_dir: str) -> DataFrame:
     return curate.curate_products(raw_products(spark, base_dir), raw_reviews(spark, base_dir, ["asin"]))
 
 
+def catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated catalogue, unreviewed products included: the side to join reviews with.
+
+    The inner join drops unreviewed products by itself.  Without a semi join in between,
+    adaptive execution can split the partition of a product that holds many reviews.
+    """
+    return curate.clean_products(raw_products(spark, base_dir))
+
+
 def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curate.enrich_reviews(reviews(spark, base_dir), products(spark, base_dir))
+    return curate.enrich_reviews(reviews(spark, base_dir), catalogue(spark, base_dir))

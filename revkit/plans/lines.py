@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revkit.session import fresh_path, path_exists
+from revkit.session import fresh_path, path_exists, work_path
 from revkit.sources import lines as L
-from revkit.sources.tables import read_table, spread, write_table
+from revkit.sources.tables import read_table, write_table
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "review_lines", ["line_id", "source_file", "arrived_at", "line"]))
+    return read_table(spark, base_dir, "review_lines", ["line_id", "source_file", "arrived_at", "line"])
 
 
 def classified_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,7 +21,11 @@ def classified_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def convert_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Record lines as strict JSON, redelivered copies included."""
+    """Record lines as strict JSON, redelivered copies included.
+
+    Also stores them by kind, and the rejected lines with their count; see ``write_converted``.
+    """
+    write_converted(spark, base_dir, work_path(spark, "converted-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12]))
     return L.records(classified_lines(spark, base_dir)).select("line_id", "source_file", "kind", "record")
 
 
@@ -31,11 +37,16 @@ def write_converted(spark: SparkSession, base_dir: str, out_dir: str | None = No
     Returns (output, n_rows) for kept review records, kept catalogue records and rejected
     lines, counted from what was written.
     """
-    out = (out_dir or fresh_path(spark, "converted")).rstrip("/")
-    classified = classified_lines(spark, base_dir).cache()
+    return _write_classified(classified_lines(spark, base_dir), out_dir or fresh_path(spark, "converted"))
+
+
+def _write_classified(lines: DataFrame, out_dir: str) -> DataFrame:
+    spark, out = lines.sparkSession, out_dir.rstrip("/")
+    classified = lines.cache()
     write_table(L.records(classified).select("record", "kind"), out, "records", fmt="text", partition_by=["kind"])
     write_table(L.rejected(classified), out, "quarantine")
-    counts = [(f"records/{k}", spark.read.text(f"{out}/records/kind={k}").count()) for k in ("review", "catalogue")]
+    counts = [(f"records/{k}", spark.read.text(f"{out}/records/kind={k}").count()
+               if path_exists(spark, f"{out}/records/kind={k}") else 0) for k in ("review", "catalogue")]
     counts.append(("quarantine", spark.read.parquet(f"{out}/quarantine").count()))
     classified.unpersist()
     return spark.createDataFrame(counts, "output string, n_rows bigint")
@@ -68,12 +79,4 @@ def convert_text_files(spark: SparkSession, source: str, out_dir: str) -> DataFr
         F.regexp_extract(F.input_file_name(), "([^/]+)$", 1).alias("source_file"),
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.col("value").alias("line"))
-    out = out_dir.rstrip("/")
-    classified = L.classify_lines(raw).cache()
-    write_table(L.records(classified).select("record", "kind"), out, "records", fmt="text", partition_by=["kind"])
-    write_table(L.rejected(classified), out, "quarantine")
-    counts = [(f"records/{k}", spark.read.text(f"{out}/records/kind={k}").count()
-               if path_exists(spark, f"{out}/records/kind={k}") else 0) for k in ("review", "catalogue")]
-    counts.append(("quarantine", spark.read.parquet(f"{out}/quarantine").count()))
-    classified.unpersist()
-    return spark.createDataFrame(counts, "output string, n_rows bigint")
+    return _write_classified(L.classify_lines(raw), out_dir)

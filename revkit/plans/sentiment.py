@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from revkit.operators import keyphrases as K
 from revkit.operators import sentiment as S
 from revkit.plans import inputs
-from revkit.session import fresh_path, path_exists, work_path
-from revkit.sources.tables import save_model, write_table
+from revkit.session import files_version, fresh_path, path_exists, work_path
+from revkit.sources.tables import save_model, table_path, write_table
 
 
 def model_path(spark: SparkSession, base_dir: str) -> str:
     """Where the classifier trained on ``base_dir`` is saved (under the shared working folder)."""
-    return work_path(spark, "models", "sentiment-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+    return work_path(spark, "models", "sentiment-" + files_version(spark, table_path(base_dir, "review_records")))
 
 
 def sentiment_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,7 +49,8 @@ def train_and_save(spark: SparkSession, base_dir: str) -> PipelineModel:
 
 
 def sentiment_model(spark: SparkSession, base_dir: str, refresh: bool = False) -> PipelineModel:
-    """The saved classifier for ``base_dir``, trained and saved first if absent or on refresh."""
+    """The saved classifier for ``base_dir``, trained and saved first if there is none
+    for the present reviews, or on refresh."""
     path = model_path(spark, base_dir)
     if not refresh and path_exists(spark, path + "/metadata"):
         return PipelineModel.load(path)
@@ -76,7 +75,7 @@ def sentiment_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def brand_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.brand_sentiment(sentiment_scores(spark, base_dir), inputs.products(spark, base_dir))
+    return S.brand_sentiment(sentiment_scores(spark, base_dir), inputs.catalogue(spark, base_dir))
 
 
 def product_sentiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def run_sentiment(spark: SparkSession, base_dir: str, out_dir: str | None = None
     reports = {
         "auc": S.roc_auc(scores),
         "drivers": S.drivers(S.model_weights(model, spark)),
-        "brand_sentiment": S.brand_sentiment(scores, inputs.products(spark, base_dir)),
+        "brand_sentiment": S.brand_sentiment(scores, inputs.catalogue(spark, base_dir)),
         "pros_cons": K.top_products_pros_and_cons(inputs.complete_reviews(spark, base_dir), titles, K.SENTIMENT),
     }
     rows = []

@@ -9,13 +9,12 @@ from the sinks.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revkit.plans import inputs
 from revkit.plans.sentiment import sentiment_model
-from revkit.session import local_fs_path, work_path
+from revkit.session import is_folder, work_path
 from revkit.streaming import reviews as R
 
 
@@ -23,16 +22,16 @@ def stream_dir(spark: SparkSession, base_dir: str) -> str:
     return work_path(spark, "streams-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12])
 
 
-def _source(base_dir: str) -> tuple[str, str | None]:
+def _source(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
     """The folder to watch and a file-name filter: a single-file table is watched in its folder."""
     path = f"{base_dir.rstrip('/')}/review_lines.parquet"
-    if os.path.isdir(local_fs_path(path)):
+    if is_folder(spark, path):
         return path, None
     return base_dir, "review_lines.parquet"
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    source, glob = _source(base_dir)
+    source, glob = _source(spark, base_dir)
     return R.line_stream(spark, source, glob)
 
 
@@ -44,7 +43,7 @@ def _await(*queries) -> None:
 def ingest(spark: SparkSession, base_dir: str) -> str:
     """Run (or resume) the ingest and quarantine queries; returns the output folder."""
     out = stream_dir(spark, base_dir)
-    source, glob = _source(base_dir)
+    source, glob = _source(spark, base_dir)
     _await(*R.start_ingest(spark, source, out, glob))
     return out
 

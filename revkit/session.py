@@ -11,7 +11,7 @@ folder.  Only a local-mode session without the setting gets a private temporary
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -95,19 +95,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -128,5 +115,23 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
-def local_exists(path: str) -> bool:
-    return os.path.exists(local_fs_path(path))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through Hadoop's file system so any scheme works."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A short name for the present content of a table: its files' paths, sizes and times.
+
+    What was derived from a table can be stored under this name; once the files change, the
+    name does too.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    files = []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]

@@ -34,25 +34,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame over the cluster when its scan yields too few partitions.
-
-    A small file with one row group scans as a single task, which would leave CPU-heavy
-    text work on one core.  Large inputs already split into many scan tasks and pass
-    through unchanged, so this never adds a shuffle at scale.
-
-    After the repartition the rows read are counted with ``observe`` (an audit figure
-    available from the query's observed metrics).  The observation also keeps later
-    filters on cleaned text above the repartition, so the cleaning runs on every task
-    instead of once more inside the single scan task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        name = f"rows_read_{uuid.uuid4().hex[:8]}"
-        return df.repartition(target).observe(name, F.count(F.lit(1)).alias("rows"))
-    return df
-
-
 def read_json(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
     """Read JSON lines with an explicit schema, or infer one when none is given."""
     reader = spark.read.options(**options)
