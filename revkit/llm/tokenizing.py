@@ -38,11 +38,11 @@ class PieceCache(dict):
 
     def fill(self, pieces: Iterable[str], encode_all: Callable[[list[str]], Iterable[Any]]) -> None:
         """Encode those of ``pieces`` that are missing, all in one call."""
-        missing = list(set(pieces).difference(self))
+        missing = [p for p in set(pieces) if p not in self]
         if len(self) + len(missing) > self.limit:
             self.clear()
             self.update(self.frequent)
-            missing = list(set(pieces).difference(self))
+            missing = [p for p in set(pieces) if p not in self]
         self.update(zip(missing, encode_all(missing)))
 
 
@@ -53,6 +53,10 @@ def encoder(text: str) -> Callable[[str], list[int]]:
 
 
 def batch_encoder(text: str) -> Callable[[list[str]], list[list[int]]]:
-    """The same for many short texts at once, without the work of locating the tokens."""
+    """The same for many short texts at once, without the work of locating the tokens.
+
+    Turns off the tokenizer's own threads: Spark's tasks already use all cores.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(text)
     return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
