@@ -26,6 +26,7 @@ from revkit.llm.common import materialize, share
 
 END = 0xFF  # no byte of UTF-8: ends every text and stands for what precedes it
 CHUNK = 1 << 20
+BLOCK = 1 << 10
 WORD, BYTES = 0, 1
 
 
@@ -113,6 +114,24 @@ def code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
+class Level:
+    """Byte counts of the contexts of one depth, contexts packed and ascending."""
+
+    def __init__(self, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
+        order = np.argsort(context, kind="stable")
+        self.contexts, self.row = np.unique(context[order], return_inverse=True)
+        self.byte, self.n = byte[order], n[order]
+
+    def __len__(self) -> int:
+        return len(self.contexts)
+
+    def counts(self, low: int, high: int) -> np.ndarray:
+        """Counts per byte value of the contexts from ``low`` up to but without ``high``."""
+        i, j = np.searchsorted(self.row, [low, high])
+        at = (self.row[i:j] - low) * 256 + self.byte[i:j]
+        return np.bincount(at, self.n[i:j], (high - low) * 256).reshape(-1, 256)
+
+
 @dataclass
 class ContextTree:
     """``child[node, byte]`` leads one byte further back; ``cost[node, byte]`` is log10 p."""
@@ -122,51 +141,55 @@ class ContextTree:
     cost: np.ndarray
 
     @classmethod
-    def fit(cls, levels: list[dict[int, np.ndarray]]) -> ContextTree:
-        """From byte counts per context, one dictionary per depth, contexts packed."""
+    def fit(cls, levels: list[Level]) -> ContextTree:
+        """From one level per depth.  Works on a block of contexts at a time to save memory."""
         first = np.cumsum([0] + [len(level) for level in levels])
+        blocks = [[(low, min(low + BLOCK, len(level))) for low in range(0, len(level), BLOCK)] for level in levels]
         child = np.zeros((first[-1], 256), dtype=np.int32)
-        counts = [np.stack(list(level.values())) for level in levels if level]
-        parents = []
+        parents = [np.zeros(len(levels[0]), dtype=np.int64)]
         for d, level in enumerate(levels[1:], 1):
-            above = {context: first[d - 1] + i for i, context in enumerate(levels[d - 1])}
-            at = np.array([above[context >> 8] for context in level], dtype=np.int64)
-            parents.append(at - first[d - 1])
-            child[at, [context & 255 for context in level]] = first[d] + np.arange(len(level))
-        weights, rest_estimates, below = [], [], None
-        for d in range(len(counts) - 1, -1, -1):
-            zeros, ones = decisions(counts[d])
-            own = code_length(zeros, ones)
-            if below is None:
-                weight, block, rest = np.ones_like(own), own, estimate(zeros, ones)
-            else:
-                rare = counts[d].copy()
+            parents.append(np.searchsorted(levels[d - 1].contexts, level.contexts >> 8))
+            child[first[d - 1] + parents[d], level.contexts & 255] = first[d] + np.arange(len(level))
+
+        # From the deepest contexts up: how well each codes its bytes itself, against its children.
+        weight = np.empty((first[-1], 256), dtype=np.float32)
+        rest = np.empty_like(weight)
+        below = np.empty((0, 256))
+        for d in range(len(levels) - 1, -1, -1):
+            best = np.empty((len(levels[d]), 256))
+            for low, high in blocks[d]:
+                counts = levels[d].counts(low, high)
+                own = code_length(*decisions(counts))
                 deeper = np.zeros_like(own)
-                np.subtract.at(rare, parents[d], counts[d + 1])
-                np.add.at(deeper, parents[d], below)
-                rare_zeros, rare_ones = decisions(rare)
-                deeper += code_length(rare_zeros, rare_ones)
-                block = np.logaddexp(own, deeper) - np.log(2)
-                weight, rest = np.exp(own - np.log(2) - block), estimate(rare_zeros, rare_ones)
-            weights.append(weight)
-            rest_estimates.append(rest)
-            below = block
-        weights.reverse()
-        rest_estimates.reverse()
-        cost = np.empty((first[-1], 256), dtype=np.float32)
-        mixed = left = None
-        for d, level in enumerate(counts):
-            so_far = mixed[parents[d - 1]] if d else 0.0
-            share_left = left[parents[d - 1]] if d else 1.0
-            mixed = so_far + share_left * weights[d] * estimate(*decisions(level))
-            left = share_left * (1 - weights[d])
-            one = np.clip(mixed + left * rest_estimates[d], 1e-12, 1 - 1e-12)
-            p_one, p_zero = np.log10(one), np.log10(1 - one)
-            total = np.zeros((len(level), 512))
-            for j in range(1, 256):
-                total[:, 2 * j] = total[:, j] + p_zero[:, j]
-                total[:, 2 * j + 1] = total[:, j] + p_one[:, j]
-            cost[first[d]:first[d + 1]] = total[:, 256:]
+                if d + 1 < len(levels):
+                    i, j = np.searchsorted(parents[d + 1], [low, high])
+                    np.subtract.at(counts, parents[d + 1][i:j] - low, levels[d + 1].counts(i, j))
+                    np.add.at(deeper, parents[d + 1][i:j] - low, below[i:j])
+                zeros, ones = decisions(counts)  # what remains: contexts without a node of their own
+                deeper += code_length(zeros, ones)
+                best[low:high] = np.logaddexp(own, deeper) - np.log(2)
+                at = slice(first[d] + low, first[d] + high)
+                weight[at], rest[at] = np.exp(own - np.log(2) - best[low:high]), estimate(zeros, ones)
+            below = best
+
+        # From the root down: mix the estimates of all depths.
+        cost = np.empty_like(weight)
+        mixed_above, left_above = np.zeros((1, 256)), np.ones((1, 256))
+        for d, level in enumerate(levels):
+            mixed, left = np.empty((len(level), 256)), np.empty((len(level), 256))
+            for low, high in blocks[d]:
+                at, up = slice(first[d] + low, first[d] + high), parents[d][low:high]
+                here = left_above[up] * weight[at]
+                mixed[low:high] = mixed_above[up] + here * estimate(*decisions(level.counts(low, high)))
+                left[low:high] = left_above[up] - here
+                one = np.clip(mixed[low:high] + left[low:high] * rest[at], 1e-12, 1 - 1e-12)
+                p_one, p_zero = np.log10(one), np.log10(1 - one)
+                total = np.zeros((high - low, 512))
+                for j in range(1, 256):
+                    total[:, 2 * j] = total[:, j] + p_zero[:, j]
+                    total[:, 2 * j + 1] = total[:, j] + p_one[:, j]
+                cost[at] = total[:, 256:]
+            mixed_above, left_above = mixed, left
         return cls(len(levels) - 1, child, cost)
 
     def log10_probability(self, data: np.ndarray) -> float:
@@ -188,22 +211,21 @@ class ContextTree:
 def fit_tree(counts: DataFrame, depth: int, nodes: int) -> ContextTree:
     """Collect the contexts that hold their share of all bytes, and weigh them."""
     total = counts.agg(F.sum("n")).first()[0] or 0
-    levels: list[dict[int, np.ndarray]] = [{} for _ in range(depth + 1)]
+    levels: list[Level] = []
     level = counts.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")
     for d in range(depth, -1, -1):
         common = level.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") * nodes >= total)
         # At most ``nodes`` contexts can hold that share, each with up to 256 rows.
-        rows = level.join(common.select("context"), "context").toPandas().sort_values("context")
-        for context, part in rows.groupby("context"):
-            levels[d][int(context)] = np.bincount(part["byte"], part["n"], 256)
+        rows = level.join(common.select("context"), "context").toPandas()
+        levels.insert(0, Level(*(rows[c].to_numpy(np.int64) for c in ("context", "byte", "n"))))
         if d:
             level = materialize(level.groupBy(F.shiftright("context", 8).alias("context"), "byte").agg(F.sum("n").alias("n")), "contexts")
-    if not levels[0]:
-        levels = [{0: np.zeros(256)}] + [{} for _ in range(depth)]
+    if not len(levels[0]):
+        levels[0] = Level(*np.zeros((3, 1), dtype=np.int64))
     return ContextTree.fit(levels)
 
 
-def score(docs: DataFrame, training: Column, depth: int = 6, nodes: int = 1 << 15, frequent: int = 1 << 18,
+def score(docs: DataFrame, training: Column, depth: int = 6, nodes: int = 1 << 15, frequent: int = 1 << 20,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with models learned from the rows where ``training`` holds.
 
@@ -214,15 +236,15 @@ def score(docs: DataFrame, training: Column, depth: int = 6, nodes: int = 1 << 1
     Null texts are empty.  Without training rows the byte model is uniform over decisions and
     every word is unknown.
 
-    The most ``frequent`` words' counts are broadcast; only the other words of a text meet
-    their counts in a shuffle, as 64-bit hashes.
+    Counts of words that make up at least one part in ``frequent`` of all tokens are broadcast;
+    only the other words of a text meet their counts in a shuffle, as 64-bit hashes.
     """
     text = F.col(text_col).alias("text")
     counts = materialize(count_corpus(docs.filter(training).select(text), depth), "corpus-counts")
     words = counts.filter(F.col("kind") == WORD).select("key", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = fit_tree(counts.filter(F.col("kind") == BYTES).select("key", "n"), depth, nodes)
-    top = words.orderBy(F.desc("n"), "key").limit(frequent).toPandas()
+    top = words.filter(F.col("n") * frequent >= n_all).toPandas()  # ``frequent`` words at most
     model = share(docs, (tree, top["key"].to_numpy(), top["n"].to_numpy()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

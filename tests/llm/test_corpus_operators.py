@@ -186,12 +186,8 @@ def test_byte_model(spark, docs, empty):
 
 def test_context_tree_is_a_distribution():
     data = byte_model.padded([b"abracadabra"] * 20, 2)
-    levels = []
-    for d in range(3):
-        level: dict[int, np.ndarray] = {}
-        for gram in byte_model.context_grams(data, 2):
-            level.setdefault(int(gram) >> 8 * (3 - d), np.zeros(256))[int(gram) & 255] += 1
-        levels.append(level)
+    grams = byte_model.context_grams(data, 2)
+    levels = [byte_model.Level(grams >> 8 * (3 - d), grams & 255, np.ones(len(grams))) for d in range(3)]
     tree = byte_model.ContextTree.fit(levels)
     assert np.allclose((10.0 ** tree.cost.astype(float)).sum(axis=1), 1, atol=1e-4)
 
