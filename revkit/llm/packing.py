@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revkit.llm.common import materialize
-from revkit.llm.tokenizing import PieceCache, batch_encoder, tokenizer_text
+from revkit.llm.tokenizing import PieceCache, WordEncoder, tokenizer_text
 from revkit.operators.relational import with_global_position
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -117,18 +117,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = batch_encoder(shared.value)
-
-        def encode_all(words: list[str]) -> Iterator[bytes]:
-            return (np.array(ids, dtype="<u4").tobytes() for ids in encode(words))
-
         # White space separates tokens and is dropped, so words can be encoded one by one.
-        words = PieceCache(lambda word: next(encode_all([word])))
+        words = PieceCache(WordEncoder(shared.value))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 pieces = (text.as_py() or "").replace("\n", " ").split(" ")
-                words.fill(pieces, encode_all)
                 ids = b"".join(map(words.__getitem__, pieces)) + end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
@@ -143,7 +137,7 @@ def pack(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", tokenizer_d
          capacity: int = 4096, unit: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lay all documents into sequences of at most ``capacity`` tokens.
 
-    The tokenizer must drop white space.  Returns one row per piece of a document: ``doc_id``,
+    The tokenizer must drop white space and split words by a pattern.  Returns one row per piece of a document: ``doc_id``,
     ``start`` and ``length`` (which of the document's ids), ``ids_crc32`` (of the ids as
     little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its
     place there).  A null text is an empty one and consists of its end id.  Rows that share an

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable, Iterable, Mapping
+from array import array
+from collections.abc import Callable, Mapping
 from typing import Any
 
+import regex
 from tokenizers import Tokenizer
 
 
@@ -36,15 +39,6 @@ class PieceCache(dict):
         value = self[piece] = self.encode(piece)
         return value
 
-    def fill(self, pieces: Iterable[str], encode_all: Callable[[list[str]], Iterable[Any]]) -> None:
-        """Encode those of ``pieces`` that are missing, all in one call."""
-        missing = [p for p in set(pieces) if p not in self]
-        if len(self) + len(missing) > self.limit:
-            self.clear()
-            self.update(self.frequent)
-            missing = [p for p in set(pieces) if p not in self]
-        self.update(zip(missing, encode_all(missing)))
-
 
 def encoder(text: str) -> Callable[[str], list[int]]:
     """A function from a text to its token ids, without added begin and end tokens."""
@@ -52,11 +46,27 @@ def encoder(text: str) -> Callable[[str], list[int]]:
     return lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
 
 
-def batch_encoder(text: str) -> Callable[[list[str]], list[list[int]]]:
-    """The same for many short texts at once, without the work of locating the tokens.
+class WordEncoder:
+    """Token ids of single words, as little-endian unsigned 32-bit numbers.
 
-    Turns off the tokenizer's own threads: Spark's tasks already use all cores.
+    For tokenizers that split normalised text by a pattern before they merge.  Words are split
+    by the same pattern first: their parts (letters, a digit, punctuation) repeat far more often
+    than whole words do, and only new parts are encoded.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(text)
-    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def __init__(self, text: str):
+        described, tokenizer = json.loads(text), Tokenizer.from_str(text)
+        self.special = [t["content"] for t in described["added_tokens"]]
+        self.split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.normalize, self.bytes_of = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge, self.encode = tokenizer.model.tokenize, encoder(text)
+        self.parts = PieceCache(self._part)
+
+    def _part(self, part: str) -> bytes:
+        return array("I", [t.id for shown, _ in self.bytes_of(part) for t in self.merge(shown)]).tobytes()
+
+    def __call__(self, word: str) -> bytes:
+        # Control characters, rare scripts and spelled-out special tokens are left to the tokenizer.
+        if not word.isprintable() or max(word, default="") >= "\u0530" or any(s in word for s in self.special):
+            return array("I", self.encode(word)).tobytes()
+        return b"".join([self.parts[p] for p in self.split(word.lower() if word.isascii() else self.normalize(word))])

@@ -12,7 +12,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from revkit.llm import (byte_model, exact_dedup, language_id, license_scan, mixing, packing, page_text, simhash, token_counts,
-                        vector_search)
+                        tokenizing, vector_search)
 
 LONG = "lorem ipsum dolor sit amet " * 4000
 # Made up for the tests: nulls, blanks, repeats, letter case, special tokens and very long texts.
@@ -184,6 +184,15 @@ def test_byte_model(spark, docs, empty):
     assert byte_model.score(empty, empty["doc_id"] >= 0).count() == 0
 
 
+def test_word_ids_match_the_tokenizer():
+    text = tokenizing.tokenizer_text("word_bpe_49k.json")
+    whole, by_word = tokenizing.encoder(text), tokenizing.WordEncoder(text)
+    # Made up: contractions, digits, accents composed and apart, control characters, special tokens.
+    for word in ["", "Don't", "''s", "we'll,we'd", "a1b22", "É", "E\u0301te\u0301!", "ß\u00a0x", "a\tb\x1cc", "東京2", "🙂", "İI",
+                 "x<|endoftext|>y", "²½", "ǅ", "_a-b_", "Ωμέγα", "\u0301", "A" * 5000]:
+        assert by_word(word) == np.array(whole(word), dtype="<u4").tobytes(), word
+
+
 def test_context_tree_is_a_distribution():
     data = byte_model.padded([b"abracadabra"] * 20, 2)
     grams = byte_model.context_grams(data, 2)
