@@ -52,18 +52,17 @@ def _write_classified(lines: DataFrame, out_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
-def review_records_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = L.records(classified_lines(spark, base_dir))
-    return recs.filter(F.col("source_file").startswith("reviews_"))
+def records_of_files(spark: SparkSession, base_dir: str, prefix: str) -> DataFrame:
+    """Records of the delivery files whose name starts with ``prefix``; other lines are not parsed."""
+    return L.records(L.classify_lines(raw_lines(spark, base_dir).filter(F.col("source_file").startswith(prefix))))
 
 
 def parse_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.parse_reviews(review_records_from_lines(spark, base_dir))
+    return L.parse_reviews(records_of_files(spark, base_dir, "reviews_"))
 
 
 def parse_catalog_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = L.records(classified_lines(spark, base_dir))
-    return L.parse_catalogue(recs.filter(F.col("source_file").startswith("meta_")))
+    return L.parse_catalogue(records_of_files(spark, base_dir, "meta_"))
 
 
 def convert_text_files(spark: SparkSession, source: str, out_dir: str) -> DataFrame:

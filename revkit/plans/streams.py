@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from revkit.plans import inputs
 from revkit.plans.sentiment import sentiment_model
 from revkit.session import is_folder, work_path
+from revkit.sources.tables import write_table
 from revkit.streaming import reviews as R
 
 
 def stream_dir(spark: SparkSession, base_dir: str) -> str:
-    return work_path(spark, "streams-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+    return work_path(spark, "review-streams-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12])
 
 
 def _source(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
@@ -41,7 +42,7 @@ def _await(*queries) -> None:
 
 
 def ingest(spark: SparkSession, base_dir: str) -> str:
-    """Run (or resume) the ingest and quarantine queries; returns the output folder."""
+    """Run (or resume) the ingest queries; returns the output folder."""
     out = stream_dir(spark, base_dir)
     source, glob = _source(spark, base_dir)
     _await(*R.start_ingest(spark, source, out, glob))
@@ -50,7 +51,7 @@ def ingest(spark: SparkSession, base_dir: str) -> str:
 
 def stream_ingest_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     out = ingest(spark, base_dir)
-    return spark.read.parquet(f"{out}/reviews").select(
+    return R.ingested(spark, out).select(
         "line_id", "arrived_at", "reviewerID", "asin", "overall", "unixReviewTime", "reviewText")
 
 
@@ -78,7 +79,9 @@ def stream_daily_product_ratings(spark: SparkSession, base_dir: str) -> DataFram
 
 def stream_brand_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = ingest(spark, base_dir)
-    products = inputs.products(spark, base_dir)
+    # Stored once, so that micro-batches do not curate the catalogue again.
+    brands = write_table(inputs.products(spark, base_dir).select("product_id", "brand"), out, "brands")
+    products = spark.read.schema("product_id string, brand string").parquet(brands)
     _await(R.start_changelog(R.brand_review_counts(R.ingested_stream(spark, out), products), out, "brand_counts"))
     return R.read_changelog(spark, out, "brand_counts", ["brand"], "brand string, n_reviews bigint, avg_rating double")
 
@@ -88,4 +91,5 @@ def stream_score_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     model = sentiment_model(spark, base_dir)
     out = ingest(spark, base_dir)
     _await(R.start_scoring(R.ingested_stream(spark, out), model, out))
-    return spark.read.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    return R.with_first_arrivals(spark, scores, out).select("line_id", "asin", "overall", "probability", "prediction")

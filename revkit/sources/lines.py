@@ -2,9 +2,9 @@
 
 A delivered line is a record when, trimmed, it is one object literal in JSON or in
 Python-literal syntax (single or double quotes, ``true``/``True``, ``false``/``False``,
-``null``/``None``, ``nan``/``NaN``).  Spark's JSON reader cannot read the Python-literal
-forms, so recognising and rewriting a line is a small per-line helper run as an
-Arrow-batched pandas UDF.  It never evaluates code: Python literals go through the
+``null``/``None``, ``nan``/``NaN``).  Lines that are strict JSON objects are kept as they are.
+Spark's JSON reader cannot read the other forms, so only those lines go through a small
+per-line helper, run as an Arrow-batched pandas UDF.  It never evaluates code: Python literals go through the
 tokenizer and ``ast.literal_eval``.  Typing the fields afterwards is Spark-native, through
 the VARIANT type, whose field access is exact and case-sensitive.
 """
@@ -80,19 +80,38 @@ def to_strict_json(line: str | None) -> tuple[str | None, str | None]:
 RESULT = T.StructType([T.StructField("record", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-@F.pandas_udf(RESULT)
-def normalise_lines(lines: pd.Series) -> pd.DataFrame:
+def _normalise(lines: pd.Series) -> pd.DataFrame:
     pairs = [to_strict_json(x) for x in lines]
     return pd.DataFrame({"record": [p[0] for p in pairs], "reason": [p[1] for p in pairs]})
 
 
+#: Marked nondeterministic so that a later filter on its result does not run it a second time.
+normalise_lines = F.pandas_udf(_normalise, RESULT).asNondeterministic()
+
+_END = "end of line"
+
+
+def is_strict_object(text: Column) -> Column:
+    """Whether a trimmed line is exactly one strict JSON object.
+
+    Spark's parser ignores what follows the first value.  The line is therefore read as the
+    first element of an array whose second element must come right after it.
+    """
+    row = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    whole = F.try_variant_get(row, "$[1]", "string") == _END
+    return F.coalesce(text.startswith("{") & ~text.rlike("[\\r\\n]") & whole, F.lit(False))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``kind``, its strict JSON ``record`` (null if rejected) and ``reason``."""
-    parsed = lines.withColumn("_n", normalise_lines(F.col("line")))
+    text = F.btrim(F.col("line"), F.lit(" \t\n\r\f\v"))
+    parsed = (lines.withColumn("_strict", is_strict_object(text))
+              .withColumn("_n", normalise_lines(F.when(~F.col("_strict"), F.col("line")))))
     return parsed.select(
         "line_id", "source_file", "arrived_at", "line",
         F.when(F.col("source_file").startswith("reviews_"), "review").otherwise("catalogue").alias("kind"),
-        F.col("_n.record").alias("record"), F.col("_n.reason").alias("reason"))
+        F.when(F.col("_strict"), text).otherwise(F.col("_n.record")).alias("record"),
+        F.when(~F.col("_strict"), F.col("_n.reason")).alias("reason"))
 
 
 def records(classified: DataFrame) -> DataFrame:
@@ -119,6 +138,12 @@ def text_field(v: Column, key: str) -> Column:
     return F.when((t == "STRING") | t.rlike(_NUMERIC), F.try_variant_get(f, "$", "string"))
 
 
+def string_field(v: Column, key: str) -> Column:
+    """A string field; any other type gives null."""
+    f, t = _field(v, key)
+    return F.when(t == "STRING", F.try_variant_get(f, "$", "string"))
+
+
 def double_field(v: Column, key: str) -> Column:
     """A double field; numeric text converts; any other type gives null."""
     f, t = _field(v, key)
@@ -171,8 +196,7 @@ def parse_catalogue(recs: DataFrame) -> DataFrame:
     v = F.try_parse_json("record")
     return recs.select(
         "line_id",
-        text_field(v, "asin").alias("asin"), text_field(v, "title").alias("title"),
-        text_field(v, "brand").alias("brand"), text_field(v, "main_cat").alias("main_cat"),
-        text_field(v, "price").alias("price"), rank_field(v).alias("rank"),
+        *[string_field(v, c).alias(c) for c in ("asin", "title", "brand", "main_cat", "price")],
+        rank_field(v).alias("rank"),
         string_array_field(v, "also_buy").alias("also_buy"),
         string_array_field(v, "description").alias("description"))

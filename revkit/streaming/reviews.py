@@ -5,12 +5,13 @@ Layout under one output folder:
 * ``reviews/``     -- typed review rows, one per distinct line text (exactly-once file sink)
 * ``quarantine/``  -- lines that are not records, with the reason (exactly-once file sink)
 * ``scores/``      -- sentiment scores of ingested reviews (exactly-once file sink)
+* ``arrivals/``    -- per distinct line text, when and under which id it first arrived
 * ``<name>/changes/batch=<id>/`` -- running aggregates, rows changed by each micro-batch
 * ``_checkpoints/<name>/`` -- progress and state of every query
 
-Ingest keeps the first arrival of each line text with keyed state: within a micro-batch the
-copy with the earliest ``arrived_at`` (then smallest ``line_id``) wins, and a text already
-emitted in an earlier batch is not emitted again.  Running aggregates run in update mode;
+Ingest writes each line text once, however often it is delivered.  Copies differ only in their
+id and arrival time, so the earliest of these is kept beside the rows as a running minimum and
+joined to them on reading (``ingested``); an earlier copy may thus be delivered later.  Running aggregates run in update mode;
 each micro-batch writes the rows it changed into its own folder, replacing that folder if
 the batch is replayed after a failure, so the changelog is exactly-once; reading keeps the
 latest row per key.  No watermark is set, so late lines are never dropped; the state grows
@@ -20,27 +21,19 @@ as a stream, which Spark does through the sink's own commit log.
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revkit.functions import text as TX
 from revkit.operators import sentiment as S
 from revkit.session import path_exists, rename_path
 from revkit.sources import lines as L
 
-# Functions of this module run inside Python workers; ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()), T.StructField("line", T.StringType()),
@@ -54,7 +47,6 @@ INGESTED_SCHEMA = T.StructType([
     T.StructField("overall", T.DoubleType()), T.StructField("vote", T.StringType()),
     T.StructField("verified", T.BooleanType()), T.StructField("unixReviewTime", T.LongType()),
 ])
-FIRST_STATE = T.StructType([T.StructField("first_line_id", T.LongType())])
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -70,25 +62,18 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
 
 def parsed_review_lines(lines: DataFrame) -> DataFrame:
     """Typed review rows of every review record line (redeliveries included), with a line hash."""
-    classified = L.classify_lines(lines)
-    recs = (classified.filter(F.col("record").isNotNull() & F.col("source_file").startswith("reviews_"))
+    classified = L.classify_lines(lines.filter(F.col("source_file").startswith("reviews_")))
+    recs = (classified.filter(F.col("record").isNotNull())
             .withColumn("line_hash", F.sha2(F.col("line"), 256)))
     return L.parse_reviews(recs, carry=("line_hash", "line_id", "arrived_at"))
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists:
-        return
-    pdf = pd.concat(frames).sort_values(["arrived_at", "line_id"], kind="stable")
-    state.update((int(pdf["line_id"].iloc[0]),))
-    yield pdf.head(1)
-
-
-def first_arrivals(parsed: DataFrame) -> DataFrame:
-    """One row per distinct line text: its first arrival."""
-    return parsed.groupBy("line_hash").applyInPandasWithState(
-        _first_arrival, INGESTED_SCHEMA, FIRST_STATE, "append", GroupStateTimeout.NoTimeout)
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """Per distinct text of a review line: its earliest arrival, then smallest id."""
+    earliest = F.min(F.struct(F.col("arrived_at").isNull().alias("undated"), "arrived_at", "line_id")).alias("first")
+    return (lines.filter(F.col("source_file").startswith("reviews_"))
+            .groupBy(F.sha2(F.col("line"), 256).alias("line_hash")).agg(earliest)
+            .select("line_hash", "first.arrived_at", "first.line_id"))
 
 
 def _checkpoint(out_dir: str, name: str) -> str:
@@ -101,16 +86,28 @@ def _trigger(writer, available_now: bool):
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest and quarantine queries; returns both StreamingQuery handles."""
+    """Start the ingest, quarantine and first-arrival queries; returns their StreamingQuery handles."""
     out = out_dir.rstrip("/")
     lines = line_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    reviews = first_arrivals(parsed_review_lines(lines))
+    reviews = parsed_review_lines(lines).dropDuplicates(["line_hash"])
     rejected = L.rejected(L.classify_lines(lines))
     q1 = _trigger(reviews.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", _checkpoint(out, "reviews")), available_now).start(f"{out}/reviews")
     q2 = _trigger(rejected.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", _checkpoint(out, "quarantine")), available_now).start(f"{out}/quarantine")
-    return q1, q2
+    return q1, q2, start_changelog(first_arrivals(lines), out, "arrivals", available_now)
+
+
+def with_first_arrivals(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    """Give rows of ingested lines the id and time under which their text first arrived."""
+    first = read_changelog(spark, out_dir, "arrivals", ["line_hash"], "line_hash string, arrived_at timestamp, line_id bigint")
+    return rows.drop("arrived_at", "line_id").join(first, "line_hash")
+
+
+def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ingested reviews, one row per distinct line text, as of its first arrival."""
+    rows = spark.read.schema(INGESTED_SCHEMA).parquet(f"{out_dir.rstrip('/')}/reviews")
+    return with_first_arrivals(spark, rows, out_dir)
 
 
 def ingested_stream(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -198,7 +195,7 @@ def scored_reviews(ingested: DataFrame, model: PipelineModel) -> DataFrame:
     with_tokens = S.tokens_of(texts.withColumn("text_cleaned", TX.letters_only(F.col("review_text"), "space")))
     scored = model.transform(with_tokens)
     p = vector_to_array(F.col("probability")).getItem(1)
-    return scored.select("line_id", "asin", "overall", p.alias("probability"),
+    return scored.select("line_hash", "asin", "overall", p.alias("probability"),
                          F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 

@@ -41,6 +41,30 @@ def test_to_strict_json(line, expected):
         assert list(json.loads(record)) == list(expected)
 
 
+def test_classified_lines(spark):
+    """Strict objects keep their text; what follows an object, or breaks the line, is not ignored."""
+    more = [('{"a": 1} {"b": 2}', None), ('{"a": 1}, {"b": 2}', None), ('{"a": 1}x', None), ('{"a": 1, "a": 2}', {"a": 2}),
+            ('{"a":\n1}', {"a": 1}), (None, None)]
+    sample = SAMPLE_LINES + more
+    df = spark.createDataFrame([(i, "reviews_x", None, line) for i, (line, _) in enumerate(sample)],
+                               "line_id bigint, source_file string, arrived_at timestamp, line string")
+    for r in L.classify_lines(df).collect():
+        expected = sample[r["line_id"]][1]
+        assert (r["record"] is None) == (expected is None) == (r["reason"] is not None)
+        assert expected is None or (json.loads(r["record"]) == expected and "\n" not in r["record"])
+
+
+def test_lines_are_parsed_in_python_once(spark, sf001):
+    plan = lines.parse_review_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_catalogue_text_of_another_type_is_null(spark):
+    df = spark.createDataFrame([(1, '{"asin": "B0X", "title": 12, "price": 9.5, "brand": true}')], "line_id bigint, record string")
+    row = L.parse_catalogue(df).first()
+    assert (row["asin"], row["title"], row["price"], row["brand"]) == ("B0X", None, None, None)
+
+
 def test_typed_review_fields(spark):
     # made-up records with drifting types
     recs = [

@@ -72,20 +72,22 @@ def chunked_source(spark, sf001, tmp_path):
     return str(src), deliver
 
 
-def test_resume_after_stop_gives_batch_result(spark, sf001, tmp_path, chunked_source):
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 1, 2)])
+def test_resume_after_stop_gives_batch_result(spark, sf001, tmp_path, chunked_source, order):
+    """Also when copies that arrived earlier are delivered in a later run."""
     src, deliver = chunked_source
     out = str(tmp_path / "out")
-    deliver(1)
-    for q in R.start_ingest(spark, src, out):
-        q.awaitTermination()
-    first_run = spark.read.parquet(f"{out}/reviews").count()
-    deliver(2)
-    deliver(3)
-    for q in R.start_ingest(spark, src, out):
-        q.awaitTermination()
-    got = spark.read.parquet(f"{out}/reviews")
+
+    def run():
+        for q in R.start_ingest(spark, src, out):
+            q.awaitTermination()
+        return R.ingested(spark, out)
+
+    deliver(order[0])
+    first_run = run().count()
+    deliver(order[1])
+    deliver(order[2])
+    got = run()
     assert got.count() > first_run
     assert {r["line_id"] for r in got.collect()} == _batch_first_arrivals(spark, sf001)
-    for q in R.start_ingest(spark, src, out):
-        q.awaitTermination()
-    assert spark.read.parquet(f"{out}/reviews").count() == got.count()
+    assert run().count() == got.count()
