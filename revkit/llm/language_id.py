@@ -110,7 +110,8 @@ def train(labelled: DataFrame, docs_per_language: int = 2000, id_col: str = "doc
                            (F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) / F.lit(float(1 << 20))).alias("draw"))
     rows = rows.filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = rows.groupBy("lang").count().withColumn("share", F.lit(float(docs_per_language)) / F.col("count")).drop("count")
-    sample = materialize(rows.join(sizes, "lang").filter("draw < share").select("lang", "text"), "language-sample")
+    # One row per language, as many as there are models: the texts stay where they are.
+    sample = materialize(rows.join(F.broadcast(sizes), "lang").filter("draw < share").select("lang", "text"), "language-sample")
 
     def count_letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
