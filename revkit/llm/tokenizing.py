@@ -46,6 +46,11 @@ def encoder(text: str) -> Callable[[str], list[int]]:
     return lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
 
 
+#: Byte-level vocabularies write a byte as the Latin-1 character of its number; the bytes that are
+#: no printable character there are written as the characters from U+0100 on, in order.
+BYTE_CHARS = {b: 0x100 + n for n, b in enumerate(b for b in range(256) if b <= 0x20 or 0x7F <= b <= 0xA0 or b == 0xAD)}
+
+
 class WordEncoder:
     """Token ids of single words, as little-endian unsigned 32-bit numbers.
 
@@ -56,17 +61,21 @@ class WordEncoder:
 
     def __init__(self, text: str):
         described, tokenizer = json.loads(text), Tokenizer.from_str(text)
-        self.special = [t["content"] for t in described["added_tokens"]]
+        special = [regex.escape(t["content"]) for t in described["added_tokens"]]
+        self.odd = regex.compile("|".join([*special, "[^\x00-\u052F]"])).search
         self.split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.normalize, self.bytes_of = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.normalize = tokenizer.normalizer.normalize_str
         self.merge, self.encode = tokenizer.model.tokenize, encoder(text)
         self.parts = PieceCache(self._part)
 
     def _part(self, part: str) -> bytes:
-        return array("I", [t.id for shown, _ in self.bytes_of(part) for t in self.merge(shown)]).tobytes()
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARS)
+        return array("I", [t.id for t in self.merge(shown)]).tobytes()
 
     def __call__(self, word: str) -> bytes:
+        if word.isalpha() and max(word) < "\u0130":  # one part, and lower case is all that normalising does
+            return self.parts[word.lower()]
         # Control characters, rare scripts and spelled-out special tokens are left to the tokenizer.
-        if not word.isprintable() or max(word, default="") >= "\u0530" or any(s in word for s in self.special):
+        if not word.isprintable() or self.odd(word):
             return array("I", self.encode(word)).tobytes()
         return b"".join([self.parts[p] for p in self.split(word.lower() if word.isascii() else self.normalize(word))])
