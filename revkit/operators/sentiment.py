@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, IDF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revkit.functions import keys
@@ -56,35 +56,20 @@ def tokens(training: DataFrame) -> DataFrame:
     return tokens_of(training).select("user_id", "product_id", "review_epoch", "rating", "label", "split", "tokens")
 
 
-def _distinct_rows(token_rows: DataFrame) -> DataFrame:
-    """Identical rows collapsed to one with their multiplicity ``copies``.
-
-    Rows are identified by their key plus a hash of their tokens; equal rows have equal
-    tokens, so counting each distinct row once and weighting by ``copies`` gives the same
-    totals as counting every row, with one tokenisation pass and no row ids.
-    """
-    keyed = token_rows.select(row_key(token_rows).alias("row_key"),
-                              F.xxhash64(F.concat_ws(" ", "tokens")).alias("h"), "split", "tokens")
-    return keyed.groupBy("row_key", "h", "split").agg(F.count(F.lit(1)).alias("copies"),
-                                                      F.min("tokens").alias("tokens"))
-
-
-def _term_counts(distinct_rows: DataFrame) -> DataFrame:
-    """(row_key, h, split, copies, term, n): occurrences of each term in each distinct row."""
-    return (distinct_rows.select("row_key", "h", "split", "copies", F.explode("tokens").alias("term"))
-            .groupBy("row_key", "h", "split", "copies", "term").agg(F.count(F.lit(1)).alias("n")))
-
-
 def vocabulary(token_rows: DataFrame, size: int = 10000, min_df: int = 10) -> DataFrame:
     """(index, term, term_freq, doc_freq): most frequent terms in at least ``min_df`` training rows.
 
-    Both frequencies come from one pass: occurrences per (distinct row, term), then per term
-    the sum weighted by the row's copies (term_freq) and the number of rows (doc_freq).  The
-    cut to ``size`` terms is a bounded top-k.
+    Every row gives one entry per token and one per distinct token; both frequencies are sums
+    over them, so only partial sums per term are shuffled.  The cut to ``size`` terms is a
+    bounded top-k.
     """
-    counts = _term_counts(_distinct_rows(token_rows.filter(F.col("split") == "train")))
-    cand = (counts.groupBy("term").agg(F.sum(F.col("n") * F.col("copies")).alias("term_freq"),
-                                       F.sum("copies").alias("doc_freq"))
+    def entries(terms: Column, occurrences: int, rows: int) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(occurrences).alias("occurrences"),
+                                                     F.lit(rows).alias("rows")))
+
+    both = F.concat(entries(F.col("tokens"), 1, 0), entries(F.array_distinct("tokens"), 0, 1))
+    cand = (token_rows.filter(F.col("split") == "train").select(F.inline(both))
+            .groupBy("term").agg(F.sum("occurrences").alias("term_freq"), F.sum("rows").alias("doc_freq"))
             .filter(F.col("doc_freq") >= min_df))
     ranked = top_k(cand, [F.desc("term_freq"), F.asc("term")], size, position="index")
     return ranked.select((F.col("index") - 1).cast("int").alias("index"), "term", "term_freq", "doc_freq")
@@ -93,18 +78,23 @@ def vocabulary(token_rows: DataFrame, size: int = 10000, min_df: int = 10) -> Da
 def tf_idf(token_rows: DataFrame, vocab: DataFrame, n_train: int | None = None) -> DataFrame:
     """(row_key, term, count, tfidf) for every row and vocabulary term it contains.
 
-    idf = ln((N + 1) / (doc_freq + 1)) with N the number of training rows.  Identical rows
-    are counted once and their output repeated as often as they occur.  The vocabulary is
-    bounded by its size parameter and is broadcast.
+    idf = ln((N + 1) / (doc_freq + 1)) with N the number of training rows.  Terms are counted
+    within each row, so no text is shuffled.  The vocabulary is bounded by its size parameter;
+    it is read once and broadcast.
     """
     if n_train is None:
         n_train = token_rows.filter(F.col("split") == "train").count()
-    idf = vocab.select("term", F.log((F.lit(n_train + 1.0)) / (F.col("doc_freq") + 1.0)).alias("idf"))
-    counts = _term_counts(_distinct_rows(token_rows)).join(F.broadcast(idf), "term")
-    return (counts.select("row_key", "term", F.col("n").cast("int").alias("count"),
-                          (F.col("n") * F.col("idf")).alias("tfidf"),
-                          F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-            .drop("_copy"))
+    known = vocab.select("index", "term", "doc_freq").orderBy("index").collect()
+    idf = (token_rows.sparkSession.createDataFrame(known, "index int, term string, doc_freq bigint")
+           .select("index", "term", F.log((F.lit(n_train + 1.0)) / (F.col("doc_freq") + 1.0)).alias("idf")))
+    # Without any known term, one that no row holds keeps the counter valid.
+    counter = CountVectorizerModel.from_vocabulary([r["term"] for r in known] or [""], inputCol="tokens", outputCol="counts")
+    found = F.unwrap_udt("counts")
+    counts = (counter.transform(token_rows)
+              .select(row_key(token_rows).alias("row_key"), F.inline(F.arrays_zip(found["indices"], found["values"])))
+              .toDF("row_key", "index", "n"))
+    return (counts.join(F.broadcast(idf), "index")
+            .select("row_key", "term", F.col("n").cast("int").alias("count"), (F.col("n") * F.col("idf")).alias("tfidf")))
 
 
 def train_model(token_rows: DataFrame, vocab: DataFrame, max_iter: int = 10, reg: float = 0.01) -> PipelineModel:

@@ -71,3 +71,13 @@ def test_recommendations_are_true_top5(spark, sf001, factors):
         for g, w in zip(got, scores):
             assert g == pytest.approx(w, rel=1e-4, abs=1e-4)
         assert all(1.0 <= r["rating"] <= 5.0 for r in rows)
+
+
+def test_chosen_users_get_their_usual_recommendations(spark, sf001, factors):
+    everyone = recommend.recommend_for_users(spark, sf001)
+    some = sorted(k[1] for k in factors if k[0] == "user")[:3]
+    # The last id is made up and belongs to nobody.
+    chosen = spark.createDataFrame([(u,) for u in [*some, some[0], "nobody"]], "user_id string")
+    got = recommend.recommend_for_chosen_users(spark, sf001, chosen).select("user_id", "position", "product_id")
+    want = everyone.filter(everyone["user_id"].isin(some)).select("user_id", "position", "product_id")
+    assert sorted(got.collect()) == sorted(want.collect())
