@@ -12,7 +12,7 @@ from revkit.operators import merge as M
 from revkit.plans import inputs
 from revkit.plans.lines import parse_review_lines
 from revkit.session import work_path
-from revkit.sources.tables import read_table, write_table
+from revkit.sources.tables import RAW_PRODUCT_TYPES, RAW_REVIEW_TYPES, read_json, read_table, write_table
 
 
 def store_path(spark: SparkSession, base_dir: str) -> str:
@@ -20,27 +20,42 @@ def store_path(spark: SparkSession, base_dir: str) -> str:
     return work_path(spark, "store-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12])
 
 
-def run_etl(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    """Curate the raw tables and store ``reviews``, ``products`` and ``users``.
+def store_curated(raw_reviews: DataFrame, raw_products: DataFrame, store: str) -> DataFrame:
+    """Curate raw reviews and listings and store ``reviews``, ``products`` and ``users``.
 
-    Each table is replaced atomically (see ``write_table``), so reruns are idempotent and
-    a stopped run leaves the previous tables.  Returns (table, n_rows) read back from the
-    stored tables.
+    Each table is replaced as a whole (see ``write_table``), so reruns are idempotent.  Returns
+    (table, n_rows) read back from the stored tables.
     """
-    target = store or store_path(spark, base_dir)
-    raw = inputs.raw_reviews(spark, base_dir)
+    spark = raw_reviews.sparkSession
     tables = {
-        "reviews": curate.curate_reviews(raw),
-        "products": inputs.products(spark, base_dir),
-        "users": curate.curate_users(raw),
+        "reviews": curate.curate_reviews(raw_reviews),
+        "products": curate.curate_products(raw_products, raw_reviews.select("asin")),
+        "users": curate.curate_users(raw_reviews),
     }
     counts = []
     for name, df in tables.items():
-        path = write_table(df, target, name)
-        counts.append((name, spark.read.parquet(path).count()))
+        path = write_table(df, store, name)
+        counts.append((name, spark.read.schema(df.schema).parquet(path).count()))
     return spark.createDataFrame(counts, "table string, n_rows bigint")
 
 
+def run_etl(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Curate and store the raw tables of a folder."""
+    return store_curated(inputs.raw_reviews(spark, base_dir), inputs.raw_products(spark, base_dir),
+                         store or store_path(spark, base_dir))
+
+
+def run_etl_from_json(spark: SparkSession, reviews: str, products: str, store: str) -> DataFrame:
+    """Curate and store raw records from JSON-lines files, plain or compressed.
+
+    ``reviews`` and ``products`` are files, folders or patterns.  A field of another type than
+    expected is null.  Lines without any readable field hold no record and are left out;
+    ``lines.convert_text_files`` recovers other notations first.
+    """
+    return store_curated(read_json(spark, reviews, RAW_REVIEW_TYPES).dropna("all"),
+                         read_json(spark, products, RAW_PRODUCT_TYPES).dropna("all"), store)
+
+
 def upsert_catalog_updates(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Apply the change feed to the catalogue and store the result as ``products_merged``."""
     products = inputs.raw_products(spark, base_dir, ["asin", "title", "brand", "main_cat", "price", "also_buy"])

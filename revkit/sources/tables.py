@@ -21,6 +21,14 @@ RAW_PRODUCT_COLUMNS = [
     "description", "also_buy", "also_view", "category", "feature", "date",
 ]
 
+#: Types of the raw records in JSON files, whose absent fields are null.
+RAW_REVIEW_TYPES = ("reviewerID string, asin string, reviewerName string, reviewText string, summary string, overall double, "
+                    "vote string, verified boolean, reviewTime string, unixReviewTime bigint, "
+                    "style struct<format:string,color:string,size:string>, image array<string>")
+RAW_PRODUCT_TYPES = ("asin string, title string, brand string, main_cat string, price string, tech1 string, tech2 string, "
+                     "rank string, similar_item string, description array<string>, also_buy array<string>, "
+                     "also_view array<string>, category array<string>, feature array<string>, date string")
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from revkit.operators import merge as M
-from revkit.plans import etl, lines
+from revkit.plans import etl, inputs, lines
 from revkit.plans import sql as oracle_sql
 from revkit.sources import lines as L
 from tests.oracle import assert_same
@@ -168,3 +168,16 @@ def test_convert_gzip_files(spark, tmp_path):
     recs = [json.loads(r["value"]) for r in spark.read.text(f"{out}/records/kind=review").collect()]
     assert sorted(r["asin"] for r in recs) == ["B0AAAAAAAA", "B0AAAAAAAB"]
     assert [r for r in recs if r["asin"] == "B0AAAAAAAB"][0] == {"asin": "B0AAAAAAAB", "overall": None, "verified": True}
+
+
+def test_etl_from_json_files_equals_etl_from_tables(spark, sf0001, tmp_path):
+    files, stores = str(tmp_path / "files"), [str(tmp_path / "a"), str(tmp_path / "b")]
+    inputs.raw_reviews(spark, sf0001).write.option("compression", "gzip").json(f"{files}/reviews")
+    inputs.raw_products(spark, sf0001).write.json(f"{files}/products")
+    # Made up: lines that hold no record.
+    spark.createDataFrame([("<html>error</html>",), ('{"asin": "B0',), ("",)], "value string").write.mode("append").text(f"{files}/reviews")
+    want = etl.run_etl(spark, sf0001, stores[0]).collect()
+    assert etl.run_etl_from_json(spark, f"{files}/reviews", f"{files}/products", stores[1]).collect() == want
+    for table in ["reviews", "products", "users"]:
+        a, b = (spark.read.parquet(f"{store}/{table}") for store in stores)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), table

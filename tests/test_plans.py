@@ -64,3 +64,8 @@ def test_top_brands_reads_only_needed_columns(spark, sf001):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert "asin:string,overall:double" in schemas
     assert all("reviewText" not in s and "description" not in s for s in schemas)
+
+
+def test_tf_idf_shuffles_no_text(spark, sf001):
+    plan = _plan(sentiment.tf_idf_features(spark, sf001))
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
