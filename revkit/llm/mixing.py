@@ -2,7 +2,7 @@
 
 Every source gets a target in words.  Its documents are dealt by hash into small blocks, a
 random permutation that needs no sort; the mix takes whole passes over the source and then
-blocks in order until the target is reached.  How many blocks of each source go to which output
+documents in block order until none that is left over fits.  How many blocks of each source go to which output
 shard is settled by a splitting tree: each node deals its exact block quotas to two halves by
 drawing without replacement (a multivariate hypergeometric draw), down to the shards.  The
 shards then take disjoint ranges of each source's block sequence and are shuffled on their own.
@@ -13,6 +13,8 @@ quotas are one row per source and shard.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +86,52 @@ def shard_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return dealt.withColumn("first", F.coalesce(F.sum("blocks").over(earlier), F.lit(0).cast("bigint")))
 
 
+def fill_rest(docs: DataFrame, rests: DataFrame, seed: int, at_once: int = 4096) -> tuple[DataFrame, DataFrame]:
+    """Choose documents in block order until no document left over fits into its source's rest.
+
+    ``docs`` has ``rank``, ``block``, ``doc_id``, ``size`` and ``row``, ``rests`` the words to
+    fill per ``rank``.  A document that does not fit is set aside for good, as the room only
+    shrinks.  Blocks that fit as a whole are taken by their sums alone; where one does not, about
+    ``at_once`` documents are tried one by one, which leaves so little room that few documents
+    remain for the next turn.
+
+    Returns the chosen single documents (``row``) and, per ``rank``, the ``spans`` of blocks of
+    which all documents up to a size are chosen.
+    """
+    room = rests.select("rank", F.col("rest").alias("room"), F.lit(0).cast("bigint").alias("start"))
+    singles, spans = [], []
+    by_block = Window.partitionBy("rank").orderBy("block")
+    in_order = F.array_sort(F.collect_list(F.struct("block", F.xxhash64(F.lit(seed + 1), "doc_id").alias("order"), "doc_id", "size", "row")))
+
+    def take_if_fits(state: Column, doc: Column) -> Column:
+        fits = doc["size"] <= state["free"]
+        return F.struct((state["free"] - F.when(fits, doc["size"]).otherwise(0)).alias("free"),
+                        F.when(fits, F.concat(state["rows"], F.array(doc["row"]))).otherwise(state["rows"]).alias("rows"))
+
+    while True:
+        left = docs.join(room, "rank").filter("size > 0 AND size <= room AND block >= start")
+        sums = (left.groupBy("rank", "block", "room", "start").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+                .withColumn("upto", F.sum("words").over(by_block))
+                .withColumn("tried", F.sum(F.when(F.col("upto") > F.col("room"), F.col("n")).otherwise(0)).over(by_block)))
+        over = F.col("upto") > F.col("room")
+        span = materialize(sums.groupBy("rank", "room", "start").agg(
+            F.min(F.when(over, F.col("block"))).alias("first"),
+            F.max(F.when(over & ((F.col("tried") == F.col("n")) | (F.col("tried") <= at_once)), F.col("block"))).alias("last"),
+            (F.col("room") - F.coalesce(F.max(F.when(~over, F.col("upto"))), F.lit(0))).alias("free")), "spans")
+        spans.append(span)
+        tried = materialize(
+            left.join(span.select("rank", "first", "last", "free"), "rank").filter("block BETWEEN first AND last")
+            .groupBy("rank", "last", "free").agg(in_order.alias("docs"))
+            .select("rank", "last", F.aggregate("docs", F.struct("free", F.array().cast("array<bigint>").alias("rows")), take_if_fits).alias("t"))
+            .select("rank", "last", "t.*"), "tried")
+        singles.append(tried.select(F.explode("rows").alias("row")))
+        room = tried.filter("free > 0").select("rank", F.col("free").alias("room"), (F.col("last") + 1).alias("start"))
+        if room.isEmpty():
+            break
+    all_spans = reduce(DataFrame.unionByName, spans).groupBy("rank").agg(F.collect_list(F.struct("start", "first", "room")).alias("spans"))
+    return reduce(DataFrame.unionByName, singles), all_spans
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, cap: float = 2.0,
         levels: int = 4, block_docs: int = 256, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source") -> DataFrame:
@@ -91,9 +139,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words of its source that the mix wants), ``copies``, ``taken`` (``copies`` times
-    the size) and ``shards`` (one entry per copy).  Documents are taken whole: in the last,
-    partly taken block those are chosen, in random order, that still fit, so a source misses its
-    target by less than its smallest document left over.  A null source is a source of its own;
+    the size) and ``shards`` (one entry per copy).  Documents are taken whole: in the last pass
+    those are chosen, in random order, that still fit, so a source misses its target by less than
+    its smallest document left over.  A null source is a source of its own;
     null and blank texts have size 0 and are not taken.  Choices depend only on the rows and
     ``seed``, so reruns agree.  ``cap`` must be a whole number of passes or more than the share
     needs; an empty table gives an empty result.
@@ -116,43 +164,29 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
              .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("block_count"))))
     dealt = materialize(dealt, "blocks")
 
-    # Blocks of the last pass are taken in order while they fit; the next one is taken in part.
-    sums = dealt.filter("size > 0 AND rest > 0").groupBy("rank", "block", "rest").agg(F.sum("size").alias("words"))
-    so_far = F.sum("words").over(Window.partitionBy("rank").orderBy("block"))
-    last = (sums.withColumn("upto", so_far).filter(F.col("upto") > F.col("rest"))
-            .groupBy("rank").agg(F.min(F.struct("block", (F.col("rest") - F.col("upto") + F.col("words")).alias("room"))).alias("b"))
-            .select("rank", "b.block", "b.room"))
-    last = materialize(last, "last-blocks")
-    in_last = dealt.filter("size > 0").join(last, ["rank", "block"])
-    in_order = F.array_sort(F.collect_list(F.struct(F.xxhash64(F.lit(seed + 1), "doc_id").alias("order"), "doc_id", "size", "row")))
-
-    def take_if_fits(state: Column, doc: Column) -> Column:
-        fits = doc["size"] <= state["room"]
-        return F.struct((state["room"] - F.when(fits, doc["size"]).otherwise(0)).alias("room"),
-                        F.when(fits, F.concat(state["rows"], F.array(doc["row"]))).otherwise(state["rows"]).alias("rows"))
+    singles, spans = fill_rest(dealt, targets.filter("rest > 0"), seed)
+    in_span = F.exists("spans", lambda s: (F.col("block") >= s["start"]) & (s["first"].isNull() | (F.col("block") < s["first"]))
+                       & (F.col("size") <= s["room"]))
+    again = (F.col("size") > 0) & (F.col("single").isNotNull() | F.coalesce(in_span, F.lit(False)))
+    dealt = materialize(dealt.join(spans, "rank", "left").join(singles.withColumn("single", F.lit(1)), "row", "left")
+                        .withColumn("again", again.cast("bigint")).drop("spans", "single"), "chosen")
 
-    chosen = (in_last.groupBy("rank", "room").agg(in_order.alias("docs"))
-              .select(F.explode(F.aggregate("docs", F.struct("room", F.array().cast("array<bigint>").alias("rows")),
-                                            take_if_fits)["rows"]).alias("row"), F.lit(1).alias("fits")))
-
-    cut = last.select("rank", F.col("block").alias("last_block"))
-    # Sequence of a source: its whole passes, then the blocks of the last pass.
-    quotas = (targets.join(cut, "rank", "left")
-              .select("rank", (F.col("passes") * F.col("block_count")
-                               + F.when(F.col("rest") <= 0, 0).otherwise(F.coalesce(F.col("last_block") + 1, "block_count"))).alias("blocks")))
+    # Sequence of a source: its whole passes, then the last pass, dealt to blocks of its own.
+    last = dealt.groupBy("rank").agg(F.ceil(F.sum("again") / block_docs).cast("bigint").alias("last_count"))
+    last = materialize(last, "last-blocks")
+    quotas = targets.join(last, "rank").select("rank", (F.col("passes") * F.col("block_count") + F.col("last_count")).alias("blocks"))
     ranges = (shard_quotas(quotas, levels, seed).groupBy("rank")
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("shard", "first"))), lambda r: r["first"]).alias("firsts")))
-    per_source = materialize(ranges.join(cut, "rank", "left"), "shard-ranges")
+    per_source = materialize(ranges.join(last, "rank"), "shard-ranges")
 
-    again = F.when((F.col("rest") > 0) & (F.col("last_block").isNull() | (F.col("block") < F.col("last_block"))), 1).otherwise(
-        F.coalesce("fits", F.lit(0)))
-    copies = F.when(F.col("size") > 0, F.col("passes") + again).otherwise(0).cast("bigint")
+    copies = F.when(F.col("size") > 0, F.col("passes") + F.col("again")).otherwise(0).cast("bigint")
     turns = F.when(F.col("copies") > 0, F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1)).otherwise(
         F.array().cast("array<bigint>"))
-    shards = F.transform(turns, lambda t: F.size(F.filter(
-        "firsts", lambda f: f <= t * F.col("block_count") + F.col("block"))) - 1)
-    return (dealt.join(per_source, "rank").join(chosen, "row", "left")
-            .withColumn("copies", copies)
+    place = F.when(F.col("again") > 0, F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("last_count")))
+    shards = F.transform(turns, lambda t: F.size(F.filter("firsts", lambda f: f <= t * F.col("block_count") + F.when(
+        t < F.col("passes"), F.col("block")).otherwise(F.col("place")))) - 1)
+    return (dealt.join(per_source, "rank")
+            .withColumn("copies", copies).withColumn("place", place)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"), shards.alias("shards"), "row"))
 

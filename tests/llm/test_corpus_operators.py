@@ -107,6 +107,15 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_fills_up_around_a_long_document(spark):
+    sizes = [4000] + [3] * 1000
+    rows = [(i, "w " * n, "s") for i, n in enumerate(sizes)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), block_docs=16).collect()
+    # One pass and half of another, for which the long document is too long: all others come twice.
+    assert {r.doc_id: r.copies for r in found} == {i: 1 if i == 0 else 2 for i in range(len(sizes))}
+    assert len({s for r in found for s in r.shards}) == 16
+
+
 def test_packing_covers_every_token(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [2], "<u4") for t in TEXTS]
