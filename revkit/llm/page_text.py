@@ -25,9 +25,12 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Whole class names, ids and roles; ``has-sidebar`` or ``comments-open`` describe a layout, not a side part.
 SIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|"
-    r"breadcrumbs?|share|sharing|social|related|comments?|replies|footer|nav|navigation|navbar|popup|modal|search)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:(?:site|main|top|global|primary|secondary)[_-])?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|"
+    r"breadcrumbs?|share|sharing|social|related|comments?|replies|footer|nav|navigation|navbar|popup|modal|search)"
+    r"(?:[_-](?:banner|bar|box|buttons?|form|items?|links?|lists?|menu|notice|posts|articles|slot|unit|widget))?(?!\S)", re.I)
 SIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "iframe", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -35,40 +38,54 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 
 
 def split_page(page: str | None) -> tuple[bool, str]:
-    """Whether the page declares an article, and its main text or else all undeclared text."""
+    """Whether the page declares an article, and its main text or else all undeclared text.
+
+    A part named like a side part counts as layout if it holds an article and no article stands
+    outside such parts, or no main element does that lacks it; teasers and comments written as articles thus stay side parts.
+    """
     page = page or ""
-    article: list[str] = []
-    rest: list[str] = []
-    stack: list[tuple[str, int, int]] = []  # tag, enclosing side parts, enclosing articles
+    pieces: list[tuple[str, tuple[int, ...], int]] = []  # text, enclosing named side parts, enclosing articles
+    stack: list[tuple[str, int, tuple[int, ...], int]] = []  # tag, enclosing side tags, and the same two
+    mains: list[tuple[int, ...]] = []  # the named side parts around each
+    articles: list[tuple[tuple[int, ...], bool]] = []  # the same, and whether a main element is around it
     side = main = at = 0
-    declared = False
+    named: tuple[int, ...] = ()
     for tag in TAG.finditer(page):
         if not side and tag.start() > at:
-            (article if main else rest).append(html.unescape(page[at:tag.start()]))
+            pieces.append((html.unescape(page[at:tag.start()]), named, main))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         if name not in INLINE:
-            article.append(" ")
-            rest.append(" ")
+            pieces.append((" ", (), 0))
+            pieces.append((" ", (), 1))
         if tag[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    _, side, main = stack[i]
+                    _, side, named, main = stack[i]
                     del stack[i:]
                     break
         elif name not in VOID and not tag[4].endswith("/"):
-            stack.append((name, side, main))
-            named = " ".join(x for a in ATTRIBUTE.findall(tag[4]) for x in a) if tag[4] else ""
-            if name in SIDE_TAGS or (name == "header" and not main) or (name not in {"body", "html", "main"} and SIDE_NAME.search(named)):
+            stack.append((name, side, named, main))
+            names = " ".join(x for a in ATTRIBUTE.findall(tag[4]) for x in a) if tag[4] else ""
+            if name in SIDE_TAGS or (name == "header" and not main):
                 side += 1
-            elif name in {"article", "main"} and not side:
-                main += 1
-                declared = True
+            elif name in {"article", "main"}:
+                if not side:
+                    if name == "main":
+                        mains.append(named)
+                    else:
+                        articles.append((named, any(above[0] == "main" for above in stack)))
+                    main += 1
+            elif name not in {"body", "html"} and SIDE_NAME.search(names):
+                named = (*named, at)
     if not side and at < len(page):
-        (article if main else rest).append(html.unescape(page[at:]))
-    return declared, " ".join("".join(article if declared else rest).split())
+        pieces.append((html.unescape(page[at:]), named, main))
+    held = [parts for parts, in_main in articles if in_main or () not in mains] or mains
+    layout = set() if () in held else {part for parts in held for part in parts}
+    kept = [(text, inside) for text, parts, inside in pieces if layout.issuperset(parts)]
+    return bool(held), " ".join("".join(text for text, inside in kept if bool(inside) == bool(held)).split())
 
 
 def extract(pages: DataFrame, window: int = 12, min_pages: int = 3, id_col: str = "page_id", url_col: str = "url",

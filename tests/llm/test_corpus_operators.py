@@ -245,6 +245,17 @@ def test_page_text(spark):
     assert page_text.extract(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="container has-sidebar"><article>All of it</article><div class="sidebar">Links</div></div>',
+    '<div class="site no-sidebar"><div>All of it</div><div class="site-footer">Imprint</div></div>',
+    '<div class="post comments-open"><main>All of it</main></div><div id="comments"><article>Me too</article></div>',
+    '<main><div class="social"><article>All of it</article></div></main>',
+    '<article>All of it</article><div class="related"><article>Read more</article></div>',
+])
+def test_layout_wrappers_are_no_side_parts(page):
+    assert page_text.split_page(f"<body>{page}</body>")[1] == "All of it"
+
+
 def test_license_notices(docs, empty, spark):
     text = "Some words first. Released under the MIT license! And then: licensed under the Apache License, version 2.0"
     frame = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
