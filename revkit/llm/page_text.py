@@ -1,10 +1,9 @@
 """Main text of web pages.
 
-Markup decides where it can: what a page declares as its article is the main text, and what it
-declares as menu, footer, advert and the like is not.  On pages that declare no article, the
-text that a host repeats is found by a suffix array over the host's pages: suffixes of the token
-streams, sorted by their first tokens, put long substrings shared by several pages next to each
-other.  Tokens that such substrings cover are removed, and the unique runs stay.
+Markup comes first: what a page declares as its article is the main text, and what it declares as
+menu, footer, advert and the like is not.  Then the pages of a host are compared by hashes of their
+blocks, and of every run of a fixed number of tokens outside articles: what several different
+pages share is removed.  Passages of a declared article stay unless most pages of the host have them.
 """
 
 from __future__ import annotations
@@ -33,17 +32,20 @@ SIDE_NAME = re.compile(
     r"(?:[_-](?:banner|bar|box|buttons?|form|items?|links?|lists?|menu|notice|posts|articles|slot|unit|widget))?(?!\S)", re.I)
 SIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "iframe", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+BREAK = "\0"  # between blocks; no character of a page
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 
 
-def split_page(page: str | None) -> tuple[bool, str]:
-    """Whether the page declares an article, and its main text or else all undeclared text.
+def split_page(page: str | None) -> tuple[bool, list[str], list[str]]:
+    """Whether the page declares an article, its blocks of main text, and those outside the article.
 
-    A part named like a side part counts as layout if it holds an article and no article stands
-    outside such parts, or no main element does that lacks it; teasers and comments written as articles thus stay side parts.
+    Without an article, all undeclared text counts as main text.
+    A part named like a side part is layout if it holds the page's article.  It is not if an article
+    stands outside such parts, or if it lies outside the page's main element: teasers and comments
+    are often written as articles too.
     """
-    page = page or ""
+    page = (page or "").replace(BREAK, "")
     pieces: list[tuple[str, tuple[int, ...], int]] = []  # text, enclosing named side parts, enclosing articles
     stack: list[tuple[str, int, tuple[int, ...], int]] = []  # tag, enclosing side tags, and the same two
     mains: list[tuple[int, ...]] = []  # the named side parts around each
@@ -58,8 +60,8 @@ def split_page(page: str | None) -> tuple[bool, str]:
         if not name:
             continue
         if name not in INLINE:
-            pieces.append((" ", (), 0))
-            pieces.append((" ", (), 1))
+            pieces.append((BREAK, (), 0))
+            pieces.append((BREAK, (), 1))
         if tag[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
@@ -84,55 +86,80 @@ def split_page(page: str | None) -> tuple[bool, str]:
         pieces.append((html.unescape(page[at:]), named, main))
     held = [parts for parts, in_main in articles if in_main or () not in mains] or mains
     layout = set() if () in held else {part for parts in held for part in parts}
-    kept = [(text, inside) for text, parts, inside in pieces if layout.issuperset(parts)]
-    return bool(held), " ".join("".join(text for text, inside in kept if bool(inside) == bool(held)).split())
+    parts_of: tuple[list[str], list[str]] = [], []
+    for text, parts, inside in pieces:
+        if layout.issuperset(parts):
+            parts_of[bool(inside) != bool(held)].append(text)
+    main_text, other = ([" ".join(x) for b in "".join(texts).split(BREAK) if (x := b.split())] for texts in parts_of)
+    return bool(held), main_text, other
 
 
-def extract(pages: DataFrame, window: int = 12, min_pages: int = 3, id_col: str = "page_id", url_col: str = "url",
-            html_col: str = "html") -> DataFrame:
+def passages(host: str, declared: bool, blocks: list[str], other: list[str], window: int) -> tuple[list[int], list[int], list[int]]:
+    """Hashes of the passages to compare within a host, their first tokens and their tokens.
+
+    Blocks outside the article only count for other pages and cover no tokens of this one.
+    """
+    seed = xxhash.xxh64_intdigest(host)
+    sizes = [b.count(" ") + 1 for b in blocks]
+    keys = [xxhash.xxh64_intdigest(b, seed) for b in blocks + other]
+    starts = [0, *np.cumsum(sizes, dtype=int).tolist()][:len(sizes)] + [0] * len(other)
+    sizes += [0] * len(other)
+    if not declared:
+        words = " ".join(blocks).split(" ")
+        runs = range(len(words) - window + 1)
+        keys += [xxhash.xxh64_intdigest(" ".join(words[i:i + window]), seed ^ 1) for i in runs]
+        starts += runs
+        sizes += [window] * len(runs)
+    return np.array(keys, dtype=np.uint64).view(np.int64).tolist(), starts, sizes
+
+
+def extract(pages: DataFrame, window: int = 12, min_pages: int = 2, article_pages: int = 10, article_share: float = 0.5,
+            id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Extract the main text of every page.
 
     Returns one row per input row: ``page_id``, ``url``, ``text`` with white space collapsed
-    (empty if there is none) and ``n_chars``.  On pages without a declared article, runs of
-    ``window`` or more tokens that at least ``min_pages`` pages of the host share are removed.
+    (empty if there is none) and ``n_chars``.  Blocks of any length, and runs of ``window`` or more
+    tokens, that at least ``min_pages`` different pages of the host share are removed; copies of
+    a page count once.  A block of a declared article is removed only if at least
+    ``article_pages`` pages and more than ``article_share`` of the host's pages have it.
     A null page has an empty text; pages without a host in their url form one host.
     """
-    @F.pandas_udf("declared boolean, text string")
-    def split(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([split_page(page) for page in batch], columns=["declared", "text"])
+    @F.pandas_udf("declared boolean, text string, page bigint, keys array<bigint>, starts array<int>, sizes array<int>")
+    def split(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for hosts, htmls in batches:
+            rows = []
+            for host, page in zip(hosts, htmls):
+                declared, blocks, other = split_page(page)
+                digest = xxhash.xxh64_intdigest(BREAK.join([*blocks, "", *other])) >> 1
+                rows.append((declared, " ".join(blocks), digest, *passages(host, declared, blocks, other, window)))
+            yield pd.DataFrame(rows, columns=["declared", "text", "page", "keys", "starts", "sizes"])
 
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     parsed = materialize(
-        pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), split(F.col(html_col)).alias("p"))
+        pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), split(host, F.col(html_col)).alias("p"))
         .select("page_id", "url", "host", "p.*").withColumn("row", F.monotonically_increasing_id()), "page-text")
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for host, row, text in zip(batch["host"], batch["row"], batch["text"]):
-                words = text.split(" ")
-                keys = np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + window])) for i in range(len(words) - window + 1)],
-                                dtype=np.uint64).view(np.int64)
-                yield pd.DataFrame({"host": host, "head": keys, "row": row, "at": np.arange(len(keys))})
-
-    array = materialize(parsed.filter("NOT declared").select("host", "row", "text")
-                        .mapInPandas(suffixes, "host string, head bigint, row bigint, at int"), "suffixes")
-    shared = (array.select("host", "head", "row").distinct().groupBy("host", "head").count()
-              .filter(F.col("count") >= min_pages).select("host", "head"))
-    covered = materialize(array.join(shared, ["host", "head"]).groupBy("row").agg(F.collect_set("at").alias("starts")), "covered")
+    found = parsed.select("host", "page", "row", "declared", F.explode(F.arrays_zip("keys", "starts", "sizes")).alias("p"))
+    shared = materialize(found.select("p.keys", "page").distinct().groupBy("keys").agg(F.count("*").alias("n"))
+                         .filter(F.col("n") >= min_pages), "shared-passages")
+    hosts = parsed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_host"))
+    repeated = (found.filter("p.sizes > 0").select("host", "row", "declared", "p.*").join(shared, "keys")
+                .filter(~F.col("declared") | (F.col("n") >= article_pages)).join(hosts, "host")
+                .filter(~F.col("declared") | (F.col("n") > F.col("n_host") * article_share)))
+    covered = materialize(repeated.groupBy("row").agg(F.collect_list(F.struct("starts", "sizes")).alias("runs")), "covered")
 
     @F.pandas_udf("string")
-    def unique_runs(texts: pd.Series, starts: pd.Series) -> pd.Series:
+    def unique_runs(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
         out = []
-        for text, found in zip(texts, starts):
+        for text, first, n in zip(texts, starts, sizes):
             words = text.split(" ")
             change = np.zeros(len(words) + 1, dtype=np.int64)
-            np.add.at(change, np.asarray(found), 1)
-            np.add.at(change, np.asarray(found) + window, -1)
+            np.add.at(change, np.asarray(first), 1)
+            np.add.at(change, np.asarray(first) + np.asarray(n), -1)
             keep = np.cumsum(change)[:-1] == 0
             out.append(" ".join(w for w, k in zip(words, keep) if k))
         return pd.Series(out, dtype=object)
 
-    cleaned = parsed.join(covered, "row").select("page_id", "url", unique_runs("text", "starts").alias("text"))
+    cleaned = parsed.join(covered, "row").select("page_id", "url", unique_runs("text", "runs.starts", "runs.sizes").alias("text"))
     whole = parsed.join(covered.select("row"), "row", "left_anti").select("page_id", "url", "text")
     return whole.unionByName(cleaned).withColumn("n_chars", F.length("text").cast("bigint"))

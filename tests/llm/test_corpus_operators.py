@@ -245,6 +245,17 @@ def test_page_text(spark):
     assert page_text.extract(frame.limit(0)).count() == 0
 
 
+def test_repeated_blocks_of_a_host(spark):
+    # Made-up pages: a short notice on two of them, a copy of one, and articles that share passages.
+    pages = [(0, "https://a.example/0", "<div>Log in</div><div>Zero</div>"), (1, "https://a.example/1", "<div>Log in</div><div>One</div>"),
+             (2, "https://c.example/2", "<div>Twice</div>"), (3, "https://c.example/3", "<div>Twice</div>")]
+    pages += [(i, f"https://b.example/{i}", f"<article><p>Rate this</p><p>Text {i}</p>{'<p>Quote</p>' if i % 3 == 0 else ''}</article>")
+              for i in range(10, 40)]
+    text = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert text == {0: "Zero", 1: "One", 2: "Twice", 3: "Twice",
+                    **{i: f"Text {i}" + (" Quote" if i % 3 == 0 else "") for i in range(10, 40)}}
+
+
 @pytest.mark.parametrize("page", [
     '<div class="container has-sidebar"><article>All of it</article><div class="sidebar">Links</div></div>',
     '<div class="site no-sidebar"><div>All of it</div><div class="site-footer">Imprint</div></div>',
@@ -253,7 +264,7 @@ def test_page_text(spark):
     '<article>All of it</article><div class="related"><article>Read more</article></div>',
 ])
 def test_layout_wrappers_are_no_side_parts(page):
-    assert page_text.split_page(f"<body>{page}</body>")[1] == "All of it"
+    assert page_text.split_page(f"<body>{page}</body>")[1] == ["All of it"]
 
 
 def test_license_notices(docs, empty, spark):
