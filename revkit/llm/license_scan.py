@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -29,27 +30,55 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
                    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
             "conditions and the following disclaimer."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
             "provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
+                "file except in compliance with the License."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                "which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+                "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+             "and redistribute it freely, subject to the following restrictions:"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+# Close relatives differ in a word or two, so each needs its own wording for the better match to win.
+for _id, _name, _versions in [
+    ("GPL", "GNU General Public License", ["1", "2", "3"]),
+    ("LGPL", "GNU Library General Public License", ["2"]),
+    ("LGPL", "GNU Lesser General Public License", ["2.1", "3"]),
+    ("AGPL", "GNU Affero General Public License", ["3"]),
+]:
+    for _version in _versions:
+        _full_id = f"{_id}-{_version}" if "." in _version else f"{_id}-{_version}.0"
+        TEMPLATES.append((_full_id, f"This work is licensed under the {_name}, version {_version}."))
+        TEMPLATES += [(_full_id, f"This {_thing} is free software: you can redistribute it and/or modify it under the terms of the {_name} as "
+                                 f"published by the Free Software Foundation, either version {_version} of the License, or (at your option) "
+                                 "any later version.") for _thing in ("program", "library")]
+for _id, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                   ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                   ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _port in [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")]:
+        TEMPLATES += [(f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}."),
+                      (f"CC-{_id}-{_version}", f"This work is licensed under a Creative Commons {_name} {_version} {_port} License.")]
+
+#: Licences whose whole text is a template too.
+FULL_TEXTS = ["Apache-2.0", "CC0-1.0", "GPL-1.0", "GPL-2.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+
+
+def all_templates() -> list[tuple[str, str]]:
+    """The notices and the whole texts of licences."""
+    folder = files("revkit.llm") / "licenses"
+    return TEMPLATES + [(name, (folder / f"{name}.txt").read_text(encoding="utf-8")) for name in FULL_TEXTS]
+
 
 def words_of(text: str | None) -> list[str]:
     return WORDS.findall((text or "").lower())
@@ -72,6 +101,11 @@ class Scanner:
             self.templates.append((name, bigrams, np.array([pairs.setdefault(p, len(pairs)) for p in bigrams])))
         self.pairs = pairs
         self.firsts = {a for a, _ in pairs}
+        self.holds = np.zeros((len(pairs), len(templates)), dtype=bool)
+        for k, (_, _, own) in enumerate(self.templates):
+            self.holds[own, k] = True
+        sizes = np.array([bigrams.total() for _, bigrams, _ in self.templates])
+        self.least = threshold * sizes / (2 - threshold)  # common bigrams that any match needs
 
     def __call__(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, similarity, first word, words) of the best passages, none overlapping."""
@@ -82,25 +116,31 @@ class Scanner:
             return []
         at, pair = np.array(hits).T
         found = []
-        for name, bigrams, own in self.templates:
-            size = bigrams.total()
-            least = self.threshold * size / (2 - self.threshold)  # common bigrams that any match needs
-            mine = at[np.isin(pair, own)]
-            if len(mine) < least:
-                continue
+        shared = sum(self.holds[pair[i:i + 4096]].sum(axis=0) for i in range(0, len(pair), 4096))
+        for k in np.flatnonzero(shared >= self.least):
+            name, bigrams, _ = self.templates[k]
+            size, least = bigrams.total(), self.least[k]
+            mine = at[self.holds[pair, k]]
             # A match has at most this many bigrams, and so ends this far from its first one.
             longest = int(size * (2 - self.threshold) / self.threshold)
             ends = np.searchsorted(mine, mine + longest)
-            for i in np.flatnonzero(ends - np.arange(len(mine)) >= least):
-                passage: Counter = Counter()
-                common, best = 0, (0.0, 0)
-                for j in range(mine[i], mine[ends[i] - 1] + 1):
-                    bigram = words[j], words[j + 1]
-                    passage[bigram] += 1
-                    common += passage[bigram] <= bigrams[bigram]
-                    best = max(best, (2 * common / (j - mine[i] + 1 + size), mine[i] - j))
-                if best[0] >= self.threshold:
-                    found.append((best[0], size, name, int(mine[i]), 2 - best[1]))
+            starts = np.flatnonzero(ends - np.arange(len(mine)) >= least)
+            if not len(starts):
+                continue
+            # A bigram is common unless the passage holds it as often as the template already.
+            before: dict[tuple[str, str], list[int]] = {}
+            full_from = np.full(len(mine), -1)
+            for n, i in enumerate(mine.tolist()):
+                places = before.setdefault((words[i], words[i + 1]), [])
+                if len(places) >= bigrams[words[i], words[i + 1]]:
+                    full_from[n] = places[-bigrams[words[i], words[i + 1]]]
+                places.append(i)
+            for i in starts:
+                here = mine[i:ends[i]]
+                similar = 2 * np.cumsum(full_from[i:ends[i]] < mine[i]) / (here - mine[i] + 1 + size)
+                j = int(similar.argmax())
+                if similar[j] >= self.threshold:
+                    found.append((float(similar[j]), size, name, int(mine[i]), int(here[j] - mine[i]) + 2))
         taken: list[tuple[str, float, int, int]] = []
         for similarity, _, name, start, n in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
             if all(start + n <= s or s + m <= start for _, _, s, m in taken):
@@ -117,7 +157,7 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, thresh
     (counted from 0) and ``n_words``.  Where passages overlap the more similar one stays, then
     the longer template.  Null texts and texts without a notice have an empty list.
     """
-    chosen = TEMPLATES if templates is None else templates
+    chosen = all_templates() if templates is None else templates
 
     @F.pandas_udf("array<struct<license:string,similarity:double,first_word:int,n_words:int>>")
     def notices(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -274,3 +274,12 @@ def test_license_notices(docs, empty, spark):
     assert [(n.license, n.first_word, n.n_words) for n in found] == [("MIT", 3, 5), ("Apache-2.0", 10, 8)]
     assert all(r.notices == [] for r in license_scan.scan(docs).collect())
     assert license_scan.scan(empty).count() == 0
+
+
+def test_each_licence_is_told_from_its_relatives():
+    templates = license_scan.all_templates()
+    find = license_scan.Scanner(templates, 0.8)
+    for name, text in templates:
+        found = find(f"Some words first. {text} And some after.")
+        assert [(n, similarity) for n, similarity, _, _ in found] == [(name, 1)], text[:200]
+    assert {"AGPL-3.0", "LGPL-3.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC0-1.0", "EPL-2.0"} <= {name for name, _ in templates}
