@@ -134,12 +134,13 @@ def fill_rest(docs: DataFrame, rests: DataFrame, seed: int, at_once: int = 4096)
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, cap: float = 2.0,
         levels: int = 4, block_docs: int = 256, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source") -> DataFrame:
+        source_col: str = "source", row_col: str | None = None) -> DataFrame:
     """How often the mix takes each document, and into which shards.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words of its source that the mix wants), ``copies``, ``taken`` (``copies`` times
-    the size) and ``shards`` (one entry per copy).  Documents are taken whole: in the last pass
+    the size), ``shards`` (one entry per copy) and ``row``, a number of the row, taken from
+    ``row_col`` if given.  Documents are taken whole: in the last pass
     those are chosen, in random order, that still fit, so a source misses its target by less than
     its smallest document left over.  A null source is a source of its own;
     null and blank texts have size 0 and are not taken.  Choices depend only on the rows and
@@ -147,8 +148,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
     needs; an empty table gives an empty result.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    sized = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"))
-                        .withColumn("row", F.monotonically_increasing_id()), "sizes")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    sized = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"),
+                                    row.alias("row")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count(F.when(F.col("size") > 0, 1)).alias("n"))
     targets = source_targets(totals, weights, total_share, cap).join(
@@ -194,12 +196,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
 def mixed_documents(docs: DataFrame, levels: int = 4, seed: int = 17, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per taken copy, shard by shard.
 
-    The shards are partitions of their own, each in random order.  Rows that share an id are
-    taken as often as the mix takes that id's rows together.
+    The shards are partitions of their own, each in random order.  Rows are told apart by their
+    place in a stored copy of ``docs``, so null and repeated ids do no harm.
     """
-    drawn = (mix(docs, levels=levels, seed=seed, id_col=id_col, **options).filter("copies > 0")
-             .select(F.col("doc_id").alias("_id"), F.explode("shards").alias("_shard")))
-    rows = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id")).dropDuplicates(["_id"])
-    return (rows.join(drawn, "_id")
+    stored = materialize(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "mix-input")
+    drawn = (mix(stored.select("_doc.*", "_row"), levels=levels, seed=seed, id_col=id_col, row_col="_row", **options)
+             .filter("copies > 0").select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.explode("shards").alias("_shard")))
+    return (stored.join(drawn, "_row")
             .repartition(1 << levels, "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 2), "_id", "_shard"))
             .select("_doc.*"))

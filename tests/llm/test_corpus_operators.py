@@ -116,6 +116,13 @@ def test_mix_fills_up_around_a_long_document(spark):
     assert len({s for r in found for s in r.shards}) == 16
 
 
+def test_mixed_documents_keep_null_and_repeated_ids(spark):
+    rows = [(None, "a b", "s"), (None, "c d", "s"), (1, "e f", "s"), (1, "g h", "s"), (1, "g h", "s")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mixed_documents(frame, total_share=1.0, cap=1.0)
+    assert sorted(r.text for r in mixed.collect()) == [text for _, text, _ in rows]
+
+
 def test_packing_covers_every_token(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [2], "<u4") for t in TEXTS]
