@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revkit.llm import (byte_model, exact_dedup, language_id, license_scan, mixing, packing, page_text, simhash,
-                        token_counts, vector_search)
+from revkit.llm import (byte_model, exact_dedup, language_id, license_scan, mixing, packing, page_text, shared_passages,
+                        simhash, token_counts, vector_search)
 from revkit.llm.common import bucket_of
 from revkit.sources.tables import read_table
 
@@ -88,3 +88,10 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_scan.scan(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+
+
+def without_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document once passages of 50 bytes from documents with smaller ids are cut."""
+    found = shared_passages.remove_shared_passages(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
