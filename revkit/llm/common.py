@@ -7,6 +7,7 @@ import string
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,3 +48,35 @@ def share(df: DataFrame, value: Any) -> Callable[[], Any]:
     """
     shared = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(shared.value)
+
+
+def size_in_tasks(df: DataFrame, rows: int, each: int = 1 << 13) -> DataFrame:
+    """Read a stored table of small rows in tasks of about ``each`` rows.
+
+    For searches, whose tasks each return their best rows for all queries: the number of these then
+    follows the size of the table, not the number of its files.
+    """
+    return df.coalesce(1 + rows // each)
+
+
+class BestRows:
+    """The ``k`` best rows of each of several groups so far: highest score first, then smallest id.
+
+    ``edge`` tells for each group the score that a row needs at least to get in.
+    """
+
+    def __init__(self, groups: int, k: int, least: int):
+        self.k, self.edge = k, np.full(groups, least, np.int64)
+        self.group, self.id, self.score = (np.zeros(0, np.int64) for _ in range(3))
+
+    def add(self, group: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        if not len(group):
+            return
+        group, ids, score = np.r_[self.group, group], np.r_[self.id, ids], np.r_[self.score, score]
+        order = np.lexsort((ids, -score, group))
+        first = np.searchsorted(group[order], np.arange(len(self.edge)))
+        place = np.arange(len(order)) - first[group[order]]
+        kept = order[place < self.k]
+        self.group, self.id, self.score = group[kept], ids[kept], score[kept]
+        full = order[place == self.k - 1]
+        self.edge[group[full]] = score[full]

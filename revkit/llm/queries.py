@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revkit.llm import (byte_model, exact_dedup, language_id, license_scan, mixing, packing, page_text, shared_passages,
+from revkit.llm import (byte_model, exact_dedup, language_id, lexical_search, license_scan, mixing, packing, page_text, shared_passages,
                         simhash, token_counts, vector_search)
 from revkit.llm.common import bucket_of
 from revkit.sources.tables import read_table
@@ -95,3 +95,9 @@ def without_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     found = shared_passages.remove_shared_passages(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, base_dir, "documents", ["doc_id", "text"]),
+                                         read_table(spark, base_dir, "benchmark", ["item_id", "text"]))
