@@ -1,7 +1,7 @@
 """Removal of passages that documents with smaller ids already hold.
 
 A passage is any string of ``length`` bytes.  Texts are packed into blocks, and every passage gets
-a key that depends on its bytes alone: the least hash of the 16-byte strings inside it.  Passages
+a key that depends on its bytes alone: the least hash of the strings two thirds as long inside it.  Passages
 with a key that no other document has are settled at once.  The others meet by key, and there a
 Burrows-Wheeler transform of their text is searched breadth first: strings grow backwards by
 one byte a step, so common prefixes of neighbouring suffixes show in order of their length.  The
@@ -25,7 +25,6 @@ from revkit.session import fresh_path
 
 #: Bytes that UTF-8 never uses: one between texts, one after the last of them.
 GAP, END = b"\xfe", b"\xff"
-SEED = 16
 
 
 def hash_at(text: np.ndarray, length: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -42,8 +41,9 @@ def hash_at(text: np.ndarray, length: int, places: np.ndarray | slice = slice(No
 
 
 def passage_keys(text: np.ndarray, length: int) -> np.ndarray:
-    """The least hash of the 16-byte strings in each passage of a text."""
-    low, width, have = hash_at(text, SEED), length - SEED + 1, 1
+    """The least hash of the seeds, strings about two thirds as long, in each passage of a text."""
+    seed = length * 2 // 3 // 8 * 8
+    low, width, have = hash_at(text, seed), length - seed + 1, 1
     while 2 * have <= width:
         low, have = np.minimum(low[:-have], low[have:]), 2 * have
     return np.minimum(low[:len(low) - (width - have)], low[width - have:])
@@ -126,6 +126,8 @@ def passage_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 
 def first_owners(segments: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The least owner of the passage at every position of some segments, and where each starts."""
+    if not segments:
+        return owners, owners
     text = np.frombuffer(GAP.join(segments) + END, np.uint8)
     size = np.array([len(s) for s in segments]) + 1
     start = np.cumsum(size) - size
@@ -147,6 +149,13 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]
         yield int(bucket[part[0]]), part
 
 
+def texts_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The blocks of a batch, one at a time, with their text unpacked."""
+    for i in range(len(batch)):
+        row = batch.slice(i, 1).to_pylist()[0]
+        yield row | {"text": expand(row["text"])}
+
+
 def batch_of(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], list(kinds))
 
@@ -169,7 +178,7 @@ def pack_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 text = data[edges[first]:edges[stop]].to_pybytes()
                 ends = edges[first + 1:stop + 1] - edges[first]
                 marks = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(np.r_[0, ends[:-1]], ends)]
-                yield batch_of([(ids[first:stop].to_pylist(), ends.tolist(), marks, text)], ids=pa.list_(pa.int64()),
+                yield batch_of([(ids[first:stop].to_pylist(), ends.tolist(), marks, squeeze(text))], ids=pa.list_(pa.int64()),
                                ends=pa.list_(pa.int64()), digests=pa.list_(pa.binary()), text=pa.binary())
 
     blocks = (docs.mapInArrow(pack, "ids array<bigint>, ends array<bigint>, digests array<binary>, text binary")
@@ -187,6 +196,15 @@ def owner_of(ids: list[int | None]) -> np.ndarray:
     return np.array([np.iinfo(np.int64).min if i is None else i for i in ids], np.int64)
 
 
+def squeeze(data: bytes) -> bytes:
+    """Data with its length, compressed before it is stored or sent."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def numbers(parts, kind) -> np.ndarray:
     """Numbers from the binary values of several rows."""
     return np.frombuffer(b"".join(parts), kind)
@@ -205,12 +223,12 @@ def remove_shared_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     Keys that occur in ``common`` or more blocks would gather too many different surroundings in
     one place, so there each passage is compared under a key of its own.
     """
-    if length < SEED:
-        raise ValueError(f"passages need at least {SEED} bytes")
+    if length < 16:
+        raise ValueError("passages need at least 16 bytes")
     blocks = pack_blocks(docs.select(F.col(id_col).cast("bigint").alias("id"),
                                      F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")), block_bytes)
     total = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    key_buckets, text_buckets = 1 + (total >> 25), 1 + (total >> 21)
+    key_buckets, text_buckets = 1 + (total >> 25), 1 + (total >> 22)
 
     # Of equal texts only the one with the least id is searched; the others go as a whole.
     each = (blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "doc"))
@@ -239,7 +257,7 @@ def remove_shared_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
 
     def offer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in texts_of(batch):
                 keys = runs_of(row)[-1]
                 rows = [(bucket, row["block"], short(keys[part]).tobytes()) for bucket, part in by_bucket(keys, key_buckets)]
                 if rows:
@@ -266,7 +284,7 @@ def remove_shared_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
 
     def offer_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in texts_of(batch):
                 key, start, count, owner, wanted, _ = runs_of(row)
                 bucket, brief = (key % np.uint64(key_buckets)).astype(np.uint64), short(key)
                 code = bucket << np.uint64(32) | brief
@@ -296,24 +314,33 @@ def remove_shared_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
                 least, keys = np.full(len(segments), np.iinfo(np.int64).max), np.zeros(len(segments), np.uint64)
                 np.minimum.at(least, which, owner)
                 keys[which] = key
-                rows = [(-1, row["block"], which.tobytes(), start.astype(np.int64).tobytes(), (ends - start).astype(np.uint32).tobytes(), None)]
+                rows = [(-1, row["block"], which.tobytes(), squeeze(start.astype(np.int64).tobytes()), (ends - start).astype(np.uint32).tobytes(), None, None)]
                 for number, part in by_bucket(keys, text_buckets):
                     chosen = [segments[i] for i in part]
-                    rows.append((number, row["block"], part.astype(np.uint32).tobytes(), least[part].tobytes(),
-                                 np.array([len(s) for s in chosen], np.uint32).tobytes(), b"".join(chosen)))
-                yield batch_of(rows, bucket=pa.int64(), block=pa.int64(), segment=pa.binary(), place=pa.binary(), size=pa.binary(), text=pa.binary())
+                    rows.append((number, row["block"], part.astype(np.uint32).tobytes(), squeeze(least[part].tobytes()),
+                                 np.array([len(s) for s in chosen], np.uint32).tobytes(), (keys[part] >> np.uint64(32)).astype(np.uint32).tobytes(),
+                                 squeeze(b"".join(chosen))))
+                yield batch_of(rows, bucket=pa.int64(), block=pa.int64(), segment=pa.binary(), place=pa.binary(), size=pa.binary(), key=pa.binary(), text=pa.binary())
 
     def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        size, owner = numbers(rows["size"], np.uint32).astype(np.int64), numbers(rows["place"], np.int64)
-        text, ends = b"".join(rows["text"]), np.cumsum(size)
+        size, owner = numbers(rows["size"], np.uint32).astype(np.int64), numbers(map(expand, rows["place"]), np.int64)
+        text, ends = b"".join(map(expand, rows["text"])), np.cumsum(size)
         numbered: dict[bytes, int] = {}
         which = np.array([numbered.setdefault(text[a:b], len(numbered)) for a, b in zip((ends - size).tolist(), ends.tolist())])
         least = np.full(len(numbered), np.iinfo(np.int64).max)
         np.minimum.at(least, which, owner)
-        first, begin = first_owners(list(numbered), least, length)
+        # A segment that no other segment shares its key with has nothing to be compared with.
+        key = np.zeros(len(numbered), np.uint32)
+        key[which] = numbers(rows["key"], np.uint32)
+        _, group, members = np.unique(key, return_inverse=True, return_counts=True)
+        met = members[group] > 1
+        begin = np.zeros(len(numbered), np.int64)
+        first, begin[met] = first_owners([s for s, m in zip(numbered, met) if m], least[met], length)
         count = size - length + 1
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        gone = first[np.repeat(begin[which], count) + inner] < np.repeat(owner, count)
+        lowest, compared = np.repeat(least[which], count), np.repeat(met[which], count)
+        lowest[compared] = first[(np.repeat(begin[which], count) + inner)[compared]]
+        gone = lowest < np.repeat(owner, count)
         edge = np.diff(np.r_[0, gone]) != 0
         edge[np.cumsum(count) - count] |= gone[np.cumsum(count) - count]
         start = np.flatnonzero(edge & gone)
@@ -329,7 +356,8 @@ def remove_shared_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
 
     segments = materialize(
         with_copies.join(shared.hint("shuffle_hash"), "block", "left").select("block", "ids", "ends", "text", "copies", "known")
-        .mapInArrow(offer_segments, "bucket bigint, block bigint, segment binary, place binary, size binary, text binary"), "segments")
+        .mapInArrow(offer_segments, "bucket bigint, block bigint, segment binary, place binary, size binary, key binary, text binary"),
+        "segments")
     repeats = (segments.filter("bucket >= 0").groupBy("bucket")
                .applyInPandas(find_repeats, "block bigint, segment binary, first binary, count binary")
                .groupBy("block").agg(F.collect_list(F.struct("segment", "first", "count")).alias("repeats")))
@@ -337,7 +365,7 @@ def remove_shared_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in texts_of(batch):
                 yield cut_block(row, length)
 
     return (with_copies.join(places.hint("shuffle_hash"), "block", "left").join(materialize(repeats, "repeats").hint("shuffle_hash"), "block", "left")
@@ -353,7 +381,7 @@ def cut_block(row: dict, length: int) -> pa.RecordBatch:
     copied = copied[ends[copied] - begins[copied] >= length]
     starts, stops = [begins[copied]], [ends[copied]]
     if row["segment"]:
-        which, place = np.frombuffer(row["segment"], np.uint32), np.frombuffer(row["place"], np.int64)
+        which, place = np.frombuffer(row["segment"], np.uint32), np.frombuffer(expand(row["place"]), np.int64)
         owner = owners[np.searchsorted(ends, place, side="right")]
         least = np.full(which.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, which, owner)
