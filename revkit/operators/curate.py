@@ -92,3 +92,18 @@ def enrich_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
             .join(catalogue_view(products), "product_id", "inner")
             .select("user_id", "product_id", "rating", "helpful_votes", "brand", "main_cat", "price",
                     "review_epoch", "review_date"))
+
+
+def unify_brand_names(products: DataFrame) -> DataFrame:
+    """(brand, brand_name, n_listings): one name for all spellings of a brand.
+
+    Spellings are one brand if they are equal after trimming ASCII white space and lower-casing.
+    Its name is the trimmed spelling with the most listings, ties by code point.  Null and blank
+    brands are left out.
+    """
+    trimmed = F.btrim("brand", F.lit(" \t\n\r\f\v"))
+    spellings = (products.groupBy("brand").agg(F.count(F.lit(1)).alias("n_listings"))
+                 .withColumn("spelling", trimmed).filter(F.col("spelling") != "").withColumn("same", F.lower("spelling")))
+    names = (spellings.groupBy("same", "spelling").agg(F.sum("n_listings").alias("n"))
+             .groupBy("same").agg(F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("brand_name")))
+    return spellings.join(names, "same").select("brand", "brand_name", "n_listings")

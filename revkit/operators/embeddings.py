@@ -32,11 +32,15 @@ def vocabulary(tokens: DataFrame, min_count: int = 50) -> DataFrame:
 
 
 def train(tokens: DataFrame, dim: int = 100, window: int = 5, min_count: int = 50, seed: int = 42,
-          num_partitions: int | None = None) -> Word2VecModel:
-    """Skip-gram vectors, one pass, fixed seed; training is spread over ``num_partitions`` tasks."""
-    parts = num_partitions or tokens.sparkSession.sparkContext.defaultParallelism
+          num_partitions: int = 8) -> Word2VecModel:
+    """Skip-gram vectors, one pass, fixed seed; training is spread over ``num_partitions`` tasks.
+
+    The vectors depend on how the texts are dealt to these tasks, so texts are dealt by their hash
+    and sorted: the same texts and seed give the same vectors on any number of cores.
+    """
+    tokens = tokens.repartition(num_partitions, F.xxhash64("tokens")).sortWithinPartitions("tokens")
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=1, seed=seed,
-                   numPartitions=parts, inputCol="tokens", outputCol="vector")
+                   numPartitions=num_partitions, inputCol="tokens", outputCol="vector")
     return w2v.fit(tokens)
 
 

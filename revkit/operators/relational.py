@@ -80,8 +80,12 @@ def round_half_up(c: Column, digits: int) -> Column:
 
 
 def exact(c: Column, scale: int = 6) -> Column:
-    """A double as an exact decimal (the value's shortest decimal text) for exact sums."""
-    return c.cast(f"decimal(38,{scale})")
+    """A double as an exact decimal (the value's shortest decimal text) for exact sums.
+
+    Values of 1e20 or more, and NaN, are no plausible prices or ratings and would overflow a sum;
+    they count as missing.
+    """
+    return F.when(F.abs(c) < 1e20, c.cast(f"decimal(38,{scale})"))
 
 
 def count_rows(**frames: DataFrame) -> DataFrame:

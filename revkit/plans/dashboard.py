@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revkit.functions import text as T
 from revkit.operators import curate, kpis, quality
-from revkit.plans import inputs
+from revkit.plans import etl, inputs
 from revkit.session import work_path
 from revkit.sources.tables import export_csv, read_csv_report
 
@@ -127,21 +129,52 @@ def dashboard_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame
     }
 
 
-def write_dashboard(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write each report as one CSV file with a header into ``out_dir/<report>``.
+def write_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each report as one CSV file with a header into ``out_dir/<report>``; reads them back.
 
-    Reports are bounded top-k lists, so one output file each is cheap.  Returns
-    (report, n_rows) read back from what was written.
+    Reports are bounded top-k lists, so one output file each is cheap.
     """
-    rows = []
-    for name, df in dashboard_reports(spark, base_dir).items():
-        export_csv(df, f"{out_dir.rstrip('/')}/{name}")
-        n = read_csv_report(spark, f"{out_dir.rstrip('/')}/{name}", df.schema).count()
-        rows.append((name, n))
+    written = {}
+    for name, df in reports.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        export_csv(df, path)
+        written[name] = read_csv_report(df.sparkSession, path, df.schema)
+    return written
+
+
+def write_dashboard(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the reports (see ``write_reports``); (report, n_rows) of what was written."""
+    rows = [(name, df.count()) for name, df in write_reports(dashboard_reports(spark, base_dir), out_dir).items()]
     return spark.createDataFrame(rows, "report string, n_rows bigint")
 
 
+def _folder(spark: SparkSession, kind: str, base_dir: str) -> str:
+    return work_path(spark, f"{kind}-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12])
+
+
 def run_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard entry point: replaces the reports of ``base_dir`` in the working folder."""
-    return write_dashboard(spark, base_dir, work_path(spark, "dashboard-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12]))
+    return write_dashboard(spark, base_dir, _folder(spark, "dashboard", base_dir))
+
 
+def refresh_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge new deliveries into the stored tables and publish the reports of the merged data.
+
+    Stores ``reviews_merged`` and ``products_merged`` and writes the three reports as CSV files
+    under ``out_dir``.  Each step replaces what an earlier run left, so a run stopped half-way is
+    simply repeated.  Returns the rows of all reports in one shape.
+    """
+    out = (out_dir or _folder(spark, "refreshed-dashboard", base_dir)).rstrip("/")
+    reviews = etl.merge_new_reviews(spark, base_dir, f"{out}/tables")
+    listings = etl.upsert_catalog_updates(spark, base_dir, f"{out}/tables").select(
+        F.col("asin").alias("product_id"), "brand", T.clean_category(F.col("main_cat")).alias("main_cat"), T.parse_price(F.col("price")).alias("price"))
+    enriched = reviews.select("product_id", "rating").join(listings, "product_id")
+    reports = write_reports({"top_brands": kpis.top_brands(enriched), "category_issues": kpis.category_issues(enriched),
+                             "top_users": kpis.top_reviewers(reviews)}, f"{out}/reports")
+    columns = {"top_brands": ("brand", "sales_volume", "avg_rating", "estimated_revenue"),
+               "category_issues": ("main_cat", "total_reviews", "avg_rating", "negative_ratio"),
+               "top_users": ("user_id", "reviews_count", "avg_score", "total_helpful_votes")}
+    rows = [reports[report].select(F.lit(report).alias("report"), "position", F.col(name).alias("name"), F.col(n).alias("n_reviews"),
+                                   F.col(rating).alias("avg_rating"), F.col(measure).cast("double").alias("measure"))
+            for report, (name, n, rating, measure) in columns.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

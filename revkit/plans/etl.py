@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from revkit.operators import curate
 from revkit.operators import merge as M
 from revkit.plans import inputs
-from revkit.plans.lines import parse_review_lines
+from revkit.plans.lines import parse_review_lines, write_converted, written_records
 from revkit.session import work_path
-from revkit.sources.tables import RAW_PRODUCT_TYPES, RAW_REVIEW_TYPES, read_json, read_table, write_table
+from revkit.sources import lines as L
+from revkit.sources.tables import read_table, write_table
 
 
 def store_path(spark: SparkSession, base_dir: str) -> str:
@@ -45,15 +46,30 @@ def run_etl(spark: SparkSession, base_dir: str, store: str | None = None) -> Dat
                          store or store_path(spark, base_dir))
 
 
-def run_etl_from_json(spark: SparkSession, reviews: str, products: str, store: str) -> DataFrame:
+def etl_from_json_files(spark: SparkSession, reviews: str, products: str, store: str) -> DataFrame:
     """Curate and store raw records from JSON-lines files, plain or compressed.
 
     ``reviews`` and ``products`` are files, folders or patterns.  A field of another type than
-    expected is null.  Lines without any readable field hold no record and are left out;
-    ``lines.convert_text_files`` recovers other notations first.
+    expected is null, and lines that are no records are left out, as in ``run_etl_from_json``.
     """
-    return store_curated(read_json(spark, reviews, RAW_REVIEW_TYPES).dropna("all"),
-                         read_json(spark, products, RAW_PRODUCT_TYPES).dropna("all"), store)
+    def records(path: str) -> DataFrame:
+        lines = spark.read.text(path).select(F.lit(0).alias("line_id"), F.lit("").alias("source_file"), F.lit(None).alias("arrived_at"), F.col("value").alias("line"))
+        return L.records(L.classify_lines(lines))
+
+    return store_curated(L.raw_reviews(records(reviews)), L.raw_catalogue(records(products)), store)
+
+
+def run_etl_from_json(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """From delivered lines to JSON-lines files, and from these files to the three stored tables.
+
+    Returns (table, n_rows) for ``reviews``, ``products``, ``users`` and the ``rejected`` lines,
+    which go to a quarantine.  Redelivered lines and empty records stay.
+    """
+    out = store or store_path(spark, base_dir) + "-json"
+    written = {r["output"]: r["n_rows"] for r in write_converted(spark, base_dir, f"{out}/files").collect()}
+    counts = store_curated(L.raw_reviews(written_records(spark, f"{out}/files", "review")),
+                           L.raw_catalogue(written_records(spark, f"{out}/files", "catalogue")), out)
+    return counts.unionByName(spark.createDataFrame([("rejected", written["quarantine"])], counts.schema))
 
 
 def upsert_catalog_updates(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revkit.operators import graph as G
+from revkit.operators.pairs import co_reviewed_products
 from revkit.operators.relational import top_k, top_k_per_group
 from revkit.plans import inputs
 from revkit.session import checkpoint_dir, fresh_path
@@ -136,3 +137,8 @@ def run_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     for name, df in reports.items():
         write_table(df, out, name)
     return spark.read.parquet(f"{out.rstrip('/')}/top_influential_products")
+
+
+def co_reviewed_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products with common reviewers: a second co-purchase signal beside also_buy."""
+    return co_reviewed_products(inputs.raw_reviews(spark, base_dir, ["reviewerID", "asin"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revkit.session import fresh_path, path_exists, work_path
 from revkit.sources import lines as L
-from revkit.sources.tables import read_table, write_table
+from revkit.sources.tables import current_version, read_stored, read_table, write_table
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,13 +45,20 @@ def _write_classified(lines: DataFrame, out_dir: str) -> DataFrame:
     classified = lines.cache()
     write_table(L.records(classified).select("record", "kind"), out, "records", fmt="text", partition_by=["kind"])
     write_table(L.rejected(classified), out, "quarantine")
-    counts = [(f"records/{k}", spark.read.text(f"{out}/records/kind={k}").count()
-               if path_exists(spark, f"{out}/records/kind={k}") else 0) for k in ("review", "catalogue")]
-    counts.append(("quarantine", spark.read.parquet(f"{out}/quarantine").count()))
+    counts = [(f"records/{k}", written_records(spark, out, k).count()) for k in ("review", "catalogue")]
+    counts.append(("quarantine", read_stored(spark, out, "quarantine", "line_id bigint").count()))
     classified.unpersist()
     return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
+def written_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The records of one kind (column ``record``) from the JSON-lines files of ``write_converted``."""
+    path = f"{current_version(spark, out_dir, 'records')}/kind={kind}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "record string")
+    return spark.read.text(path).withColumnRenamed("value", "record")
+
+
 def records_of_files(spark: SparkSession, base_dir: str, prefix: str) -> DataFrame:
     """Records of the delivery files whose name starts with ``prefix``; other lines are not parsed."""
     return L.records(L.classify_lines(raw_lines(spark, base_dir).filter(F.col("source_file").startswith(prefix))))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revkit.operators import keyphrases as K
 from revkit.operators import sentiment as S
+from revkit.operators.topics import topics
 from revkit.plans import inputs
 from revkit.session import files_version, fresh_path, path_exists, work_path
 from revkit.sources.tables import save_model, table_path, write_table
@@ -39,6 +40,15 @@ def tf_idf_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.tf_idf(rows, S.vocabulary(rows))
 
 
+def complaint_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten topics of negative reviews, with their leading words and how many reviews they cover."""
+    rows = _token_rows(spark, base_dir).cache()
+    terms = [r["term"] for r in S.vocabulary(rows).orderBy("index").collect()]
+    found = topics(rows.filter("label = 0"), terms)
+    rows.unpersist()
+    return found
+
+
 def train_and_save(spark: SparkSession, base_dir: str) -> PipelineModel:
     """Train the classifier on ``base_dir`` and save it, replacing an earlier one."""
     rows = _token_rows(spark, base_dir).cache()

@@ -1,3 +1,6 @@
+-- fragment: price_expr
+CASE WHEN regexp_matches(replace(price, '$', ''), '^[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*$')
+              THEN try_cast(trim(replace(price, '$', '')) AS DOUBLE) END
 -- fragment: clean_text_expr
 trim(regexp_replace(replace(replace(replace(replace(replace(regexp_replace(reviewText, '<[^>]+>', ' ', 'g'), '&nbsp;', ' '), '&amp;', '&'), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')
 -- fragment: votes_expr
@@ -18,8 +21,7 @@ products AS (
          trim(regexp_replace(replace(replace(replace(regexp_replace(title, '<[^>]+>', ' ', 'g'), '&nbsp;', ' '), '&amp;', '&'), '&quot;', '"'), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ') AS title,
          brand,
          replace(main_cat, '&amp;', '&') AS main_cat,
-         CASE WHEN regexp_matches(replace(price, '$', ''), '^[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*$')
-              THEN try_cast(trim(replace(price, '$', '')) AS DOUBLE) END AS price,
+         {price_expr} AS price,
          regexp_replace(tech1, '<[^>]+>', '', 'g') AS tech1,
          regexp_replace(tech2, '<[^>]+>', '', 'g') AS tech2,
          translate(rank, '[]">', '') AS rank,
@@ -126,3 +128,16 @@ split AS (
               THEN 'train' ELSE 'test' END AS split
   FROM ratings r JOIN idx u ON u.kind = 'user' AND u.id = r.user_id JOIN idx p ON p.kind = 'product' AND p.id = r.product_id
 )
+-- fragment: history_cte
+counted AS (
+  SELECT *, lead(updated_at) OVER (PARTITION BY asin ORDER BY updated_at) AS valid_to FROM (
+    SELECT *, row_number() OVER (PARTITION BY asin, updated_at ORDER BY update_seq DESC) AS rn FROM catalog_updates
+  ) WHERE rn = 1
+),
+history AS (
+  SELECT asin, title, brand, main_cat, price, also_buy, CAST(NULL AS TIMESTAMPTZ) AS valid_from,
+         (SELECT min(updated_at) FROM catalog_updates u WHERE u.asin = p.asin) AS valid_to
+  FROM product_records p
+  UNION ALL
+  SELECT asin, title, brand, main_cat, price, also_buy, updated_at, valid_to FROM counted WHERE change = 'upsert'
+)

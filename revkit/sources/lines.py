@@ -64,7 +64,7 @@ def to_strict_json(line: str | None) -> tuple[str | None, str | None]:
     text = line.strip()
     try:
         value = json.loads(text, parse_constant=lambda _: None)
-    except ValueError:
+    except (ValueError, RecursionError):
         try:
             value = _python_literal(text)
         except (ValueError, SyntaxError, tokenize.TokenError, TypeError, MemoryError, RecursionError):
@@ -73,7 +73,7 @@ def to_strict_json(line: str | None) -> tuple[str | None, str | None]:
         return None, "not_an_object"
     try:
         return json.dumps(_no_nan(value), ensure_ascii=False, allow_nan=False), None
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, RecursionError):
         return None, "unparsable"
 
 
@@ -200,3 +200,18 @@ def parse_catalogue(recs: DataFrame) -> DataFrame:
         rank_field(v).alias("rank"),
         string_array_field(v, "also_buy").alias("also_buy"),
         string_array_field(v, "description").alias("description"))
+
+
+def raw_reviews(recs: DataFrame) -> DataFrame:
+    """Review records with all columns of the raw review table."""
+    v = F.try_parse_json("record")
+    style = F.try_variant_get(v, "$.style", "struct<format:string,color:string,size:string>")
+    return (parse_reviews(recs.select("record", style.alias("style"), string_array_field(v, "image").alias("image")), ("style", "image"))
+            .withColumn("reviewTime", F.lit(None).cast("string")))
+
+
+def raw_catalogue(recs: DataFrame) -> DataFrame:
+    """Catalogue records with all columns of the raw catalogue table."""
+    v = F.try_parse_json("record")
+    texts, lists = ("asin", "title", "brand", "main_cat", "price", "tech1", "tech2", "similar_item", "date"), ("description", "also_buy", "also_view", "category", "feature")
+    return recs.select(*[string_field(v, c).alias(c) for c in texts], rank_field(v).alias("rank"), *[string_array_field(v, c).alias(c) for c in lists])

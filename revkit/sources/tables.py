@@ -85,24 +85,49 @@ def save_model(spark: SparkSession, model, path: str) -> None:
 
 def write_table(df: DataFrame, store: str, name: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, options: dict | None = None) -> str:
-    """Replace the table ``<store>/<name>`` with the rows of ``df``.
+    """Replace the table ``<store>/<name>`` with the rows of ``df``; returns the folder of its files.
 
-    The rows are first written completely to a staging folder of this run; only then is the
-    staging folder renamed into place, after the previous version is moved aside to
-    ``<store>/_replaced/``.  A run stopped part-way leaves the old table untouched, so a rerun
-    ends in the same state and no table ever holds rows of two runs.  Previous versions are
-    kept for the owner of the store to remove.
+    Every run writes a version folder of its own.  Only when that is complete does one empty
+    marker file in ``_versions`` make it the current version, so a run stopped at any step leaves
+    the earlier version readable, and no reader ever sees rows of two runs.  Nothing is renamed,
+    which also suits object stores.  Earlier versions are kept for the owner of the store to
+    remove.  Read the table with ``read_stored``.
     """
-    run = uuid.uuid4().hex[:12]
-    base = store.rstrip("/")
-    staging = f"{base}/_staging/{name}-{run}"
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    table = f"{store.rstrip('/')}/{name}"
     writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    final = f"{base}/{name}"
-    publish(df.sparkSession, staging, final)
-    return final
+    writer.save(f"{table}/_{run}")
+    set_current(spark, table, run)
+    return f"{table}/_{run}"
+
+
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    fs, markers = _hadoop_fs(spark, f"{table}/_versions")
+    return sorted(f.getPath().getName() for f in fs.listStatus(markers)) if fs.exists(markers) else []
+
+
+def set_current(spark: SparkSession, table: str, run: str) -> None:
+    """Make a completely written version the current one of its table."""
+    last = _versions(spark, table)[-1:] or ["0-"]
+    fs, marker = _hadoop_fs(spark, f"{table}/_versions/{int(last[0].split('-')[0]) + 1:012d}-{run}")
+    fs.create(marker, False).close()
+
+
+def current_version(spark: SparkSession, store: str, name: str) -> str:
+    """The folder that holds the current version of a stored table."""
+    table = f"{store.rstrip('/')}/{name}"
+    versions = _versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no table at {table}")
+    return f"{table}/_{versions[-1].split('-')[1]}"
+
+
+def read_stored(spark: SparkSession, store: str, name: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """The current version of a table written by ``write_table``."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(current_version(spark, store, name))
 
 
 CSV_REPORT_OPTIONS = {
@@ -117,10 +142,13 @@ def export_csv(df: DataFrame, path: str) -> None:
     Only for small, bounded reports (top-k lists): the rows pass through one task.  Text is
     quoted with ``"`` and quotes are doubled, so commas, quotes and newlines read back
     unchanged; leading and trailing spaces are kept; null is written as an empty field and
-    the empty string as ``""``.  The folder is replaced like a table (see ``write_table``).
+    the empty string as ``""``.  The report is written completely before it takes the place of
+    an earlier one (see ``publish``).
     """
     parent, _, name = path.rstrip("/").rpartition("/")
-    write_table(df.coalesce(1), parent, name, fmt="csv", options=CSV_REPORT_OPTIONS)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.coalesce(1).write.format("csv").options(**CSV_REPORT_OPTIONS).save(staging)
+    publish(df.sparkSession, staging, path.rstrip("/"))
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -11,6 +11,7 @@ from revkit.operators import merge as M
 from revkit.plans import etl, inputs, lines
 from revkit.plans import sql as oracle_sql
 from revkit.sources import lines as L
+from revkit.sources.tables import read_stored
 from tests.oracle import assert_same
 
 # Made-up delivered lines covering each accepted and rejected form.
@@ -27,6 +28,8 @@ SAMPLE_LINES = [
     ('[{"asin": "B0AAAAAAAD"}]', None),
     ("<html><body>502 Bad Gateway</body></html>", None),
     ("{'a': __import__('os')}", None),
+    ('{"a": ' + "[" * 100_000, None),
+    ('{"a": ' + "[" * 100_000 + "]" * 100_000 + "}", None),
 ]
 
 
@@ -146,7 +149,7 @@ def test_run_etl_twice_same_tables(spark, sf001, tmp_path):
     first = sorted(etl.run_etl(spark, sf001, store).collect())
     second = sorted(etl.run_etl(spark, sf001, store).collect())
     assert first == second
-    assert spark.read.parquet(f"{store}/reviews").count() == dict(first)["reviews"]
+    assert read_stored(spark, store, "reviews").count() == dict(first)["reviews"]
 
 
 def test_convert_gzip_files(spark, tmp_path):
@@ -165,7 +168,7 @@ def test_convert_gzip_files(spark, tmp_path):
     out = str(tmp_path / "out")
     counts = {r["output"]: r["n_rows"] for r in lines.convert_text_files(spark, str(src), out).collect()}
     assert counts == {"records/review": 2, "records/catalogue": 1, "quarantine": 2}
-    recs = [json.loads(r["value"]) for r in spark.read.text(f"{out}/records/kind=review").collect()]
+    recs = [json.loads(r["record"]) for r in lines.written_records(spark, out, "review").collect()]
     assert sorted(r["asin"] for r in recs) == ["B0AAAAAAAA", "B0AAAAAAAB"]
     assert [r for r in recs if r["asin"] == "B0AAAAAAAB"][0] == {"asin": "B0AAAAAAAB", "overall": None, "verified": True}
 
@@ -177,7 +180,25 @@ def test_etl_from_json_files_equals_etl_from_tables(spark, sf0001, tmp_path):
     # Made up: lines that hold no record.
     spark.createDataFrame([("<html>error</html>",), ('{"asin": "B0',), ("",)], "value string").write.mode("append").text(f"{files}/reviews")
     want = etl.run_etl(spark, sf0001, stores[0]).collect()
-    assert etl.run_etl_from_json(spark, f"{files}/reviews", f"{files}/products", stores[1]).collect() == want
+    assert etl.etl_from_json_files(spark, f"{files}/reviews", f"{files}/products", stores[1]).collect() == want
     for table in ["reviews", "products", "users"]:
-        a, b = (spark.read.parquet(f"{store}/{table}") for store in stores)
+        a, b = (read_stored(spark, store, table) for store in stores)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), table
+
+
+def test_etl_from_delivered_lines(spark, tmp_path):
+    # Made-up deliveries: an empty record, a redelivered line, a listing without reviews and a broken line.
+    lines_in = [("reviews_1", '{"reviewerID": "U1", "asin": "B0A", "overall": "4", "style": {"color": "red"}}'), ("reviews_1", "{}"),
+                ("reviews_2", '{"reviewerID": "U1", "asin": "B0A", "overall": "4", "style": {"color": "red"}}'),
+                ("reviews_2", "{'reviewerID': 'U2', 'reviewerName': None, 'asin': 'B0B'}"), ("reviews_2", '{"asin": '),
+                ("meta_1", '{"asin": "B0A", "title": "One &amp; two", "price": "$3.50", "rank": ["1", "2"]}'), ("meta_1", '{"asin": "B0C"}'), ("meta_1", "{}")]
+    spark.createDataFrame([(i, f, datetime.datetime(2020, 1, 1), line) for i, (f, line) in enumerate(lines_in)],
+                          "line_id bigint, source_file string, arrived_at timestamp, line string").write.parquet(str(tmp_path / "review_lines.parquet"))
+    store = str(tmp_path / "store")
+    for _ in range(2):
+        counts = {r["table"]: r["n_rows"] for r in etl.run_etl_from_json(spark, str(tmp_path), store).collect()}
+        assert counts == {"reviews": 4, "users": 3, "products": 1, "rejected": 1}
+    listing = read_stored(spark, store, "products").first()
+    assert (listing["product_id"], listing["title"], listing["price"], listing["rank"]) == ("B0A", "One & two", 3.5, "1, 2")
+    reviews = read_stored(spark, store, "reviews").collect()
+    assert sorted((r["user_id"] or "", r["rating"] or 0.0, r["style"] and r["style"]["color"]) for r in reviews)[-2:] == [("U1", 4.0, "red"), ("U2", 0.0, None)]
