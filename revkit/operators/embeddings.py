@@ -35,8 +35,9 @@ def train(tokens: DataFrame, dim: int = 100, window: int = 5, min_count: int = 5
           num_partitions: int = 8) -> Word2VecModel:
     """Skip-gram vectors, one pass, fixed seed; training is spread over ``num_partitions`` tasks.
 
-    The vectors depend on how the texts are dealt to these tasks, so texts are dealt by their hash
-    and sorted: the same texts and seed give the same vectors on any number of cores.
+    Texts are dealt to them by their hash and sorted, whatever the layout of the input.  With one
+    task the same texts and seed always give the same vectors; with more, MLlib shuffles the
+    texts once again by itself, and the vectors vary slightly between runs.
     """
     tokens = tokens.repartition(num_partitions, F.xxhash64("tokens")).sortWithinPartitions("tokens")
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=1, seed=seed,

@@ -53,11 +53,11 @@ def test_topics_part_two_kinds_of_text(spark):
 
 
 @pytest.mark.parametrize("parts", [2, 7])
-def test_word_vectors_do_not_depend_on_the_layout(spark, parts):
+def test_word_vectors_of_one_task_do_not_depend_on_the_layout(spark, parts):
     texts = spark.createDataFrame([([f"w{(i * j) % 9}" for j in range(1, 8)],) for i in range(300)], "tokens array<string>")
 
     def vectors(frame):
-        return {r["word"]: r["vector"] for r in embeddings.vectors(embeddings.train(frame, dim=4, min_count=1)).collect()}
+        return {r["word"]: r["vector"] for r in embeddings.vectors(embeddings.train(frame, dim=4, min_count=1, num_partitions=1)).collect()}
 
     want, got = vectors(texts.coalesce(1)), vectors(texts.repartition(parts))
     assert want.keys() == got.keys()
