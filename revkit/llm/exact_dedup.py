@@ -37,7 +37,8 @@ def deduplicate(docs: DataFrame, index: str, buckets: int, id_col: str = "doc_id
     Returns one row per input row: ``doc_id``, ``digest``, ``keep_id`` (the document that
     stands for this text), ``group_size`` (rows of this delivery with this text) and ``kept``.
     Of equal new texts the row with the largest id stays; a text that the index already holds
-    keeps its earlier document and drops every new copy.  Of wholly equal rows one stays.  A
+    keeps its earlier document and drops every new copy.  That document itself stays whenever it
+    is delivered again, so repeating a delivery gives the same result.  Of wholly equal rows one stays.  A
     null text equals an empty one; a null id sorts below all others.  An empty delivery gives
     an empty result.
     """
@@ -55,8 +56,11 @@ def deduplicate(docs: DataFrame, index: str, buckets: int, id_col: str = "doc_id
     (new.select("digest", "keep_id").repartition(buckets, "digest").sortWithinPartitions("digest")
      .write.insertInto(index))
     known = (groups.join(new.select("digest"), "digest", "left_anti")
-             .join(stored.hint("merge"), "digest")
-             .select("digest", "keep_id", F.lit(None).cast("bigint").alias("row"), "group_size"))
+             .join(stored.hint("merge"), "digest").select("digest", "keep_id", "group_size"))
+    # The document that the index names may be delivered once more, after a stop for example.
+    again = (hashed.join(known.select("digest", "keep_id"), "digest").filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+             .groupBy("digest").agg(F.max("row").alias("row")))
+    known = known.join(again, "digest", "left").select("digest", "keep_id", "row", "group_size")
     # As a stored table this side has no layout of its own, so adaptive execution may split
     # the partition of a text that has very many copies.
     keepers = materialize(new.unionByName(known).withColumnRenamed("row", "keep_row"), "keepers")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from revkit.llm.common import materialize
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    r"|<[!?][^<>]*>|<(/?)([a-z][a-z0-9-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Whole class names, ids and roles; ``has-sidebar`` or ``comments-open`` describe a layout, not a side part.
 SIDE_NAME = re.compile(
@@ -30,8 +31,12 @@ SIDE_NAME = re.compile(
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|"
     r"breadcrumbs?|share|sharing|social|related|comments?|replies|footer|nav|navigation|navbar|popup|modal|search)"
     r"(?:[_-](?:banner|bar|box|buttons?|form|items?|links?|lists?|menu|notice|posts|articles|slot|unit|widget))?(?!\S)", re.I)
-SIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "iframe", "object"}
+SIDE_TAGS = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "iframe", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements whose start ends an open paragraph, and those that end an earlier one of their kind within a list or row.
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3",
+                  "h4", "h5", "h6", "header", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+ENDS_ITEM = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BREAK = "\0"  # between blocks; no character of a page
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -41,17 +46,26 @@ def split_page(page: str | None) -> tuple[bool, list[str], list[str]]:
     """Whether the page declares an article, its blocks of main text, and those outside the article.
 
     Without an article, all undeclared text counts as main text.
-    A part named like a side part is layout if it holds the page's article.  It is not if an article
-    stands outside such parts, or if it lies outside the page's main element: teasers and comments
-    are often written as articles too.
+    A form, or a part named like a side part, is layout if it holds the page's article.  It is not if
+    an article stands outside such parts, or if it lies outside the page's main element: teasers and
+    comments are often written as articles too.  On a page without an article, a form around most of
+    the text is layout.
     """
     page = (page or "").replace(BREAK, "")
-    pieces: list[tuple[str, tuple[int, ...], int]] = []  # text, enclosing named side parts, enclosing articles
-    stack: list[tuple[str, int, tuple[int, ...], int]] = []  # tag, enclosing side tags, and the same two
-    mains: list[tuple[int, ...]] = []  # the named side parts around each
-    articles: list[tuple[tuple[int, ...], bool]] = []  # the same, and whether a main element is around it
-    side = main = at = 0
-    named: tuple[int, ...] = ()
+    pieces: list[tuple[str, int, int]] = []  # text, innermost named side part, enclosing articles
+    stack: list[tuple[str, int, int, int]] = []  # tag, enclosing side tags, and the same two
+    opened: Counter[str] = Counter()
+    around, forms = [0], set()  # for each named side part the next one around it; 0 is the page
+    mains: list[int] = []  # the named side part around each
+    articles: list[tuple[int, bool]] = []  # the same, and whether a main element is around it
+    side = named = main = at = 0
+
+    def close(depth: int) -> None:
+        nonlocal side, named, main
+        _, side, named, main = stack[depth]
+        opened.subtract(above[0] for above in stack[depth:])
+        del stack[depth:]
+
     for tag in TAG.finditer(page):
         if not side and tag.start() > at:
             pieces.append((html.unescape(page[at:tag.start()]), named, main))
@@ -60,16 +74,20 @@ def split_page(page: str | None) -> tuple[bool, list[str], list[str]]:
         if not name:
             continue
         if name not in INLINE:
-            pieces.append((BREAK, (), 0))
-            pieces.append((BREAK, (), 1))
+            pieces.append((BREAK, 0, 0))
+            pieces.append((BREAK, 0, 1))
         if tag[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    _, side, named, main = stack[i]
-                    del stack[i:]
-                    break
+            if opened[name]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
         elif name not in VOID and not tag[4].endswith("/"):
+            ended = {"p"} if name in ENDS_PARAGRAPH else ENDS_ITEM.get(name, set())
+            depth = len(stack) - 1
+            while ended and depth >= 0 and (stack[depth][0] in INLINE or stack[depth][0] == "p") and stack[depth][0] not in ended:
+                depth -= 1
+            if depth >= 0 and stack[depth][0] in ended:
+                close(depth)
             stack.append((name, side, named, main))
+            opened[name] += 1
             names = " ".join(x for a in ATTRIBUTE.findall(tag[4]) for x in a) if tag[4] else ""
             if name in SIDE_TAGS or (name == "header" and not main):
                 side += 1
@@ -78,17 +96,31 @@ def split_page(page: str | None) -> tuple[bool, list[str], list[str]]:
                     if name == "main":
                         mains.append(named)
                     else:
-                        articles.append((named, any(above[0] == "main" for above in stack)))
+                        articles.append((named, opened["main"] > 0))
                     main += 1
-            elif name not in {"body", "html"} and SIDE_NAME.search(names):
-                named = (*named, at)
+            elif name == "form" or (name not in {"body", "html"} and SIDE_NAME.search(names)):
+                around.append(named)
+                named = len(around) - 1
+                if name == "form":
+                    forms.add(named)
     if not side and at < len(page):
         pieces.append((html.unescape(page[at:]), named, main))
-    held = [parts for parts, in_main in articles if in_main or () not in mains] or mains
-    layout = set() if () in held else {part for parts in held for part in parts}
+    held = [part for part, in_main in articles if in_main or 0 not in mains] or mains
+    layout = {0} | (set() if 0 in held else set(held))
+    if not held and forms:
+        size = np.bincount([part for _, part, _ in pieces], [len(text) for text, _, _ in pieces], len(around))
+        for part in range(len(around) - 1, 0, -1):  # parts are numbered from the outside in
+            size[around[part]] += size[part]
+        layout |= {part for part in forms if 2 * size[part] > size[0]}
+    for part in range(len(around) - 1, 0, -1):
+        if part in layout:
+            layout.add(around[part])
+    shown = [True]
+    for part in range(1, len(around)):
+        shown.append(part in layout and shown[around[part]])
     parts_of: tuple[list[str], list[str]] = [], []
-    for text, parts, inside in pieces:
-        if layout.issuperset(parts):
+    for text, part, inside in pieces:
+        if shown[part]:
             parts_of[bool(inside) != bool(held)].append(text)
     main_text, other = ([" ".join(x) for b in "".join(texts).split(BREAK) if (x := b.split())] for texts in parts_of)
     return bool(held), main_text, other

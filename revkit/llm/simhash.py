@@ -172,8 +172,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
                     text_col: str = "text") -> DataFrame:
     """Fingerprint every document and group those linked through at most ``distance`` bits.
 
-    Returns one row per input row: ``doc_id``, ``fp`` (64 bits as a signed long) and
-    ``component_id``, the smallest id reachable over links, its own included.  Copies share a
+    Returns one row per input row: ``doc_id``, ``fp`` (64 bits as a signed long),
+    ``component_id``, the smallest id reachable over links, its own included, and ``text_hash``.  Copies share a
     fingerprint and enter the search once.  Null, empty and blank texts have fingerprint 0 and
     link like any other.  Rows with a null id get a fingerprint and the component of the other
     rows near it, or null if there are none.
@@ -183,18 +183,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
         for batch in texts:
             yield pd.Series(np.array([fingerprint(t, shingle) for t in batch], dtype=np.uint64).view(np.int64))
 
-    hashed = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), simhash(F.col(text_col)).alias("fp")),
-                         "fingerprints")
+    hashed = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                                     simhash(F.col(text_col)).alias("fp")), "fingerprints")
     prints = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL"), "distinct-prints")
     groups = connected_components(prints.select("id"), link_fingerprints(prints, distance))
     components = materialize(prints.join(groups, "id").select("fp", F.col("component").alias("component_id")), "components")
-    return hashed.join(components, "fp", "left").select("doc_id", "fp", "component_id")
+    return hashed.join(components, "fp", "left").select("doc_id", "fp", "component_id", "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The documents with one of each near-duplicate group, the one with the smallest id."""
+    """The documents with one of each near-duplicate group, the one with the smallest id.
+
+    Different texts that share an id are judged each on its own.  Rows without an id stay.
+    """
     groups = near_duplicates(docs, shingle, distance, id_col, text_col)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    rows = docs.select(F.struct("*").alias("_doc"), F.col(id_col).cast("bigint").alias("_id"))
-    return rows.join(dropped, "_id", "left_anti").select("_doc.*")
+    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(id_col).cast("bigint").alias("_id"), F.xxhash64(text_col).alias("_text"))
+    return rows.join(dropped, ["_id", "_text"], "left_anti").select("_doc.*")

@@ -40,9 +40,10 @@ class PieceCache(dict):
         return value
 
 
-def encoder(text: str) -> Callable[[str], list[int]]:
+def encoder(tokenizer: str | Tokenizer) -> Callable[[str], list[int]]:
     """A function from a text to its token ids, without added begin and end tokens."""
-    tokenizer = Tokenizer.from_str(text)
+    if isinstance(tokenizer, str):
+        tokenizer = Tokenizer.from_str(tokenizer)
     return lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
 
 
@@ -65,7 +66,7 @@ class WordEncoder:
         self.odd = regex.compile("|".join([*special, "[^\x00-\u052F]"])).search
         self.split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.normalize = tokenizer.normalizer.normalize_str
-        self.merge, self.encode = tokenizer.model.tokenize, encoder(text)
+        self.merge, self.encode = tokenizer.model.tokenize, encoder(tokenizer)
         self.parts = PieceCache(self._part)
 
     def _part(self, part: str) -> bytes:
@@ -74,7 +75,7 @@ class WordEncoder:
 
     def __call__(self, word: str) -> bytes:
         if word.isalpha() and max(word) < "\u0130":  # one part, and lower case is all that normalising does
-            return self.parts[word.lower()]
+            return self._part(word.lower())  # whoever calls keeps whole words, so they need no second place here
         # Control characters, rare scripts and spelled-out special tokens are left to the tokenizer.
         if not word.isprintable() or self.odd(word):
             return array("I", self.encode(word)).tobytes()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -52,6 +53,18 @@ def test_exact_copies(spark, docs, empty, tmp_path):
     again = exact_dedup.deduplicate(more, index, 4).collect()
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in again) == [(0, 0, True), (100, 4, False), (101, 101, False), (101, 101, True)]
     assert exact_dedup.deduplicate(empty, index, 4).count() == 0
+    # The same deliveries again, as after a stop, keep the same documents.
+    first = sorted((r.doc_id, r.keep_id, r.kept) for r in rows)
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in exact_dedup.deduplicate(docs, index, 4).collect()) == first
+    repeated = exact_dedup.deduplicate(more, index, 4).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in repeated) == sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in again)
+
+
+def test_near_copies_are_told_apart_by_text(spark):
+    near = "a b c d e f g h i j k l m n o p q r s t"
+    rows = [(1, near), (2, near), (2, "something else entirely in this row"), (None, near)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[3]]))
 
 
 def test_drop_copies_keeps_columns(spark, docs, tmp_path):
@@ -274,6 +287,26 @@ def test_layout_wrappers_are_no_side_parts(page):
     assert page_text.split_page(f"<body>{page}</body>")[1] == ["All of it"]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<form id=aspnet><article>Story</article></form>", ["Story"]),
+    ("<form><div>A long story without an article element.</div></form><div>Top</div>", ["A long story without an article element.", "Top"]),
+    ("<div>A story that is longer than its form.</div><form>Your name</form>", ["A story that is longer than its form."]),
+    ('<p class="notice">Note<p>Story one<p>Story two', ["Story one", "Story two"]),
+    ("<ul><li class=ad>Buy<li>Item<ul><li>Inner</ul></ul>", ["Item", "Inner"]),
+    ("<a title=it's>link</a><p>don't stop</p>", ["link", "don't stop"]),
+    ('<p title="a > b">text</p>', ["text"]),
+])
+def test_untidy_markup(page, text):
+    assert page_text.split_page(f"<body>{page}</body>")[1] == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div class=menu>", "</b>", '<p title="', "<!", "<p>x", "<li><b>", "<article>"])
+def test_long_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    page_text.split_page(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_license_notices(docs, empty, spark):
     text = "Some words first. Released under the MIT license! And then: licensed under the Apache License, version 2.0"
     frame = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
