@@ -71,11 +71,20 @@ def deduplicate(docs: DataFrame, index: str, buckets: int, id_col: str = "doc_id
 
 def drop_copies(docs: DataFrame, index: str, buckets: int, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
-    """The documents that ``deduplicate`` keeps, with all their columns."""
+    """The documents that ``deduplicate`` keeps, with all their columns.
+
+    Which documents go is stored first: Spark then knows the size of that list, and while it is
+    small no text is shuffled.
+    """
     # A null id takes part as the smallest number, so that it joins like any other.
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63)))
-    kept = (deduplicate(docs.withColumn(id_col, key), index, buckets, id_col, text_col).filter("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")))
+    same = ["_id", "_digest"]
+    judged = deduplicate(docs.withColumn(id_col, key), index, buckets, id_col, text_col)
+    odd = materialize(judged.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+                      .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).filter("NOT kept OR n > 1"), "copies")
     rows = docs.select(F.struct("*").alias("_doc"), key.alias("_id"), text_digest(F.col(text_col)).alias("_digest"))
-    return (rows.join(kept, ["_id", "_digest"], "left_semi")
-            .dropDuplicates(["_id", "_digest"]).select("_doc.*"))
+    stay = rows.join(odd.select(same), same, "left_anti")
+    repeated = odd.filter("kept")  # one text several times under one id
+    if not repeated.isEmpty():
+        stay = stay.unionByName(rows.join(repeated.select(same), same, "left_semi").dropDuplicates(same))
+    return stay.select("_doc.*")

@@ -200,8 +200,10 @@ def mixed_documents(docs: DataFrame, levels: int = 4, seed: int = 17, id_col: st
     place in a stored copy of ``docs``, so null and repeated ids do no harm.
     """
     stored = materialize(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "mix-input")
-    drawn = (mix(stored.select("_doc.*", "_row"), levels=levels, seed=seed, id_col=id_col, row_col="_row", **options)
-             .filter("copies > 0").select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.explode("shards").alias("_shard")))
+    # Stored, so that Spark knows the size of this list when it plans the join with the texts.
+    drawn = materialize(
+        mix(stored.select("_doc.*", "_row"), levels=levels, seed=seed, id_col=id_col, row_col="_row", **options)
+        .filter("copies > 0").select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.explode("shards").alias("_shard")), "drawn")
     return (stored.join(drawn, "_row")
             .repartition(1 << levels, "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 2), "_id", "_shard"))
             .select("_doc.*"))

@@ -195,9 +195,12 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4, id_co
                      text_col: str = "text") -> DataFrame:
     """The documents with one of each near-duplicate group, the one with the smallest id.
 
-    Different texts that share an id are judged each on its own.  Rows without an id stay.
+    Different texts that share an id are judged each on its own.  Rows without an id stay.  Which
+    documents go is stored first: Spark then knows the size of that list, and while it is small no
+    text is shuffled.
     """
     groups = near_duplicates(docs, shingle, distance, id_col, text_col)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+    dropped = materialize(groups.filter("doc_id <> component_id")
+                          .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")), "near-copies")
     rows = docs.select(F.struct("*").alias("_doc"), F.col(id_col).cast("bigint").alias("_id"), F.xxhash64(text_col).alias("_text"))
     return rows.join(dropped, ["_id", "_text"], "left_anti").select("_doc.*")
