@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revkit.operators.relational import with_global_position
 from revkit.session import checkpoint_dir
 
 NO_TITLE = "No Title"
@@ -226,3 +227,48 @@ def largest_component(components: DataFrame, vertices: DataFrame) -> DataFrame:
         [(row_counts["n_vertices"], row_counts["n_catalog"], row_top["n_components"],
           -t["neg"] if t else None, t["component"] if t else None)],
         "n_vertices bigint, n_catalog bigint, n_components bigint, largest_size bigint, largest_component string")
+
+
+def clustering(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, n_neighbors, n_triangles, clustering) of every vertex in the simple undirected graph.
+
+    ``clustering`` is the share of pairs of neighbours that are neighbours themselves, null with
+    fewer than two neighbours.  Every link is kept at its end with fewer neighbours.  No vertex then
+    keeps more links than the square root of twice their number, so a hub's pairs are never listed,
+    yet every triangle is found once.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = _canonical(edges, "src", "dst").checkpoint(eager=True)
+    degree = (links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id")
+              .agg(F.count(F.lit(1)).alias("n_neighbors")).checkpoint(eager=True))
+    ends = (links.join(degree.select(F.col("id").alias("u"), F.struct("n_neighbors", "id").alias("a")), "u")
+            .join(degree.select(F.col("id").alias("v"), F.struct("n_neighbors", "id").alias("b")), "v"))
+    kept = ends.select(F.least("a", "b")["id"].alias("at"), F.greatest("a", "b")["id"].alias("to"))
+    wedges = (kept.withColumnRenamed("to", "u").join(kept.withColumnRenamed("to", "v"), "at").filter(F.col("u") < F.col("v")))
+    triangles = (wedges.join(links, ["u", "v"]).select(F.explode(F.array("at", "u", "v")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles")))
+    n, found = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("n_neighbors", "n_triangles"))
+    return (vertices.select("id").join(degree, "id", "left").join(triangles, "id", "left")
+            .select("id", n.alias("n_neighbors"), found.alias("n_triangles"))
+            .withColumn("clustering", F.when(F.col("n_neighbors") > 1, 2 * F.col("n_triangles") / (F.col("n_neighbors") * (F.col("n_neighbors") - 1)))))
+
+
+def rank_by_price(ranks: DataFrame, products: DataFrame, bands: int = 10) -> DataFrame:
+    """Vertex ranks summed up in ``bands`` price bands of equal size, band 1 the cheapest.
+
+    A product's price is the lowest of its listings; products without a finite price are left out.
+    Where the products do not divide evenly, the first bands hold one more.
+    """
+    price = F.when(~F.isnan("price") & (F.abs("price") != float("inf")), F.col("price"))
+    prices = products.groupBy(F.col("product_id").alias("id")).agg(F.min(price).alias("price")).filter("price IS NOT NULL")
+    placed = with_global_position(ranks.join(prices, "id"), [F.asc("price"), F.asc("id")], "place", 0, "bigint")
+    n = placed.count()
+    size, larger = n // bands, n % bands
+    edge = larger * (size + 1)
+    band = (F.when(F.col("place") < edge, F.floor(F.col("place") / (size + 1)))
+            .otherwise(larger + F.floor((F.col("place") - edge) / max(size, 1))) + 1)
+    sums = placed.groupBy(band.cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("n_products"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        F.avg("rank").alias("mean_rank"), F.sum("rank").alias("total"))
+    return sums.select("band", "n_products", "min_price", "max_price", "mean_rank",
+                       (F.col("total") / F.sum("total").over(Window.partitionBy())).alias("rank_share"))

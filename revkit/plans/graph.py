@@ -142,3 +142,13 @@ def run_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 def co_reviewed_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of products with common reviewers: a second co-purchase signal beside also_buy."""
     return co_reviewed_products(inputs.raw_reviews(spark, base_dir, ["reviewerID", "asin"]))
+
+
+def co_purchase_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely each product's co-purchase neighbours are linked among themselves."""
+    return G.clustering(*_graph(spark, base_dir, materialise=True))
+
+
+def centrality_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank by price level: are cheap products the connectors of the co-purchase graph?"""
+    return G.rank_by_price(pagerank(spark, base_dir), inputs.products(spark, base_dir).select("product_id", "price"))

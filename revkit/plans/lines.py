@@ -86,3 +86,8 @@ def convert_text_files(spark: SparkSession, source: str, out_dir: str) -> DataFr
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.col("value").alias("line"))
     return _write_classified(L.classify_lines(raw), out_dir)
+
+
+def infer_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields and types that delivered records really hold, so that drift shows before a load."""
+    return L.infer_schema(L.records(classified_lines(spark, base_dir)))

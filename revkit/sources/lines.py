@@ -17,6 +17,7 @@ import json
 import math
 import sys
 import tokenize
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -215,3 +216,36 @@ def raw_catalogue(recs: DataFrame) -> DataFrame:
     v = F.try_parse_json("record")
     texts, lists = ("asin", "title", "brand", "main_cat", "price", "tech1", "tech2", "similar_item", "date"), ("description", "also_buy", "also_view", "category", "feature")
     return recs.select(*[string_field(v, c).alias(c) for c in texts], rank_field(v).alias("rank"), *[string_array_field(v, c).alias(c) for c in lists])
+
+
+_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+def field_types(record: str) -> set[tuple[str, str]]:
+    """Every path of a JSON record with the types found there, at any depth.
+
+    ``a.b`` is the key b of the object at a, and ``a[]`` an element of the array at a.
+    """
+    found, open_values = set(), [("", json.loads(record))]
+    while open_values:
+        path, value = open_values.pop()
+        inner = ([(f"{path}.{k}" if path else k, v) for k, v in value.items()] if isinstance(value, dict)
+                 else [(f"{path}[]", v) for v in value] if isinstance(value, list) else [])
+        found.update((p, _JSON_TYPES[type(v)]) for p, v in inner)
+        open_values += [(p, v) for p, v in inner if isinstance(v, (dict, list))]
+    return found
+
+
+def _count_fields(batches):
+    for batch in batches:
+        counts = Counter((kind, *field) for kind, record in zip(batch["kind"], batch["record"]) for field in field_types(record))
+        yield pd.DataFrame([(*field, n) for field, n in counts.items()], columns=["kind", "path", "type", "n"])
+
+
+def infer_schema(recs: DataFrame) -> DataFrame:
+    """(kind, path, type, n_records): the fields that the records hold and how many hold each type.
+
+    Fields are counted within each batch first, so only sums are shuffled.
+    """
+    return (recs.select("kind", "record").mapInPandas(_count_fields, "kind string, path string, type string, n bigint")
+            .groupBy("kind", "path", "type").agg(F.sum("n").alias("n_records")))
