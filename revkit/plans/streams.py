@@ -93,3 +93,10 @@ def stream_score_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     _await(R.start_scoring(R.ingested_stream(spark, out), model, out))
     scores = spark.read.parquet(f"{out}/scores")
     return R.with_first_arrivals(spark, scores, out).select("line_id", "asin", "overall", "probability", "prediction")
+
+
+def stream_negative_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert for every run of three or more negative reviews of a product, in order of arrival."""
+    out = ingest(spark, base_dir)
+    _await(R.start_streak_alerts(spark, out))
+    return R.streak_alerts(spark, out)

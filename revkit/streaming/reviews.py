@@ -6,6 +6,7 @@ Layout under one output folder:
 * ``quarantine/``  -- lines that are not records, with the reason (exactly-once file sink)
 * ``scores/``      -- sentiment scores of ingested reviews (exactly-once file sink)
 * ``arrivals/``    -- per distinct line text, when and under which id it first arrived
+* ``streaks/changes/batch=<id>/`` -- alerts of the products that each micro-batch touched
 * ``<name>/changes/batch=<id>/`` -- running aggregates, rows changed by each micro-batch
 * ``_checkpoints/<name>/`` -- progress and state of every query
 
@@ -22,15 +23,17 @@ as a stream, which Spark does through the sink's own commit log.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revkit.functions import text as TX
 from revkit.operators import sentiment as S
+from revkit.operators.relational import top_k_per_group
 from revkit.session import path_exists, rename_path
 from revkit.sources import lines as L
 
@@ -122,6 +125,11 @@ def start_changelog(agg: DataFrame, out_dir: str, name: str, available_now: bool
     ``batch=<id>``; a replayed batch whose folder already exists was committed before and
     is skipped, so every batch lands exactly once and nothing is deleted.
     """
+    return _start_batches(agg, "update", lambda batch: batch, out_dir, name, available_now)
+
+
+def _start_batches(stream: DataFrame, mode: str, result: Callable[[DataFrame], DataFrame], out_dir: str, name: str, available_now: bool):
+    """Write ``result`` of every micro-batch to a folder of its own, exactly once."""
     target = f"{out_dir.rstrip('/')}/{name}/changes"
     staging = f"{out_dir.rstrip('/')}/{name}/_staging"
 
@@ -130,10 +138,10 @@ def start_changelog(agg: DataFrame, out_dir: str, name: str, available_now: bool
         if path_exists(batch.sparkSession, final):
             return
         attempt = f"{staging}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(attempt)
+        result(batch).write.parquet(attempt)
         rename_path(batch.sparkSession, attempt, final)
 
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
               .option("checkpointLocation", _checkpoint(out_dir, name)))
     return _trigger(writer, available_now).start()
 
@@ -203,3 +211,60 @@ def start_scoring(ingested: DataFrame, model: PipelineModel, out_dir: str, avail
     writer = (scored_reviews(ingested, model).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", _checkpoint(out_dir, "scores")))
     return _trigger(writer, available_now).start(f"{out_dir.rstrip('/')}/scores")
+
+
+def negative_streaks(ingested: DataFrame, length: int = 3, below: float = 3.0) -> DataFrame:
+    """(line_id, asin, started_at, alert_at) for every run of at least ``length`` negative reviews of a product.
+
+    A product's rated reviews follow each other by arrival time, then id, and one that is not
+    negative ends a run.  Runs are told apart by how many such reviews came before.  These are
+    counted within each day and over the days, so a product with very many reviews is spread over
+    tasks, and of every run only the first ``length`` reviews are shuffled.
+    """
+    day = F.coalesce(F.to_date("arrived_at"), F.lit("0001-01-01").cast("date"))
+    rated = (ingested.filter(F.col("asin").isNotNull() & F.col("overall").isNotNull())
+             .select("asin", "line_id", "arrived_at", day.alias("day"), (F.col("overall") < below).alias("negative")))
+    ended = F.when(~F.col("negative"), 1).otherwise(0)
+    days = rated.groupBy("asin", "day").agg(F.sum(ended).alias("ended"))
+    earlier = F.sum("ended").over(Window.partitionBy("asin").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    before = days.select("asin", "day", F.coalesce(earlier, F.lit(0)).alias("before"))
+    today = F.sum(ended).over(Window.partitionBy("asin", "day").orderBy("arrived_at", "line_id").rowsBetween(Window.unboundedPreceding, 0))
+    runs = (rated.withColumn("today", today).filter("negative").join(before, ["asin", "day"])
+            .select("asin", "line_id", "arrived_at", (F.col("before") + F.col("today")).alias("run")))
+    first = top_k_per_group(runs, ["asin", "run"], [F.asc("arrived_at"), F.asc("line_id")], length)
+    return (first.groupBy("asin", "run").agg(
+        F.max(F.when(F.col("position") == length, F.col("line_id"))).alias("line_id"), F.min("arrived_at").alias("started_at"),
+        F.max(F.when(F.col("position") == length, F.col("arrived_at"))).alias("alert_at"))
+        .filter("line_id IS NOT NULL").select("line_id", "asin", "started_at", "alert_at"))
+
+
+def start_streak_alerts(spark: SparkSession, out_dir: str, available_now: bool = True):
+    """Keep the alerts of negative streaks up to date with the ingest in ``out_dir``.
+
+    Lines may be delivered in any order, and one that arrived earlier can join or part streaks.  A
+    micro-batch therefore judges the products that it touches anew, and its alerts replace theirs.
+    A product left without an alert gets one row of nulls.
+    """
+    out = out_dir.rstrip("/")
+    moved = (spark.readStream.schema("line_hash string, arrived_at timestamp, line_id bigint")
+             .option("recursiveFileLookup", True).parquet(f"{out}/arrivals/changes"))
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        reviews = ingested(batch.sparkSession, out).select("line_hash", "asin", "overall", "arrived_at", "line_id")
+        touched = reviews.join(batch.distinct(), "line_hash", "left_semi").select("asin").filter("asin IS NOT NULL").distinct()
+        found = negative_streaks(reviews.join(touched, "asin", "left_semi"))
+        return touched.join(found, "asin", "left")
+
+    changed = ingested_stream(spark, out).select("line_hash").unionByName(moved.select("line_hash"))
+    return _start_batches(changed, "append", alerts, out, "streaks", available_now)
+
+
+def streak_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The present alerts: for every product those of the last micro-batch that touched it."""
+    path = f"{out_dir.rstrip('/')}/streaks/changes"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "line_id bigint, asin string, started_at timestamp, alert_at timestamp")
+    changes = spark.read.parquet(path)
+    last = changes.groupBy("asin").agg(F.max("batch").alias("batch"))
+    return (changes.join(last, ["asin", "batch"], "left_semi").filter("line_id IS NOT NULL")
+            .select("line_id", "asin", "started_at", "alert_at"))

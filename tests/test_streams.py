@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -91,3 +92,42 @@ def test_resume_after_stop_gives_batch_result(spark, sf001, tmp_path, chunked_so
     assert got.count() > first_run
     assert {r["line_id"] for r in got.collect()} == _batch_first_arrivals(spark, sf001)
     assert run().count() == got.count()
+
+
+def _streaks(reviews, length=3):
+    """Every third review of an unbroken run of negative ones, found by walking through each product's reviews."""
+    alerts, runs = set(), {}
+    for r in sorted(reviews, key=lambda r: (r["arrived_at"], r["line_id"])):
+        if r["asin"] is None or r["overall"] is None:
+            continue
+        run = runs.setdefault(r["asin"], [])
+        if r["overall"] >= 3:
+            run.clear()
+            continue
+        run.append(r["arrived_at"])
+        if len(run) == length:
+            alerts.add((r["line_id"], r["asin"], run[0], r["arrived_at"]))
+    return alerts
+
+
+def test_streaks_of_made_up_reviews(spark):
+    """Ratings from a fixed pattern over several days, with ties in arrival time and missing ratings."""
+    start = datetime.datetime(2020, 1, 1)
+    rows = [(i, f"p{i % 3}", start + datetime.timedelta(hours=5 * (i // 2)), [1.0, 2.0, None, 2.5, 5.0, 1.0, 1.0, 3.0][(i * i // 7) % 8])
+            for i in range(400)]
+    reviews = spark.createDataFrame(rows, "line_id bigint, asin string, arrived_at timestamp, overall double")
+    want = _streaks(reviews.collect())
+    assert len(want) > 10 and {tuple(r) for r in R.negative_streaks(reviews).collect()} == want
+
+
+def test_streak_alerts_follow_late_deliveries(spark, tmp_path, chunked_source):
+    src, deliver = chunked_source
+    out = str(tmp_path / "out")
+    for part in (3, 1, 2):
+        deliver(part)
+        for q in R.start_ingest(spark, src, out):
+            q.awaitTermination()
+        R.start_streak_alerts(spark, out).awaitTermination()
+        found = [tuple(r) for r in R.streak_alerts(spark, out).collect()]
+        assert len(found) == len(set(found)) and set(found) == _streaks(R.ingested(spark, out).collect())
+    assert found
