@@ -17,10 +17,14 @@ from revkit.operators.neighbors import cosine_top_k
 
 
 def corpus(reviews: DataFrame, min_length: int = 10) -> DataFrame:
-    """One token array per qualifying review (repeats kept)."""
-    texts = reviews.filter(F.col("review_text").isNotNull() & (F.length("review_text") > min_length))
-    split = texts.select(F.array_remove(F.split(T.letters_only(F.col("review_text"), "space_untrimmed"),
-                                                "[ \\t\\n\\x0B\\f\\r]"), "").alias("raw_tokens"))
+    """One token array per qualifying review (repeats kept).
+
+    Exploding an array of one value keeps filters on that value from moving below it, where they
+    would clean and split every text once more.
+    """
+    texts = reviews.select(F.explode(F.array("review_text")).alias("text")).filter(F.length("text") > min_length)
+    tokens = F.array_remove(F.split(T.letters_only(F.col("text"), "space_untrimmed"), "[ \\t\\n\\x0B\\f\\r]"), "")
+    split = texts.select(F.explode(F.array(tokens)).alias("raw_tokens"))
     remover = StopWordsRemover(inputCol="raw_tokens", outputCol="tokens", stopWords=T.ENGLISH_STOP_WORDS)
     return remover.transform(split).select("tokens")
 
