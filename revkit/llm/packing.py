@@ -111,14 +111,14 @@ def slots(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[in
     return out
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str, text_col: str) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str, text_col: str, cached: int) -> DataFrame:
     """Tokenize every document and cut it into pieces of at most ``capacity`` ids."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # White space separates tokens and is dropped, so words can be encoded one by one.
-        words = PieceCache(WordEncoder(shared.value))
+        words = PieceCache(WordEncoder(shared.value, cached), limit=cached)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -134,7 +134,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
 
 
 def pack(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", tokenizer_dir: str | None = None, end_id: int = 2,
-         capacity: int = 4096, unit: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         capacity: int = 4096, unit: int = 16, id_col: str = "doc_id", text_col: str = "text", cached: int = 1 << 19) -> DataFrame:
     """Lay all documents into sequences of at most ``capacity`` tokens.
 
     The tokenizer must drop white space and split words by a pattern.  Returns one row per piece of a document: ``doc_id``,
@@ -142,12 +142,14 @@ def pack(docs: DataFrame, tokenizer_file: str = "word_bpe_49k.json", tokenizer_d
     little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its
     place there).  A null text is an empty one and consists of its end id.  Rows that share an
     id are packed each on their own; an empty table gives an empty result.
+
+    Every task remembers the ids of up to ``cached`` words; fewer take less memory and more time.
     """
     if capacity % unit:
         raise ValueError("capacity must be a multiple of unit")
     spark = docs.sparkSession
     pieces = materialize(
-        token_pieces(docs, tokenizer_text(tokenizer_file, tokenizer_dir), end_id, capacity, id_col, text_col)
+        token_pieces(docs, tokenizer_text(tokenizer_file, tokenizer_dir), end_id, capacity, id_col, text_col, cached)
         .withColumn("class", F.ceil(F.col("length") / unit)), "pieces")
     histogram = sorted((r["class"], r["count"]) for r in pieces.groupBy("class").count().collect())  # capacity / unit rows at most
     places = slots(*(np.array(c, dtype=np.int64) for c in zip(*histogram)), capacity // unit) if histogram else []

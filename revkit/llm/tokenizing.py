@@ -60,14 +60,14 @@ class WordEncoder:
     than whole words do, and only new parts are encoded.
     """
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, cached: int = 1 << 19):
         described, tokenizer = json.loads(text), Tokenizer.from_str(text)
         special = [regex.escape(t["content"]) for t in described["added_tokens"]]
         self.odd = regex.compile("|".join([*special, "[^\x00-\u052F]"])).search
         self.split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.normalize = tokenizer.normalizer.normalize_str
         self.merge, self.encode = tokenizer.model.tokenize, encoder(tokenizer)
-        self.parts = PieceCache(self._part)
+        self.parts = PieceCache(self._part, limit=cached)
 
     def _part(self, part: str) -> bytes:
         shown = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARS)
