@@ -39,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the mixed documents into sequences of 4096 tokens."""
-    return packing.pack(docs)
+    return packing.pack(docs, cached=1 << 16)  # executors still hold the memory of the stages before
 
 
 STAGES = [
