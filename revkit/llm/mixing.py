@@ -196,14 +196,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
 def mixed_documents(docs: DataFrame, levels: int = 4, seed: int = 17, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per taken copy, shard by shard.
 
-    The shards are partitions of their own, each in random order.  Rows are told apart by their
-    place in a stored copy of ``docs``, so null and repeated ids do no harm.
+    Each shard is in random order and fills as many partitions as its size asks for.  Rows are told
+    apart by their place in a stored copy of ``docs``, so null and repeated ids do no harm.
     """
     stored = materialize(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "mix-input")
     # Stored, so that Spark knows the size of this list when it plans the join with the texts.
     drawn = materialize(
         mix(stored.select("_doc.*", "_row"), levels=levels, seed=seed, id_col=id_col, row_col="_row", **options)
         .filter("copies > 0").select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.explode("shards").alias("_shard")), "drawn")
-    return (stored.join(drawn, "_row")
-            .repartition(1 << levels, "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 2), "_id", "_shard"))
+    return (stored.join(drawn, "_row").withColumn("_order", F.xxhash64(F.lit(seed + 2), "_id", "_shard"))
+            .repartitionByRange("_shard", "_order").sortWithinPartitions("_shard", "_order")
             .select("_doc.*"))
