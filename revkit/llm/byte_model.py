@@ -1,13 +1,14 @@
 """Scoring texts with a byte model by context-tree weighting.
 
 Every byte is coded as eight binary decisions.  For each decision, the tree holds how often zero
-and one followed the last 0, 1, 2, ... bytes of context.  Each context estimates the decision in
+and one followed the last 0, 1, ... 6 bytes of context.  Each context estimates the decision in
 the Krichevsky-Trofimov way, and the estimates of all depths are mixed with the weights that
 context-tree weighting derives from how well each depth codes the training texts.
 
-The counts come from all training texts.  A context gets a node of its own when it holds at
-least one part in ``nodes`` of all training bytes; rarer contexts share one node below their
-parent.  That bounds the model's size in proportion, however large the corpus.
+Every context of the training texts has its node, so the tree grows with the corpus.  It lives in
+a table of grams (a byte after its context): the subtrees below two bytes of context are weighed
+apart from each other, and only their sums meet on the driver.  A text's score is the sum of its
+grams' costs.  The most frequent grams are broadcast; the others meet their costs in a join.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -24,10 +26,12 @@ from pyspark.sql import functions as F
 
 from revkit.llm.common import materialize, share
 
+DEPTH = 6  # bytes of context; with the byte itself they fill 56 bits
+TOP = 2  # bytes of context that tell the subtrees apart
 END = 0xFF  # no byte of UTF-8: ends every text and stands for what precedes it
 CHUNK = 1 << 20
-BLOCK = 1 << 10
 WORD, BYTES = 0, 1
+ROOT = np.array([[0.0], [1.0], [0.5]])  # mixed so far, weight left, estimate of the deepest known context
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -35,26 +39,24 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def padded(words: list[bytes], depth: int) -> np.ndarray:
-    return np.frombuffer(bytes([END]) * depth + b" ".join(words) + bytes([END]), dtype=np.uint8)
-
-
 def word_key(word: bytes) -> int:
     """64-bit hash of a word as a signed number; the empty word is the end of a text."""
     return int(np.uint64(xxhash.xxh64_intdigest(word)).view(np.int64))
 
 
-def context_grams(data: np.ndarray, depth: int) -> np.ndarray:
-    """Per byte: its context, the nearest byte first, and then the byte itself, packed."""
-    n = len(data) - depth
-    packed = np.zeros(n, dtype=np.int64)
-    for back in range(1, depth + 1):
-        packed = packed << 8 | data[depth - back:depth - back + n]
-    return packed << 8 | data[depth:]
+def context_grams(words: list[bytes]) -> Iterator[np.ndarray]:
+    """Per byte of a text and its end: the six bytes before it, nearest first, and the byte, packed."""
+    data = np.frombuffer(bytes([END]) * (DEPTH + 1) + b" ".join(words) + bytes([END]), dtype=np.uint8)
+    windows = np.ndarray(len(data) - DEPTH - 1, "<i8", data, strides=(1,))  # overlapping: eight bytes from every byte on
+    for at in range(0, len(windows), CHUNK):
+        yield windows[at:at + CHUNK] & 0xFFFFFFFFFFFF00 | data[DEPTH + 1:][at:at + CHUNK]
+
 
+def count_corpus(docs: DataFrame) -> DataFrame:
+    """Counts (``kind``, ``key``, ``n``) of words and grams in the texts marked ``training``.
 
-def count_corpus(docs: DataFrame, depth: int) -> DataFrame:
-    """Counts (``kind``, ``key``, ``n``) of all words and byte contexts of the column ``text``."""
+    Grams that only other texts hold are listed with a count of zero.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
         held: list[np.ndarray] = []
@@ -67,25 +69,28 @@ def count_corpus(docs: DataFrame, depth: int) -> DataFrame:
                 yield rows(WORD, np.array([word_key(w) for w in words], np.int64), np.array(list(words.values()), np.int64))
                 words.clear()
             if held:
-                yield rows(BYTES, *np.unique(np.concatenate(held), return_counts=True))
+                marked, n = np.unique(np.concatenate(held), return_counts=True)
                 held.clear()
+                keys = marked >> 1
+                first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+                yield rows(BYTES, keys[first], np.add.reduceat(n * (marked & 1), first))
 
         size = 0
         for batch in batches:
-            for text in batch.column(0):
+            for text, training in zip(batch.column(0), batch.column(1).to_pylist()):
                 found = words_of(text.as_py())
-                words.update(found)
-                words[b""] += 1
-                data = padded(found, depth)
-                for at in range(0, len(data) - depth, CHUNK):
-                    held.append(context_grams(data[at:at + CHUNK + depth], depth))
-                    size += len(held[-1])
+                if training:
+                    words.update(found)
+                    words[b""] += 1
+                for grams in context_grams(found):
+                    held.append(grams << 1 | int(training))
+                    size += len(grams)
                     if size > 8 * CHUNK or len(words) > CHUNK:
                         yield from drain()
                         size = 0
         yield from drain()
 
-    return (docs.select("text").mapInArrow(count, "kind int, key bigint, n bigint")
+    return (docs.select("text", "training").mapInArrow(count, "kind int, key bigint, n bigint")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
@@ -96,136 +101,179 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at the 255 binary decisions, from counts per byte value."""
-    totals = np.zeros((len(counts), 512))
-    totals[:, 256:] = counts
-    for j in range(255, 0, -1):
-        totals[:, j] = totals[:, 2 * j] + totals[:, 2 * j + 1]
-    return totals[:, 0:512:2][:, :256], totals[:, 1:512:2][:, :256]
-
-
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return (ones + 0.5) / (zeros + ones + 1)
+SMALL = np.arange(1 << 12)
+HALVES, WHOLES = log_gamma(SMALL + 0.5), log_gamma(SMALL + 1.0)
 
 
 def code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of all decisions taken in a context."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-
+    large = zeros + ones >= len(SMALL)
+    z, o = (np.where(large, 0, n).astype(np.int64) for n in (zeros, ones))
+    found = HALVES[z] + HALVES[o] - WHOLES[z + o]
+    if large.any():
+        z, o = zeros[large], ones[large]
+        found[large] = log_gamma(z + 0.5) + log_gamma(o + 0.5) - log_gamma(z + o + 1)
+    return found - np.log(np.pi)
 
-class Level:
-    """Byte counts of the contexts of one depth, contexts packed and ascending."""
 
-    def __init__(self, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        order = np.argsort(context, kind="stable")
-        self.contexts, self.row = np.unique(context[order], return_inverse=True)
-        self.byte, self.n = byte[order], n[order]
+def weigh(own: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code length of a context with all below it, and the weight of its own estimate."""
+    best = np.logaddexp(own, deeper) - np.log(2)
+    return best, np.exp(own - np.log(2) - best)
 
-    def __len__(self) -> int:
-        return len(self.contexts)
 
-    def counts(self, low: int, high: int) -> np.ndarray:
-        """Counts per byte value of the contexts from ``low`` up to but without ``high``."""
-        i, j = np.searchsorted(self.row, [low, high])
-        at = (self.row[i:j] - low) * 256 + self.byte[i:j]
-        return np.bincount(at, self.n[i:j], (high - low) * 256).reshape(-1, 256)
+def descend(above: np.ndarray, weight: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Mix in the estimates of the next depth; contexts never seen in training change nothing."""
+    mixed, left, _ = above
+    estimate = (ones + 0.5) / (zeros + ones + 1)
+    return np.where(zeros + ones > 0, np.stack([mixed + left * weight * estimate, left * (1 - weight), estimate]), above)
 
 
 @dataclass
-class ContextTree:
-    """``child[node, byte]`` leads one byte further back; ``cost[node, byte]`` is log10 p."""
-
-    depth: int
-    child: np.ndarray
-    cost: np.ndarray
-
-    @classmethod
-    def fit(cls, levels: list[Level]) -> ContextTree:
-        """From one level per depth.  Works on a block of contexts at a time to save memory."""
-        first = np.cumsum([0] + [len(level) for level in levels])
-        blocks = [[(low, min(low + BLOCK, len(level))) for low in range(0, len(level), BLOCK)] for level in levels]
-        child = np.zeros((first[-1], 256), dtype=np.int32)
-        parents = [np.zeros(len(levels[0]), dtype=np.int64)]
-        for d, level in enumerate(levels[1:], 1):
-            parents.append(np.searchsorted(levels[d - 1].contexts, level.contexts >> 8))
-            child[first[d - 1] + parents[d], level.contexts & 255] = first[d] + np.arange(len(level))
-
-        # From the deepest contexts up: how well each codes its bytes itself, against its children.
-        weight = np.empty((first[-1], 256), dtype=np.float32)
-        rest = np.empty_like(weight)
-        below = np.empty((0, 256))
-        for d in range(len(levels) - 1, -1, -1):
-            best = np.empty((len(levels[d]), 256))
-            for low, high in blocks[d]:
-                counts = levels[d].counts(low, high)
-                own = code_length(*decisions(counts))
-                deeper = np.zeros_like(own)
-                if d + 1 < len(levels):
-                    i, j = np.searchsorted(parents[d + 1], [low, high])
-                    np.subtract.at(counts, parents[d + 1][i:j] - low, levels[d + 1].counts(i, j))
-                    np.add.at(deeper, parents[d + 1][i:j] - low, below[i:j])
-                zeros, ones = decisions(counts)  # what remains: contexts without a node of their own
-                deeper += code_length(zeros, ones)
-                best[low:high] = np.logaddexp(own, deeper) - np.log(2)
-                at = slice(first[d] + low, first[d] + high)
-                weight[at], rest[at] = np.exp(own - np.log(2) - best[low:high]), estimate(zeros, ones)
-            below = best
-
-        # From the root down: mix the estimates of all depths.
-        cost = np.empty_like(weight)
-        mixed_above, left_above = np.zeros((1, 256)), np.ones((1, 256))
-        for d, level in enumerate(levels):
-            mixed, left = np.empty((len(level), 256)), np.empty((len(level), 256))
-            for low, high in blocks[d]:
-                at, up = slice(first[d] + low, first[d] + high), parents[d][low:high]
-                here = left_above[up] * weight[at]
-                mixed[low:high] = mixed_above[up] + here * estimate(*decisions(level.counts(low, high)))
-                left[low:high] = left_above[up] - here
-                one = np.clip(mixed[low:high] + left[low:high] * rest[at], 1e-12, 1 - 1e-12)
-                p_one, p_zero = np.log10(one), np.log10(1 - one)
-                total = np.zeros((high - low, 512))
-                for j in range(1, 256):
-                    total[:, 2 * j] = total[:, j] + p_zero[:, j]
-                    total[:, 2 * j + 1] = total[:, j] + p_one[:, j]
-                cost[at] = total[:, 256:]
-            mixed_above, left_above = mixed, left
-        return cls(len(levels) - 1, child, cost)
-
-    def log10_probability(self, data: np.ndarray) -> float:
-        """Of the bytes that follow the first ``depth`` ones."""
-        total = 0.0
-        for start in range(0, len(data) - self.depth, CHUNK):
-            part = data[start:start + CHUNK + self.depth]
-            n = len(part) - self.depth
-            node = np.zeros(n, dtype=np.int32)
-            deeper = np.arange(n)
-            for back in range(1, self.depth + 1):
-                found = self.child[node[deeper], part[deeper + self.depth - back]]
-                deeper = deeper[found > 0]
-                node[deeper] = found[found > 0]
-            total += float(self.cost[node, part[self.depth:]].sum(dtype=np.float64))
+class Decisions:
+    """The contexts of one depth at one of a byte's eight decisions."""
+
+    of_gram: np.ndarray  # which of them each gram of this depth belongs to
+    first: np.ndarray  # the first gram of each
+    zeros: np.ndarray
+    ones: np.ndarray
+    best: np.ndarray
+    weight: np.ndarray
+
+
+class Subtree:
+    """All contexts that share their nearest bytes, weighed from the deepest up.
+
+    ``grams`` are distinct and ascending.  ``top`` is the depth at which the subtree begins.
+    """
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray, top: int = TOP):
+        self.grams = grams
+        self.depths: list[list[Decisions]] = []  # deepest first
+        self.up: list[np.ndarray] = []  # from the grams of a depth to those of the next one up
+        for depth in range(DEPTH, top - 1, -1):
+            if depth < DEPTH:
+                grams, up = np.unique(grams >> 16 << 8 | grams & 255, return_inverse=True)
+                n = np.bincount(up, n)
+                self.up.append(up)
+            self.depths.append([self._decide(grams, n, bit) for bit in range(8)])
+        self.shallow = grams
+
+    def _decide(self, grams: np.ndarray, n: np.ndarray, bit: int) -> Decisions:
+        context = grams >> 8 - bit
+        new = np.r_[True, context[1:] != context[:-1]]
+        of_gram, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        ones = np.bincount(of_gram, n * (grams >> 7 - bit & 1))
+        zeros = np.bincount(of_gram, n) - ones
+        own = code_length(zeros, ones)
+        if not self.depths:
+            return Decisions(of_gram, first, zeros, ones, own, np.ones(len(own)))
+        below = self.depths[-1][bit]
+        deeper = np.bincount(of_gram[self.up[-1][below.first]], below.best, len(own))
+        return Decisions(of_gram, first, zeros, ones, *weigh(own, deeper))
+
+    def nodes(self, bit: int) -> np.ndarray:
+        """Which of a byte's 255 possible decisions each one at the top of the subtree is."""
+        return 1 << bit | (self.shallow[self.depths[-1][bit].first] & 255) >> 8 - bit
+
+    def costs(self, above: np.ndarray) -> np.ndarray:
+        """log10 of each gram's probability, given the mix above the subtree per decision."""
+        total = np.zeros(len(self.grams))
+        for bit in range(8):
+            mix = above[:, self.nodes(bit)]
+            for at in range(len(self.depths) - 1, -1, -1):
+                here = self.depths[at][bit]
+                if at + 1 < len(self.depths):
+                    mix = mix[:, self.depths[at + 1][bit].of_gram[self.up[at][here.first]]]
+                mix = descend(mix, here.weight, here.zeros, here.ones)
+            one = np.clip(mix[0] + mix[1] * mix[2], 1e-12, 1 - 1e-12)[here.of_gram]
+            total += np.log10(np.where(self.grams >> 7 - bit & 1, one, 1 - one))
         return total
 
 
-def fit_tree(counts: DataFrame, depth: int, nodes: int) -> ContextTree:
-    """Collect the contexts that hold their share of all bytes, and weigh them."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels: list[Level] = []
-    level = counts.select(F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")
-    for d in range(depth, -1, -1):
-        common = level.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") * nodes >= total)
-        # At most ``nodes`` contexts can hold that share, each with up to 256 rows.
-        rows = level.join(common.select("context"), "context").toPandas()
-        levels.insert(0, Level(*(rows[c].to_numpy(np.int64) for c in ("context", "byte", "n"))))
-        if d:
-            level = materialize(level.groupBy(F.shiftright("context", 8).alias("context"), "byte").agg(F.sum("n").alias("n")), "contexts")
-    if not len(levels[0]):
-        levels[0] = Level(*np.zeros((3, 1), dtype=np.int64))
-    return ContextTree.fit(levels)
-
-
-def score(docs: DataFrame, training: Column, depth: int = 6, nodes: int = 1 << 15, frequent: int = 1 << 20,
+def mix_above(subtrees: pd.DataFrame) -> np.ndarray:
+    """The mix of the contexts of no and one byte, per nearest byte and decision."""
+    at = (subtrees["pair"].to_numpy() >> 8) * 256 + subtrees["node"].to_numpy()
+    zeros, ones, deeper = (np.bincount(at, subtrees[c].to_numpy(float), 1 << 16).reshape(256, 256) for c in ("zeros", "ones", "best"))
+    best, weight = weigh(code_length(zeros, ones), deeper)
+    root = zeros.sum(axis=0), ones.sum(axis=0)
+    mix = descend(np.repeat(ROOT, 256, axis=1), weigh(code_length(*root), best.sum(axis=0))[1], *root)
+    return descend(np.repeat(mix[:, None], 256, axis=1), weight, zeros, ones)
+
+
+def gram_costs(grams: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``cost`` (log10 of the probability) of every counted gram.
+
+    A task holds the distinct grams after one pair of bytes, not their occurrences.
+    """
+    def subtree(part: pd.DataFrame) -> Subtree:
+        part.sort_values("key", inplace=True)
+        return Subtree(part["key"].to_numpy(), part["n"].to_numpy())
+
+    def summarize(part: pd.DataFrame) -> pd.DataFrame:
+        pair, tree = part["pair"].iloc[0], subtree(part)
+        sums = {c: np.concatenate([getattr(d, c) for d in tree.depths[-1]]) for c in ("zeros", "ones", "best")}
+        return pd.DataFrame({"pair": pair, "node": np.concatenate([tree.nodes(bit) for bit in range(8)])} | sums)
+
+    by_pair = grams.select("key", "n", F.shiftright("key", 8 * (DEPTH + 1 - TOP)).cast("int").alias("pair")).groupBy("pair")
+    # At most 255 rows for each pair of bytes that occurs.
+    above = share(grams, mix_above(by_pair.applyInPandas(summarize, "pair int, node int, zeros double, ones double, best double").toPandas()))
+
+    def price(part: pd.DataFrame) -> pd.DataFrame:
+        nearest, tree = part["pair"].iloc[0] >> 8, subtree(part)
+        return pd.DataFrame({"key": part["key"], "n": part["n"], "cost": tree.costs(above()[:, nearest])})
+
+    return by_pair.applyInPandas(price, "key bigint, n bigint, cost double")
+
+
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``n``, at most ``limit``; rows of about equal ``n`` go together."""
+    size = F.floor(F.log2(F.col("n") + 1) * 8)
+    least, rows = 1 << 10, 0
+    for r in sorted(counted.groupBy(size.alias("size")).count().collect(), reverse=True):  # 8 * 64 rows at most
+        rows += r["count"]
+        if rows > limit:
+            break
+        least = r["size"]
+    return counted.filter(size >= least)
+
+
+class HashTable:
+    """Values of 64-bit keys, looked up for whole arrays at a time.
+
+    Keys that meet in a slot move on to another, smaller table.  Of these the last one stays, so
+    frequent keys should come last.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.parts: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+        while len(keys):
+            bits, odd = len(keys).bit_length() + 1, 0x9E3779B97F4A7C15 + 2 * len(self.parts) * 0x632BE59BD9B4E019 & (1 << 64) - 1
+            slots = self._slots(keys, bits, odd)
+            held, what = np.full(1 << bits, -1), np.zeros(1 << bits, values.dtype)
+            held[slots], what[slots] = keys, values
+            self.parts.append((bits, odd, held, what))
+            lost = held[slots] != keys
+            keys, values = keys[lost], values[lost]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, bits: int, odd: int) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(odd) >> np.uint64(64 - bits)).view(np.int64)
+
+    def total(self, keys: np.ndarray) -> tuple[float, np.ndarray]:
+        """Sum of the values of known keys, and the unknown keys."""
+        total = 0.0
+        for bits, odd, held, what in self.parts:
+            slots = self._slots(keys, bits, odd)
+            known = held[slots] == keys
+            total += float(what[slots[known]].sum())
+            keys = keys[~known]
+            if not len(keys):
+                break
+        return total, keys
+
+
+def score(docs: DataFrame, training: Column, frequent_grams: int = 1 << 21, frequent_words: int = 1 << 18,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with models learned from the rows where ``training`` holds.
 
@@ -236,57 +284,64 @@ def score(docs: DataFrame, training: Column, depth: int = 6, nodes: int = 1 << 1
     Null texts are empty.  Without training rows the byte model is uniform over decisions and
     every word is unknown.
 
-    Counts of words that make up at least one part in ``frequent`` of all tokens are broadcast;
-    only the other words of a text meet their counts in a shuffle, as 64-bit hashes.
+    The costs of up to ``frequent_grams`` grams and ``frequent_words`` words are broadcast; only
+    the others meet theirs in a shuffle, as 64-bit numbers.
     """
     text = F.col(text_col).alias("text")
-    counts = materialize(count_corpus(docs.filter(training).select(text), depth), "corpus-counts")
+    counts = materialize(count_corpus(docs.select(text, F.coalesce(training, F.lit(False)).alias("training"))), "corpus-counts")
     words = counts.filter(F.col("kind") == WORD).select("key", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = fit_tree(counts.filter(F.col("kind") == BYTES).select("key", "n"), depth, nodes)
-    top = words.filter(F.col("n") * frequent >= n_all).toPandas()  # ``frequent`` words at most
-    model = share(docs, (tree, top["key"].to_numpy(), top["n"].to_numpy()))
+    grams = materialize(gram_costs(counts.filter(F.col("kind") == BYTES)), "gram-costs")
+    top = most_frequent(words, frequent_words).toPandas()
+    top_grams = most_frequent(grams, frequent_grams).toPandas().sort_values("n")
+    model = share(docs, (top["key"].to_numpy(), top["n"].to_numpy(), top_grams["key"].to_numpy(), top_grams["cost"].to_numpy(np.float32)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, ns = model()
-        known = dict(zip(keys.tolist(), ns.tolist()))
-        logs = {n: float(np.log10(n + 0.5)) for n in set(ns.tolist())}
-        seen: dict[bytes, tuple[int, int]] = {}
+        keys, ns, gram_keys, costs = model()
+        known, table = dict(zip(keys.tolist(), np.log10(ns + 0.5).tolist())), HashTable(gram_keys, costs.astype(np.float64))
+        seen: dict[bytes, tuple[float | None, int]] = {}
         for batch in batches:
             out = []
             for text in batch.column(1):
                 found = words_of(text.as_py())
-                data = padded(found, tree.depth)
+                n_bytes, cost, rare_grams = 0, 0.0, []
+                for grams in context_grams(found):
+                    part, unknown = table.total(grams)
+                    n_bytes, cost = n_bytes + len(grams), cost + part
+                    rare_grams.append(unknown)
                 found.append(b"")
-                if len(seen) > CHUNK // 2:
+                if len(seen) > CHUNK // 4:
                     seen.clear()
-                base, n_known, rare = 0.0, 0, []
+                base, rare = 0.0, []
                 for word in found:
                     entry = seen.get(word)
                     if entry is None:
                         key = word_key(word)
-                        entry = seen[word] = (known.get(key, 0), key)
-                    if entry[0]:
-                        base += logs[entry[0]]
-                        n_known += 1
-                    else:
+                        entry = seen[word] = (known.get(key), key)
+                    if entry[0] is None:
                         rare.append(entry[1])
-                out.append((len(found), n_known, base, tree.log10_probability(data), len(data) - tree.depth, rare))
-            columns = list(zip(*out)) or [[]] * 6
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64())]
+                    else:
+                        base += entry[0]
+                out.append((len(found), len(found) - len(rare), base, cost, n_bytes, rare, np.concatenate(rare_grams)))
+            columns = list(zip(*out)) or [[]] * 7
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "n_tokens", "n_frequent", "frequent_score", "score", "n_bytes", "rare"])
+                ["doc_id", "n_tokens", "n_frequent", "frequent_score", "frequent_cost", "n_bytes", "words", "grams"])
 
     scored = materialize(
         docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text)
-        .mapInArrow(measure, "doc_id bigint, n_tokens bigint, n_frequent bigint, frequent_score double, score double, n_bytes bigint, rare array<bigint>")
+        .mapInArrow(measure, "doc_id bigint, n_tokens bigint, n_frequent bigint, frequent_score double, frequent_cost double, "
+                             "n_bytes bigint, words array<bigint>, grams array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
-            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rare_score")))
+    rare_words = (scored.select("row", F.explode("words").alias("key")).join(words, "key", "left")
+                  .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("rare_score")))
+    rare_grams = (scored.select("row", F.explode("grams").alias("key")).join(grams.select("key", "cost"), "key")
+                  .groupBy("row").agg(F.sum("cost").alias("rare_cost")))
     scale = float(np.log10(n_all + 0.5 * (n_distinct + 1)))
-    return (scored.drop("rare").join(rare, "row", "left")
+    whole = F.col("frequent_cost") + F.coalesce("rare_cost", F.lit(0.0))
+    return (scored.drop("words", "grams").join(rare_words, "row", "left").join(rare_grams, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
                     F.lit(int(n_all)).cast("bigint").alias("train_tokens"),
                     (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-                    "score", (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte")))
+                    whole.alias("score"), (-whole * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte")))

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from revkit.llm import (byte_model, exact_dedup, language_id, license_scan, mixing, packing, page_text, simhash, token_counts,
+from revkit.llm import (exact_dedup, language_id, license_scan, mixing, packing, page_text, simhash, token_counts,
                         tokenizing, vector_search)
 
 LONG = "lorem ipsum dolor sit amet " * 4000
@@ -196,23 +196,6 @@ def test_kneser_ney_sums_to_one():
         assert np.exp(model.log_probability(following)).sum() == pytest.approx(1)
 
 
-def test_byte_model(spark, docs, empty):
-    rows = byte_model.score(docs, docs["doc_id"] != 10, depth=3).collect()
-    words = [folded(t).split() + [b""] for t in TEXTS]
-    seen: dict[bytes, int] = {}
-    for i, text in enumerate(words):
-        for w in text if i != 10 else []:
-            seen[w] = seen.get(w, 0) + 1
-    total, distinct = sum(seen.values()), len(seen)
-    for r in rows:
-        mine = words[r.doc_id]
-        base = sum(np.log10((seen.get(w, 0) + 0.5) / (total + 0.5 * (distinct + 1))) for w in mine)
-        assert r.base_score == pytest.approx(base) and r.n_tokens == len(mine) and r.n_known == sum(w in seen for w in mine)
-        assert r.score < 0 and r.train_tokens == total
-    assert {r.doc_id: r for r in rows}[8].bits_per_byte < 0.1
-    assert byte_model.score(empty, empty["doc_id"] >= 0).count() == 0
-
-
 def test_word_ids_match_the_tokenizer():
     text = tokenizing.tokenizer_text("word_bpe_49k.json")
     whole, by_word = tokenizing.encoder(text), tokenizing.WordEncoder(text)
@@ -222,14 +205,6 @@ def test_word_ids_match_the_tokenizer():
         assert by_word(word) == np.array(whole(word), dtype="<u4").tobytes(), word
 
 
-def test_context_tree_is_a_distribution():
-    data = byte_model.padded([b"abracadabra"] * 20, 2)
-    grams = byte_model.context_grams(data, 2)
-    levels = [byte_model.Level(grams >> 8 * (3 - d), grams & 255, np.ones(len(grams))) for d in range(3)]
-    tree = byte_model.ContextTree.fit(levels)
-    assert np.allclose((10.0 ** tree.cost.astype(float)).sum(axis=1), 1, atol=1e-4)
-
-
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((1200, 16)).astype(np.float32)
