@@ -52,6 +52,12 @@ def context_grams(words: list[bytes]) -> Iterator[np.ndarray]:
         yield windows[at:at + CHUNK] & 0xFFFFFFFFFFFF00 | data[DEPTH + 1:][at:at + CHUNK]
 
 
+def sum_by_key(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their sums; ``keys`` are ascending."""
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], np.add.reduceat(n, first)
+
+
 def count_corpus(docs: DataFrame) -> DataFrame:
     """Counts (``kind``, ``key``, ``n``) of words and grams in the texts marked ``training``.
 
@@ -59,21 +65,28 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
-        held: list[np.ndarray] = []
+        held: list[np.ndarray] = []  # grams as they come, the lowest bit tells those of training texts
+        counted: list[tuple[np.ndarray, np.ndarray]] = []
 
         def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n)], ["kind", "key", "n"])
 
+        def add_up() -> None:
+            if held:
+                marked, n = np.unique(np.concatenate(held), return_counts=True)
+                held.clear()
+                counted.append(sum_by_key(marked >> 1, n * (marked & 1)))
+            if len(counted) > 1:
+                keys, n = (np.concatenate(c) for c in zip(*counted))
+                order = np.argsort(keys, kind="stable")
+                counted[:] = [sum_by_key(keys[order], n[order])]
+
         def drain() -> Iterator[pa.RecordBatch]:
             if words:
                 yield rows(WORD, np.array([word_key(w) for w in words], np.int64), np.array(list(words.values()), np.int64))
                 words.clear()
-            if held:
-                marked, n = np.unique(np.concatenate(held), return_counts=True)
-                held.clear()
-                keys = marked >> 1
-                first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-                yield rows(BYTES, keys[first], np.add.reduceat(n * (marked & 1), first))
+            if counted:
+                yield rows(BYTES, *counted.pop())
 
         size = 0
         for batch in batches:
@@ -85,9 +98,12 @@ def count_corpus(docs: DataFrame) -> DataFrame:
                 for grams in context_grams(found):
                     held.append(grams << 1 | int(training))
                     size += len(grams)
-                    if size > 8 * CHUNK or len(words) > CHUNK:
-                        yield from drain()
+                    if size > 4 * CHUNK:
+                        add_up()
                         size = 0
+                        if len(counted[0][0]) > 4 * CHUNK or len(words) > CHUNK:
+                            yield from drain()
+        add_up()
         yield from drain()
 
     return (docs.select("text", "training").mapInArrow(count, "kind int, key bigint, n bigint")
@@ -141,17 +157,17 @@ class Decisions:
     weight: np.ndarray
 
 
-class Subtree:
-    """All contexts that share their nearest bytes, weighed from the deepest up.
+class Subtrees:
+    """All contexts below some pairs of nearest bytes, weighed from the deepest up.
 
-    ``grams`` are distinct and ascending.  ``top`` is the depth at which the subtree begins.
+    ``grams`` are distinct, ascending and complete for each pair.
     """
 
-    def __init__(self, grams: np.ndarray, n: np.ndarray, top: int = TOP):
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
         self.grams = grams
         self.depths: list[list[Decisions]] = []  # deepest first
         self.up: list[np.ndarray] = []  # from the grams of a depth to those of the next one up
-        for depth in range(DEPTH, top - 1, -1):
+        for depth in range(DEPTH, TOP - 1, -1):
             if depth < DEPTH:
                 grams, up = np.unique(grams >> 16 << 8 | grams & 255, return_inverse=True)
                 n = np.bincount(up, n)
@@ -172,15 +188,16 @@ class Subtree:
         deeper = np.bincount(of_gram[self.up[-1][below.first]], below.best, len(own))
         return Decisions(of_gram, first, zeros, ones, *weigh(own, deeper))
 
-    def nodes(self, bit: int) -> np.ndarray:
-        """Which of a byte's 255 possible decisions each one at the top of the subtree is."""
-        return 1 << bit | (self.shallow[self.depths[-1][bit].first] & 255) >> 8 - bit
+    def parents(self, bit: int) -> np.ndarray:
+        """For each decision at the top: 256 times its nearest byte, plus which of a byte's 255 decisions it is."""
+        grams = self.shallow[self.depths[-1][bit].first]
+        return grams >> 8 * TOP << 8 | 1 << bit | (grams & 255) >> 8 - bit
 
     def costs(self, above: np.ndarray) -> np.ndarray:
-        """log10 of each gram's probability, given the mix above the subtree per decision."""
+        """log10 of each gram's probability, given the mix above for each of ``parents``."""
         total = np.zeros(len(self.grams))
         for bit in range(8):
-            mix = above[:, self.nodes(bit)]
+            mix = above[:, self.parents(bit)]
             for at in range(len(self.depths) - 1, -1, -1):
                 here = self.depths[at][bit]
                 if at + 1 < len(self.depths):
@@ -191,37 +208,42 @@ class Subtree:
         return total
 
 
-def mix_above(subtrees: pd.DataFrame) -> np.ndarray:
-    """The mix of the contexts of no and one byte, per nearest byte and decision."""
-    at = (subtrees["pair"].to_numpy() >> 8) * 256 + subtrees["node"].to_numpy()
-    zeros, ones, deeper = (np.bincount(at, subtrees[c].to_numpy(float), 1 << 16).reshape(256, 256) for c in ("zeros", "ones", "best"))
+def mix_above(sums: pd.DataFrame) -> np.ndarray:
+    """The mix of the contexts of no and one byte, from the sums of all that lies below each decision."""
+    at = sums["parent"].to_numpy(np.int64)
+    zeros, ones, deeper = (np.bincount(at, sums[c].to_numpy(float), 1 << 16).reshape(256, 256) for c in ("zeros", "ones", "best"))
     best, weight = weigh(code_length(zeros, ones), deeper)
     root = zeros.sum(axis=0), ones.sum(axis=0)
     mix = descend(np.repeat(ROOT, 256, axis=1), weigh(code_length(*root), best.sum(axis=0))[1], *root)
-    return descend(np.repeat(mix[:, None], 256, axis=1), weight, zeros, ones)
+    return descend(np.repeat(mix[:, None], 256, axis=1), weight, zeros, ones).reshape(3, -1)
 
 
-def gram_costs(grams: DataFrame) -> DataFrame:
+def gram_costs(grams: DataFrame, together: int = 1 << 18) -> DataFrame:
     """``key``, ``n`` and ``cost`` (log10 of the probability) of every counted gram.
 
-    A task holds the distinct grams after one pair of bytes, not their occurrences.
+    A task holds the distinct grams, not their occurrences, after one pair of bytes or after
+    several pairs with about ``together`` grams.
     """
-    def subtree(part: pd.DataFrame) -> Subtree:
+    def subtrees(part: pd.DataFrame) -> Subtrees:
         part.sort_values("key", inplace=True)
-        return Subtree(part["key"].to_numpy(), part["n"].to_numpy())
+        return Subtrees(part["key"].to_numpy(), part["n"].to_numpy())
 
     def summarize(part: pd.DataFrame) -> pd.DataFrame:
-        pair, tree = part["pair"].iloc[0], subtree(part)
-        sums = {c: np.concatenate([getattr(d, c) for d in tree.depths[-1]]) for c in ("zeros", "ones", "best")}
-        return pd.DataFrame({"pair": pair, "node": np.concatenate([tree.nodes(bit) for bit in range(8)])} | sums)
-
-    by_pair = grams.select("key", "n", F.shiftright("key", 8 * (DEPTH + 1 - TOP)).cast("int").alias("pair")).groupBy("pair")
-    # At most 255 rows for each pair of bytes that occurs.
-    above = share(grams, mix_above(by_pair.applyInPandas(summarize, "pair int, node int, zeros double, ones double, best double").toPandas()))
+        trees = subtrees(part)
+        sums = {c: np.concatenate([getattr(d, c) for d in trees.depths[-1]]) for c in ("zeros", "ones", "best")}
+        found = pd.DataFrame({"parent": np.concatenate([trees.parents(bit) for bit in range(8)])} | sums)
+        return found.groupby("parent", as_index=False).sum()
+
+    groups = 1 + grams.count() // together
+    pair = F.shiftright("key", 8 * (DEPTH + 1 - TOP))
+    by_pair = grams.select("key", "n", F.pmod(F.xxhash64(pair), F.lit(groups)).alias("group")).groupBy("group")
+    sums = (by_pair.applyInPandas(summarize, "parent int, zeros double, ones double, best double")
+            .groupBy("parent").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "best"))))
+    above = share(grams, mix_above(sums.toPandas()))  # 65,536 rows at most
 
     def price(part: pd.DataFrame) -> pd.DataFrame:
-        nearest, tree = part["pair"].iloc[0] >> 8, subtree(part)
-        return pd.DataFrame({"key": part["key"], "n": part["n"], "cost": tree.costs(above()[:, nearest])})
+        trees = subtrees(part)
+        return pd.DataFrame({"key": part["key"], "n": part["n"], "cost": trees.costs(above())})
 
     return by_pair.applyInPandas(price, "key bigint, n bigint, cost double")
 
@@ -241,8 +263,7 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
 class HashTable:
     """Values of 64-bit keys, looked up for whole arrays at a time.
 
-    Keys that meet in a slot move on to another, smaller table.  Of these the last one stays, so
-    frequent keys should come last.
+    Of keys that meet in a slot one stays; the others move on to another, smaller table.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
@@ -266,7 +287,7 @@ class HashTable:
         for bits, odd, held, what in self.parts:
             slots = self._slots(keys, bits, odd)
             known = held[slots] == keys
-            total += float(what[slots[known]].sum())
+            total += float(what[slots[known]].sum(dtype=np.float64))
             keys = keys[~known]
             if not len(keys):
                 break
@@ -292,13 +313,13 @@ def score(docs: DataFrame, training: Column, frequent_grams: int = 1 << 21, freq
     words = counts.filter(F.col("kind") == WORD).select("key", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     grams = materialize(gram_costs(counts.filter(F.col("kind") == BYTES)), "gram-costs")
-    top = most_frequent(words, frequent_words).toPandas()
-    top_grams = most_frequent(grams, frequent_grams).toPandas().sort_values("n")
-    model = share(docs, (top["key"].to_numpy(), top["n"].to_numpy(), top_grams["key"].to_numpy(), top_grams["cost"].to_numpy(np.float32)))
+    top = most_frequent(words, frequent_words).toArrow()
+    top_grams = most_frequent(grams, frequent_grams).select("key", F.col("cost").cast("float")).toArrow()
+    model = share(docs, (*(top[c].to_numpy() for c in ("key", "n")), *(top_grams[c].to_numpy() for c in ("key", "cost"))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ns, gram_keys, costs = model()
-        known, table = dict(zip(keys.tolist(), np.log10(ns + 0.5).tolist())), HashTable(gram_keys, costs.astype(np.float64))
+        known, table = dict(zip(keys.tolist(), np.log10(ns + 0.5).tolist())), HashTable(gram_keys, costs)
         seen: dict[bytes, tuple[float | None, int]] = {}
         for batch in batches:
             out = []
