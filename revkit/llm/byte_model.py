@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revkit.llm.common import materialize, share
+from revkit.llm.tokenizing import PieceCache
 
 DEPTH = 6  # bytes of context; with the byte itself they fill 56 bits
 TOP = 2  # bytes of context that tell the subtrees apart
@@ -263,13 +264,13 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
 class HashTable:
     """Values of 64-bit keys, looked up for whole arrays at a time.
 
-    Of keys that meet in a slot one stays; the others move on to another, smaller table.
+    Of keys that meet in a slot one stays; the others move on to another table.
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.parts: list[tuple[int, int, np.ndarray, np.ndarray]] = []
         while len(keys):
-            bits, odd = len(keys).bit_length() + 1, 0x9E3779B97F4A7C15 + 2 * len(self.parts) * 0x632BE59BD9B4E019 & (1 << 64) - 1
+            bits, odd = len(keys).bit_length() + (3 if self.parts else 1), 0x9E3779B97F4A7C15 + 2 * len(self.parts) * 0x632BE59BD9B4E019 & (1 << 64) - 1
             slots = self._slots(keys, bits, odd)
             held, what = np.full(1 << bits, -1), np.zeros(1 << bits, values.dtype)
             held[slots], what[slots] = keys, values
@@ -320,7 +321,7 @@ def score(docs: DataFrame, training: Column, frequent_grams: int = 1 << 21, freq
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ns, gram_keys, costs = model()
         known, table = dict(zip(keys.tolist(), np.log10(ns + 0.5).tolist())), HashTable(gram_keys, costs)
-        seen: dict[bytes, tuple[float | None, int]] = {}
+        logs = PieceCache(lambda word: known.get(word_key(word), 0.0), limit=CHUNK // 4)  # 0 only for words without a count
         for batch in batches:
             out = []
             for text in batch.column(1):
@@ -331,18 +332,8 @@ def score(docs: DataFrame, training: Column, frequent_grams: int = 1 << 21, freq
                     n_bytes, cost = n_bytes + len(grams), cost + part
                     rare_grams.append(unknown)
                 found.append(b"")
-                if len(seen) > CHUNK // 4:
-                    seen.clear()
-                base, rare = 0.0, []
-                for word in found:
-                    entry = seen.get(word)
-                    if entry is None:
-                        key = word_key(word)
-                        entry = seen[word] = (known.get(key), key)
-                    if entry[0] is None:
-                        rare.append(entry[1])
-                    else:
-                        base += entry[0]
+                base = sum(map(logs.__getitem__, found))
+                rare = [word_key(word) for word in found if not logs[word]]
                 out.append((len(found), len(found) - len(rare), base, cost, n_bytes, rare, np.concatenate(rare_grams)))
             columns = list(zip(*out)) or [[]] * 7
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
