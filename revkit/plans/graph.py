@@ -10,7 +10,7 @@ from revkit.operators.pairs import co_reviewed_products
 from revkit.operators.relational import top_k, top_k_per_group
 from revkit.plans import inputs
 from revkit.session import checkpoint_dir, fresh_path
-from revkit.sources.tables import write_table
+from revkit.sources.tables import read_stored, write_table
 
 
 def _graph(spark: SparkSession, base_dir: str, materialise: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -131,12 +131,12 @@ def graph_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def run_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the graph, write every report as Parquet under ``out_dir``, return the top products."""
+    """Build the graph, store every report under ``out_dir`` (see ``read_stored``), return the top products."""
     out = out_dir or fresh_path(spark, "graph")
     reports = graph_reports(spark, base_dir)
     for name, df in reports.items():
         write_table(df, out, name)
-    return spark.read.parquet(f"{out.rstrip('/')}/top_influential_products")
+    return read_stored(spark, out, "top_influential_products", reports["top_influential_products"].schema)
 
 
 def co_reviewed_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
