@@ -10,7 +10,7 @@ from revkit.operators import sentiment as S
 from revkit.operators.topics import topics
 from revkit.plans import inputs
 from revkit.session import files_version, fresh_path, path_exists, work_path
-from revkit.sources.tables import save_model, table_path, write_table
+from revkit.sources.tables import read_stored, save_model, table_path, write_table
 
 
 def model_path(spark: SparkSession, base_dir: str) -> str:
@@ -110,6 +110,6 @@ def run_sentiment(spark: SparkSession, base_dir: str, out_dir: str | None = None
     rows = []
     for name, df in reports.items():
         write_table(df, out, name)
-        rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
+        rows.append((name, read_stored(spark, out, name, df.schema).count()))
     scores.unpersist()
     return spark.createDataFrame(rows, "report string, n_rows bigint")
