@@ -6,6 +6,7 @@ import pytest
 
 from revkit.plans import sentiment
 from revkit.plans import sql as oracle_sql
+from revkit.sources.tables import read_stored
 from tests.oracle import assert_same
 
 EXACT = ["sentiment_training_set", "review_tokens", "term_vocabulary", "tf_idf_features"]
@@ -68,3 +69,10 @@ def test_brand_sentiment_shape(spark, sf001):
     ratings = [r["rating"] for r in rows]
     assert ratings == sorted(ratings, reverse=True)
     assert all(r["reviews"] > 20 and 0 <= r["sentiment_score"] <= 100 for r in rows)
+
+
+def test_run_sentiment_counts_its_stored_reports(spark, sf001, tmp_path):
+    counts = {r["report"]: r["n_rows"] for r in sentiment.run_sentiment(spark, sf001, str(tmp_path)).collect()}
+    assert set(counts) == {"auc", "drivers", "brand_sentiment", "pros_cons"}
+    assert counts["auc"] == 1 and counts["drivers"] == 20
+    assert counts == {name: read_stored(spark, str(tmp_path), name).count() for name in counts}
