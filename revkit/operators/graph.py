@@ -36,7 +36,7 @@ def product_vertices(products: DataFrame) -> DataFrame:
               .select("id", F.lit(True).alias("in_catalog"),
                       F.coalesce("title", F.lit(NO_TITLE)).alias("title"), "main_cat"))
     named = (catalogue.select(F.explode("also_buy").alias("id")).filter(F.col("id").isNotNull()).distinct()
-             .join(listed.select("id"), "id", "left_anti")
+             .join(listed.select("id").hint("merge"), "id", "left_anti")
              .select("id", F.lit(False).alias("in_catalog"), F.lit(None).cast("string").alias("title"),
                      F.lit(None).cast("string").alias("main_cat")))
     return listed.unionByName(named)
@@ -194,6 +194,9 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int = 5,
     summed per (vertex, label) with map-side partial aggregation over distinct weighted
     edges, and the winner is a ``min`` over (-votes, label) structs, which also aggregates
     partially.
+
+    Neither side of these joins has a bound, and sizes estimated from compressed files are far too
+    small, so they are sort-merge joins and nothing is collected for a broadcast.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
@@ -201,14 +204,14 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, steps: int = 5,
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     held = []
     for step in range(1, steps + 1):
-        to_src = (w.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("lab")), "dst")
+        to_src = (w.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("lab")).hint("merge"), "dst")
                   .select(F.col("src").alias("id"), "lab", "mult"))
-        to_dst = (w.join(labels.select(F.col("id").alias("src"), F.col("label").alias("lab")), "src")
+        to_dst = (w.join(labels.select(F.col("id").alias("src"), F.col("label").alias("lab")).hint("merge"), "src")
                   .select(F.col("dst").alias("id"), "lab", "mult"))
         votes = to_src.unionByName(to_dst).groupBy("id", "lab").agg(F.sum("mult").alias("votes"))
         best = votes.groupBy("id").agg(F.min(F.struct((-F.col("votes")).alias("neg"), F.col("lab"))).alias("b")) \
             .select("id", F.col("b.lab").alias("new_label"))
-        nxt = labels.join(best, "id", "left").select("id", F.coalesce("new_label", "label").alias("label"))
+        nxt = labels.join(best.hint("merge"), "id", "left").select("id", F.coalesce("new_label", "label").alias("label"))
         labels = _keep(nxt, step, checkpoint_every)
         held = _release_before_checkpoint(held, labels, step, checkpoint_every)
     return labels.select("id", F.col("label").alias("community"))

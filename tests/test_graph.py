@@ -4,6 +4,7 @@ checked against a union-find."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -54,6 +55,15 @@ def test_label_propagation_golden(golden):
     assert got == EXPECTED_LABEL
 
 
+def _joins(df):
+    return re.findall(r"\w+Join", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_label_propagation_broadcasts_nothing(golden):
+    joins = _joins(G.label_propagation(*golden))
+    assert joins and not [j for j in joins if j.startswith("Broadcast")]
+
+
 def _union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
