@@ -90,7 +90,7 @@ def label_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_communities_of(vertices: DataFrame, labels: DataFrame, k: int = 3) -> DataFrame:
-    sizes = (labels.join(vertices.filter("in_catalog").select("id"), "id")
+    sizes = (labels.join(vertices.filter("in_catalog").select("id").hint("merge"), "id")
              .groupBy("community").agg(F.count(F.lit(1)).alias("size")))
     return top_k(sizes, [F.desc("size"), F.asc("community")], k).select("position", "community", "size")
 

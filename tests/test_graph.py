@@ -9,6 +9,7 @@ import re
 import pytest
 
 from revkit.operators import graph as G
+from revkit.plans import graph as jobs
 
 # Directed edges with a repeat (1->2 twice), a self-loop (7->7) and vertex 9 outside the catalogue.
 GOLDEN_EDGES = [("1", "2"), ("1", "2"), ("1", "3"), ("2", "3"), ("3", "1"), ("4", "3"), ("4", "9"),
@@ -64,6 +65,11 @@ def test_label_propagation_broadcasts_nothing(golden):
     assert joins and not [j for j in joins if j.startswith("Broadcast")]
 
 
+def test_community_sizes_broadcast_no_vertices(golden):
+    labels = golden[0].select("id", golden[0]["id"].alias("community"))
+    assert set(_joins(jobs.top_communities_of(golden[0], labels))) == {"SortMergeJoin"}
+
+
 def _union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
