@@ -97,7 +97,7 @@ def top_communities_of(vertices: DataFrame, labels: DataFrame, k: int = 3) -> Da
 
 def community_members_of(vertices: DataFrame, labels: DataFrame, k: int = 3, n: int = 10) -> DataFrame:
     top = top_communities_of(vertices, labels, k).select("position", "community")
-    members = (labels.join(vertices.filter("in_catalog").select("id", "title"), "id")
+    members = (labels.join(vertices.filter("in_catalog").select("id", "title").hint("merge"), "id")
                .join(F.broadcast(top), "community"))
     return (top_k_per_group(members, ["community"], [F.asc("id")], n, position="member_position")
             .select("position", "community", "member_position", F.col("id").alias("product_id"), "title"))

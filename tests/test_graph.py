@@ -70,6 +70,11 @@ def test_community_sizes_broadcast_no_vertices(golden):
     assert set(_joins(jobs.top_communities_of(golden[0], labels))) == {"SortMergeJoin"}
 
 
+def test_community_members_broadcast_only_the_top_list(golden):
+    labels = golden[0].select("id", golden[0]["id"].alias("community"))
+    assert sorted(_joins(jobs.community_members_of(golden[0], labels))) == ["BroadcastHashJoin", "SortMergeJoin", "SortMergeJoin"]
+
+
 def _union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
