@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -50,3 +51,17 @@ def test_pairs_of_a_reviewer_of_many_products(spark):
     found = pairs.co_reviewed_products(spark.createDataFrame(rows * 2, "reviewerID string, asin string"), block=8)
     want = {pair: 2 for pair in combinations([f"p{i:03}" for i in range(0, 90, 2)], 2)} | {("p001", "p003"): 2}
     assert {(r["product_a"], r["product_b"]): r["n_reviewers"] for r in found.collect()} == want
+
+
+def test_pairs_of_the_busiest_reviewer_alone_are_not_made(spark):
+    rows = [("busiest", f"p{i:03}") for i in range(60)] + [("busy", f"p{i:03}") for i in range(20)] + [("third", f"p{i:03}") for i in range(10, 30)]
+    rows += [(f"few{i}", f"p{i:03}") for i in range(60)] + [("pair", "p001"), ("pair", "p050")]
+    reviews = spark.createDataFrame(rows, "reviewerID string, asin string")
+    found = pairs.co_reviewed_products(reviews, block=8)
+    held = {}
+    for user, product in rows:
+        held.setdefault(user, set()).add(product)
+    shared = Counter(pair for products in held.values() for pair in combinations(sorted(products), 2))
+    assert {(r["product_a"], r["product_b"]): r["n_reviewers"] for r in found.collect()} == {p: n for p, n in shared.items() if n > 1}
+    # The busiest reviewer alone has 1770 pairs; only those that someone else shares are made.
+    assert pairs.pairs_by_reviewer(reviews, block=8).count() == sum(n > 1 for n in shared.values())
