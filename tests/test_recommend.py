@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from revkit.operators import recommend as R
 from revkit.operators.scores import best_of_block, highest_scores
 from revkit.plans import recommend
 from revkit.plans import sql as oracle_sql
@@ -106,3 +108,13 @@ def test_products_are_ruled_out_by_groups_of_users():
     assert np.array_equal(np.bincount(row), np.full(900, 5))
     best = np.sort(users @ items.T, axis=1)[:, -5:]
     assert np.allclose(np.sort(score[np.argsort(row, kind="stable")].reshape(900, 5), axis=1), best, atol=1e-5)
+
+
+def test_equal_scores_at_the_last_place_go_to_the_smaller_product(spark):
+    # Eight products with the same factors, made up for the test: only their ids tell them apart.
+    index = spark.createDataFrame([("user", "u", 0, 1)] + [("product", f"p{9 - n}", n, 1) for n in range(8)],
+                                  "kind string, id string, index int, freq bigint")
+    model = SimpleNamespace(userFactors=spark.createDataFrame([(0, [1.0, 2.0])], "id int, features array<float>"),
+                            itemFactors=spark.createDataFrame([(n, [1.0, 1.0]) for n in range(8)], "id int, features array<float>"))
+    got = R.recommend(model, index).orderBy("position").collect()
+    assert [(r["product_id"], r["rating"]) for r in got] == [(f"p{n}", 3.0) for n in range(2, 7)]
