@@ -76,3 +76,11 @@ def test_run_sentiment_counts_its_stored_reports(spark, sf001, tmp_path):
     assert set(counts) == {"auc", "drivers", "brand_sentiment", "pros_cons"}
     assert counts["auc"] == 1 and counts["drivers"] == 20
     assert counts == {name: read_stored(spark, str(tmp_path), name).count() for name in counts}
+
+
+def test_training_reads_partitions_of_bounded_size(spark, sf001, monkeypatch):
+    plans, train = [], sentiment.S.train_model
+    monkeypatch.setattr(sentiment.S, "train_model", lambda rows, vocab: (
+        plans.append(rows._jdf.queryExecution().analyzed().toString()), train(rows, vocab))[1])
+    sentiment.train_and_save(spark, sf001)
+    assert "RebalancePartitions" in plans[0]
