@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from revkit.operators import recommend as R
-from revkit.operators.scores import best_of_block, highest_scores
+from revkit.operators.scores import banded_blocks, best_of_block, highest_scores
 from revkit.plans import recommend
 from revkit.plans import sql as oracle_sql
 from tests.oracle import assert_same
@@ -98,6 +98,17 @@ def test_highest_scores_equal_those_of_all_pairs(spark):
     want = {(f"u{u}", place + 1, f"p{p}") for u in range(300)
             for place, p in enumerate(sorted(range(200), key=lambda p: (-scores[u, p], f"p{p}"))[:5])}
     assert {tuple(r)[:3] for r in highest_scores(*frames, 5, block_rows=90).collect()} == want
+    assert {tuple(r)[:3] for r in highest_scores(*frames, 5, block_rows=90, band_rows=30, probes=20).collect()} == want
+
+
+def test_users_meet_a_smaller_share_of_more_products(spark):
+    # Factors made up for the test.
+    rng = np.random.default_rng(8)
+    frames = [spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(rng.normal(size=(rows, 3)))], "id string, vec array<double>")
+              for rows in (200, 500, 4000)]
+    few, many = (banded_blocks(frames[0], items, 5, block_rows=100, band_rows=50, probes=50).filter("side = 0").count() / items.count()
+                 for items in frames[1:])
+    assert many < few / 2
 
 
 def test_products_are_ruled_out_by_groups_of_users():
