@@ -8,11 +8,13 @@ drawing without replacement (a multivariate hypergeometric draw), down to the sh
 shards then take disjoint ranges of each source's block sequence and are shuffled on their own.
 
 Everything runs as DataFrame expressions.  Per document only its size and ids are moved; the
-quotas are one row per source and shard.
+quotas are one row per source and shard.  What is settled in the end are small tables, from which
+each document's copies follow where it lies, so texts move only once, to their shards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -132,25 +134,18 @@ def fill_rest(docs: DataFrame, rests: DataFrame, seed: int, at_once: int = 4096)
     return reduce(DataFrame.unionByName, singles), all_spans
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, cap: float = 2.0,
-        levels: int = 4, block_docs: int = 256, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", row_col: str | None = None) -> DataFrame:
-    """How often the mix takes each document, and into which shards.
+def _word_count(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
-    Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` (words of its source that the mix wants), ``copies``, ``taken`` (``copies`` times
-    the size), ``shards`` (one entry per copy) and ``row``, a number of the row, taken from
-    ``row_col`` if given.  Documents are taken whole: in the last pass
-    those are chosen, in random order, that still fit, so a source misses its target by less than
-    its smallest document left over.  A null source is a source of its own;
-    null and blank texts have size 0 and are not taken.  Choices depend only on the rows and
-    ``seed``, so reruns agree.  ``cap`` must be a whole number of passes or more than the share
-    needs; an empty table gives an empty result.
+
+def draw(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, cap: float = 2.0,
+         levels: int = 4, block_docs: int = 256, seed: int = 17) -> Callable[[DataFrame], DataFrame]:
+    """Settle the mix of ``sized``; the returned function adds each document's part in it.
+
+    ``sized`` is stored and has ``doc_id``, ``source``, ``size`` and ``row``.  The function takes any
+    frame with these columns of the same documents and joins it with small tables only: one row
+    per source, and the few documents that were tried one by one.
     """
-    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
-    sized = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"),
-                                    row.alias("row")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count(F.when(F.col("size") > 0, 1)).alias("n"))
     targets = source_targets(totals, weights, total_share, cap).join(
@@ -162,19 +157,23 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
         .withColumn("rest", F.round("target").cast("bigint") - F.col("passes") * F.col("source_size")), "targets")
 
     plan = targets.select(F.col("source").alias("s"), "source_size", "rank", "target", "block_count", "passes", "rest")
-    dealt = (sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("block_count"))))
-    dealt = materialize(dealt, "blocks")
 
-    singles, spans = fill_rest(dealt, targets.filter("rest > 0"), seed)
+    def deal(docs: DataFrame) -> DataFrame:
+        return (docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+                .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("block_count"))))
+
+    singles, spans = fill_rest(materialize(deal(sized), "blocks"), targets.filter("rest > 0"), seed)
+    singles, spans = materialize(singles.withColumn("single", F.lit(1)), "singles"), materialize(spans, "all-spans")
     in_span = F.exists("spans", lambda s: (F.col("block") >= s["start"]) & (s["first"].isNull() | (F.col("block") < s["first"]))
                        & (F.col("size") <= s["room"]))
     again = (F.col("size") > 0) & (F.col("single").isNotNull() | F.coalesce(in_span, F.lit(False)))
-    dealt = materialize(dealt.join(spans, "rank", "left").join(singles.withColumn("single", F.lit(1)), "row", "left")
-                        .withColumn("again", again.cast("bigint")).drop("spans", "single"), "chosen")
+
+    def choose(docs: DataFrame) -> DataFrame:
+        return (deal(docs).join(F.broadcast(spans), "rank", "left").join(singles, "row", "left")
+                .withColumn("again", again.cast("bigint")).drop("spans", "single"))
 
     # Sequence of a source: its whole passes, then the last pass, dealt to blocks of its own.
-    last = dealt.groupBy("rank").agg(F.ceil(F.sum("again") / block_docs).cast("bigint").alias("last_count"))
+    last = choose(sized).groupBy("rank").agg(F.ceil(F.sum("again") / block_docs).cast("bigint").alias("last_count"))
     last = materialize(last, "last-blocks")
     quotas = targets.join(last, "rank").select("rank", (F.col("passes") * F.col("block_count") + F.col("last_count")).alias("blocks"))
     ranges = (shard_quotas(quotas, levels, seed).groupBy("rank")
@@ -187,23 +186,37 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: fl
     place = F.when(F.col("again") > 0, F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("last_count")))
     shards = F.transform(turns, lambda t: F.size(F.filter("firsts", lambda f: f <= t * F.col("block_count") + F.when(
         t < F.col("passes"), F.col("block")).otherwise(F.col("place")))) - 1)
-    return (dealt.join(per_source, "rank")
-            .withColumn("copies", copies).withColumn("place", place)
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken"), shards.alias("shards"), "row"))
+    return lambda docs: (choose(docs).join(F.broadcast(per_source), "rank").withColumn("copies", copies).withColumn("place", place)
+                         .withColumn("taken", F.col("copies") * F.col("size")).withColumn("shards", shards))
+
+
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """How often the mix takes each document, and into which shards.
+
+    Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
+    ``target`` (words of its source that the mix wants), ``copies``, ``taken`` (``copies`` times
+    the size), ``shards`` (one entry per copy) and ``row``, a number of the row.  Documents are taken
+    whole: in the last pass those are chosen, in random order, that still fit, so a source misses its
+    target by less than its smallest document left over.  A null source is a source of its own; null and blank texts have size 0 and are not taken.  Choices depend only on the rows and
+    ``seed``, so reruns agree.  ``cap`` must be a whole number of passes or more than the share
+    needs; an empty table gives an empty result.  ``options`` are those of ``draw``.
+    """
+    sized = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), _word_count(text_col).alias("size"),
+                                    F.monotonically_increasing_id().alias("row")), "sizes")
+    return draw(sized, **options)(sized).select("doc_id", "source", "size", "source_size", "target", "copies", "taken", "shards", "row")
 
 
-def mixed_documents(docs: DataFrame, levels: int = 4, seed: int = 17, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per taken copy, shard by shard.
 
     Each shard is in random order and fills as many partitions as its size asks for.  Rows are told
     apart by their place in a stored copy of ``docs``, so null and repeated ids do no harm.
     """
-    stored = materialize(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "mix-input")
-    # Stored, so that Spark knows the size of this list when it plans the join with the texts.
-    drawn = materialize(
-        mix(stored.select("_doc.*", "_row"), levels=levels, seed=seed, id_col=id_col, row_col="_row", **options)
-        .filter("copies > 0").select(F.col("row").alias("_row"), F.col("doc_id").alias("_id"), F.explode("shards").alias("_shard")), "drawn")
-    return (stored.join(drawn, "_row").withColumn("_order", F.xxhash64(F.lit(seed + 2), "_id", "_shard"))
+    stored = materialize(docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                                     _word_count(text_col).alias("size"), F.monotonically_increasing_id().alias("row")), "mix-input")
+    drawn = draw(stored.drop("_doc"), seed=seed, **options)(stored).filter("copies > 0")
+    return (drawn.select("_doc", "doc_id", F.explode("shards").alias("_shard"))
+            .withColumn("_order", F.xxhash64(F.lit(seed + 2), "doc_id", "_shard"))
             .repartitionByRange("_shard", "_order").sortWithinPartitions("_shard", "_order")
             .select("_doc.*"))
