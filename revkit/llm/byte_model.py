@@ -14,7 +14,7 @@ grams' costs.  The most frequent grams are broadcast; the others meet their cost
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -270,7 +270,7 @@ class HashTable:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.parts: list[tuple[int, int, np.ndarray, np.ndarray]] = []
         while len(keys):
-            bits, odd = len(keys).bit_length() + (3 if self.parts else 1), 0x9E3779B97F4A7C15 + 2 * len(self.parts) * 0x632BE59BD9B4E019 & (1 << 64) - 1
+            bits, odd = len(keys).bit_length() + 1, 0x9E3779B97F4A7C15 + 2 * len(self.parts) * 0x632BE59BD9B4E019 & (1 << 64) - 1
             slots = self._slots(keys, bits, odd)
             held, what = np.full(1 << bits, -1), np.zeros(1 << bits, values.dtype)
             held[slots], what[slots] = keys, values
@@ -295,6 +295,22 @@ class HashTable:
         return total, keys
 
 
+def bounded_batches(ids: pa.Array, texts: Iterable[tuple], limit: int = CHUNK // 4) -> Iterator[pa.RecordBatch]:
+    """What was measured of each text, with its id, in batches that end once they list ``limit`` rare grams.
+
+    The larger the corpus, the more of its grams are rare, so a fixed number of texts would take more and more memory.
+    """
+    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    names = ["doc_id", "n_tokens", "n_frequent", "frequent_score", "frequent_cost", "n_bytes", "words", "grams"]
+    first, held, size = 0, [], 0
+    for at, row in enumerate(texts, 1):
+        held.append(row)
+        size += len(row[-1])
+        if size >= limit or at == len(ids):
+            yield pa.RecordBatch.from_arrays([ids[first:at], *(pa.array(c, t) for c, t in zip(zip(*held), types))], names)
+            first, held, size = at, [], 0
+
+
 def score(docs: DataFrame, training: Column, frequent_grams: int = 1 << 21, frequent_words: int = 1 << 18,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with models learned from the rows where ``training`` holds.
@@ -321,25 +337,23 @@ def score(docs: DataFrame, training: Column, frequent_grams: int = 1 << 21, freq
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ns, gram_keys, costs = model()
         known, table = dict(zip(keys.tolist(), np.log10(ns + 0.5).tolist())), HashTable(gram_keys, costs)
+        del keys, ns, gram_keys, costs  # the tables hold them now
         logs = PieceCache(lambda word: known.get(word_key(word), 0.0), limit=CHUNK // 4)  # 0 only for words without a count
+
+        def measured(text: str | None) -> tuple:
+            found = words_of(text)
+            n_bytes, cost, rare_grams = 0, 0.0, []
+            for grams in context_grams(found):
+                part, unknown = table.total(grams)
+                n_bytes, cost = n_bytes + len(grams), cost + part
+                rare_grams.append(unknown)
+            found.append(b"")
+            base = sum(map(logs.__getitem__, found))
+            rare = [word_key(word) for word in found if not logs[word]]
+            return len(found), len(found) - len(rare), base, cost, n_bytes, rare, np.concatenate(rare_grams)
+
         for batch in batches:
-            out = []
-            for text in batch.column(1):
-                found = words_of(text.as_py())
-                n_bytes, cost, rare_grams = 0, 0.0, []
-                for grams in context_grams(found):
-                    part, unknown = table.total(grams)
-                    n_bytes, cost = n_bytes + len(grams), cost + part
-                    rare_grams.append(unknown)
-                found.append(b"")
-                base = sum(map(logs.__getitem__, found))
-                rare = [word_key(word) for word in found if not logs[word]]
-                out.append((len(found), len(found) - len(rare), base, cost, n_bytes, rare, np.concatenate(rare_grams)))
-            columns = list(zip(*out)) or [[]] * 7
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "n_tokens", "n_frequent", "frequent_score", "frequent_cost", "n_bytes", "words", "grams"])
+            yield from bounded_batches(batch.column(0), (measured(text.as_py()) for text in batch.column(1)))
 
     scored = materialize(
         docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text)

@@ -6,6 +6,7 @@ from collections import defaultdict
 from math import lgamma, log, log10, pi
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from revkit.llm import byte_model
@@ -105,3 +106,17 @@ def test_hash_table_finds_every_key():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 56, 5000))
     total, unknown = byte_model.HashTable(keys[::2], np.arange(len(keys[::2])) + 1.0).total(keys)
     assert total == sum(range(len(keys[::2]) + 1)) and unknown.tolist() == keys[1::2].tolist()
+
+
+def test_batches_end_with_enough_rare_grams():
+    measured = [(1, 1, -1.0, -2.0, 3, [], np.arange(n)) for n in [60, 50, 0, 200, 10]]  # made up
+    batches = list(byte_model.bounded_batches(pa.array(range(5)), measured, limit=100))
+    assert [b["doc_id"].to_pylist() for b in batches] == [[0, 1], [2, 3], [4]]
+    assert [len(g) for b in batches for g in b["grams"].to_pylist()] == [60, 50, 0, 200, 10]
+
+
+def test_hash_table_takes_few_slots_for_its_keys():
+    keys = np.unique(np.random.default_rng(2).integers(0, 1 << 56, 60000))
+    table = byte_model.HashTable(keys, np.ones(len(keys), np.float32))
+    assert sum(len(held) for _, _, held, _ in table.parts) < 3 * len(keys)
+    assert table.total(keys)[0] == len(keys)
