@@ -31,8 +31,13 @@ def row_key(df: DataFrame):
 
 
 def training_set(complete: DataFrame, min_length: int = 5) -> DataFrame:
-    """Labelled, cleaned texts with a reproducible 80/20 split (repeats fall on one side)."""
-    df = keyed_split(complete.filter(F.length("review_text") > min_length),
+    """Labelled, cleaned texts with a reproducible 80/20 split (repeats fall on one side).
+
+    Exploding an array of one text keeps the filter on its length from moving below it, where it
+    would clean every text once more.
+    """
+    texts = complete.select("user_id", "product_id", "review_epoch", "rating", F.explode(F.array("review_text")).alias("review_text"))
+    df = keyed_split(texts.filter(F.length("review_text") > min_length),
                      ["user_id", "product_id", "review_epoch"], SPLIT_SEED, (TRAIN_SHARE, 1 - TRAIN_SHARE))
     return df.select(
         "user_id", "product_id", "review_epoch", "rating",

@@ -51,8 +51,8 @@ def complaint_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_and_save(spark: SparkSession, base_dir: str) -> PipelineModel:
     """Train the classifier on ``base_dir`` and save it, replacing an earlier one."""
-    # Every round of training reads the cached rows: in partitions of bounded size, whatever the files' layout.
-    rows = _token_rows(spark, base_dir).hint("rebalance").cache()
+    # Every round of training reads the cached rows: only what it uses, in partitions of bounded size, whatever the files' layout.
+    rows = _token_rows(spark, base_dir).filter("split = 'train'").select("label", "split", "tokens").hint("rebalance").cache()
     model = S.train_model(rows, S.vocabulary(rows))
     save_model(spark, model, model_path(spark, base_dir))
     rows.unpersist()

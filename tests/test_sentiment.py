@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from revkit.functions.text import TAG
 from revkit.plans import sentiment
 from revkit.plans import sql as oracle_sql
 from revkit.sources.tables import read_stored
@@ -22,6 +23,12 @@ def test_matches_sql_odd_rows(spark, odd_dir, name):
     assert_same(getattr(sentiment, name)(spark, odd_dir), oracle_sql.load(name), odd_dir)
 
 
+def test_texts_are_cleaned_once(spark, sf0001):
+    """The filter on the length of a text must not clean it once more."""
+    plan = sentiment.sentiment_training_set(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(TAG) == 1
+
+
 @pytest.fixture(scope="module")
 def weights(spark, sf001):
     return {r["term"]: r["weight"] for r in sentiment.train_sentiment_model(spark, sf001).collect()}
