@@ -11,17 +11,18 @@ from revkit.operators.sentiment import tokens_of
 
 
 def word_counts(token_rows: DataFrame) -> DataFrame:
-    """(word, product_id, n): how often each word occurs in a product's reviews, sorted by word.
+    """(word, product_id, n): how often each word occurs in a product's reviews, each partition sorted by word.
 
-    A filter on ``word`` then reads only a small part of the stored index.
+    A filter on ``word`` then reads only a small part of the stored index.  A product with a review
+    without tokens also has a row without a word, whose ``n`` is 0: so every product is listed.
     """
-    return (token_rows.select("product_id", F.explode("tokens").alias("word")).groupBy("word", "product_id")
-            .agg(F.count(F.lit(1)).alias("n")).repartitionByRange("word", "product_id").sortWithinPartitions("word", "product_id"))
+    return (token_rows.select("product_id", F.explode_outer("tokens").alias("word")).groupBy("word", "product_id")
+            .agg(F.count("word").alias("n")).sortWithinPartitions("word", "product_id"))
 
 
-def text_lengths(token_rows: DataFrame) -> DataFrame:
-    """(product_id, length): the number of tokens in a product's reviews."""
-    return token_rows.groupBy("product_id").agg(F.sum(F.size("tokens")).cast("bigint").alias("length"))
+def text_lengths(counts: DataFrame) -> DataFrame:
+    """(product_id, length): the number of tokens in a product's reviews, from its ``word_counts``."""
+    return counts.groupBy("product_id").agg(F.sum("n").alias("length"))
 
 
 def search(counts: DataFrame, lengths: DataFrame, phrases: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from revkit.operators import graph as G
+from revkit.operators import search as W
 from revkit.operators.titles import similar_titles
 from revkit.plans import catalogue, graph, lines, semantics
 from revkit.plans import sql as oracle_sql
@@ -83,3 +84,11 @@ def test_search_ignores_case_padding_and_order(spark, sf0001, tmp_path):
     ranked = {p: [r["product_id"] for r in sorted(found, key=lambda r: r["position"]) if r["term"] == p] for p in phrases}
     assert ranked[phrases[0]] and all(ranked[a] == ranked[b] for a, b in combinations(phrases[:2], 2))
     assert not any(ranked[p] for p in phrases[2:])
+
+
+def test_lengths_come_from_the_word_counts(spark):
+    """Products whose reviews hold no token are listed too."""
+    rows = spark.createDataFrame([("p", ["a", "b", "a"]), ("p", []), ("q", ["b"]), ("r", [])], "product_id string, tokens array<string>")
+    counts = W.word_counts(rows)
+    assert {tuple(r) for r in counts.filter("word IS NOT NULL").collect()} == {("a", "p", 2), ("b", "p", 1), ("b", "q", 1)}
+    assert {tuple(r) for r in W.text_lengths(counts).collect()} == {("p", 3), ("q", 1), ("r", 0)}
